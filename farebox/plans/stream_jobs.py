@@ -118,3 +118,89 @@ def top_tip_hour(spark: SparkSession, root: str) -> DataFrame:
     events = parsed_messages(spark, root).where(F.col("event_time").isNotNull())
     hours = tumbling_sum(events, "tip_amount", "1 hour")
     return top_k(hours, [F.col("total_tip").desc_nulls_last(), F.col("window_start").asc()], 1)
+
+
+# DuckDB statement of the message parsing rules, for testing the jobs above.
+PARSED_MESSAGES_SQL = """
+SELECT msg_id,
+  CASE WHEN json_type(value) = 'OBJECT'
+        AND json_type(value, '$.lpep_pickup_datetime') = 'VARCHAR'
+        AND regexp_full_match(json_extract_string(value, '$.lpep_pickup_datetime'), '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+       THEN try_strptime(json_extract_string(value, '$.lpep_pickup_datetime'), '%Y-%m-%d %H:%M:%S') END AS event_time,
+  CASE WHEN json_type(value, '$.PULocationID') IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(json_extract_string(value, '$.PULocationID') AS INTEGER) END AS PULocationID,
+  CASE WHEN json_type(value, '$.DOLocationID') IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(json_extract_string(value, '$.DOLocationID') AS INTEGER) END AS DOLocationID,
+  CASE WHEN json_type(value, '$.passenger_count') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN CAST(json_extract_string(value, '$.passenger_count') AS DOUBLE) END AS passenger_count,
+  CASE WHEN json_type(value, '$.trip_distance') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN CAST(json_extract_string(value, '$.trip_distance') AS DOUBLE) END AS trip_distance,
+  CASE WHEN json_type(value, '$.tip_amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN CAST(json_extract_string(value, '$.tip_amount') AS DOUBLE) END AS tip_amount,
+  CASE WHEN json_type(value, '$.total_amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN CAST(json_extract_string(value, '$.total_amount') AS DOUBLE) END AS total_amount,
+  COALESCE(json_type(value) = 'OBJECT', false) AS is_object
+FROM (SELECT msg_id, CASE WHEN json_valid(value) THEN value END AS value FROM trip_messages)
+"""
+
+STREAM_PARSE_TRIPS_SQL = f"""
+SELECT msg_id, event_time, PULocationID, DOLocationID, passenger_count, trip_distance, tip_amount, total_amount
+FROM ({PARSED_MESSAGES_SQL}) WHERE event_time IS NOT NULL
+"""
+
+STREAM_THRESHOLD_COUNT_SQL = f"""
+SELECT COUNT(*) AS total, COUNT(*) FILTER (WHERE COALESCE(trip_distance, 0) > 5.0) AS above
+FROM ({PARSED_MESSAGES_SQL}) WHERE is_object
+"""
+
+_WINDOW_COUNTS_SQL = f"""
+SELECT time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, event_time) + INTERVAL 5 MINUTE AS window_end,
+       PULocationID, COUNT(*) AS num_trips
+FROM ({PARSED_MESSAGES_SQL}) WHERE event_time IS NOT NULL {{where}} GROUP BY 1, 2, 3
+"""
+
+STREAM_TUMBLING_LOCATION_COUNT_SQL = f"""
+SELECT * FROM ({_WINDOW_COUNTS_SQL.replace('{where}', '')})
+WHERE window_end <= (SELECT max(event_time) FROM ({PARSED_MESSAGES_SQL})) - INTERVAL 5 SECOND
+"""
+
+TOP_LOCATION_WINDOW_SQL = f"""
+SELECT * FROM ({_WINDOW_COUNTS_SQL.replace('{where}', 'AND PULocationID IS NOT NULL')})
+ORDER BY num_trips DESC, window_start, PULocationID LIMIT 1
+"""
+
+_HOURLY_TIPS_SQL = f"""
+SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, event_time) + INTERVAL 1 HOUR AS window_end,
+       CAST(ROUND(SUM(CAST(tip_amount AS DECIMAL(20,6))), 2) AS DOUBLE) AS total_tip
+FROM ({PARSED_MESSAGES_SQL}) WHERE event_time IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAM_HOURLY_TIPS_SQL = f"""
+SELECT * FROM ({_HOURLY_TIPS_SQL})
+WHERE window_end <= (SELECT max(event_time) FROM ({PARSED_MESSAGES_SQL})) - INTERVAL 5 SECOND
+"""
+
+TOP_TIP_HOUR_SQL = f"SELECT * FROM ({_HOURLY_TIPS_SQL}) ORDER BY total_tip DESC NULLS LAST, window_start LIMIT 1"
+
+_SESSIONS_SQL = f"""
+WITH p AS (SELECT * FROM ({PARSED_MESSAGES_SQL}) WHERE event_time IS NOT NULL {{where}}),
+g AS (SELECT *, CASE WHEN event_time - lag(event_time) OVER (PARTITION BY PULocationID ORDER BY event_time, msg_id)
+                          <= INTERVAL 5 MINUTE THEN 0 ELSE 1 END AS new_session FROM p),
+s AS (SELECT *, SUM(new_session) OVER (PARTITION BY PULocationID ORDER BY event_time, msg_id
+                                        ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT MIN(event_time) AS window_start, MAX(event_time) + INTERVAL 5 MINUTE AS window_end, PULocationID,
+       COUNT(*) AS num_trips
+FROM s GROUP BY PULocationID, sid
+"""
+
+STREAM_SESSION_STREAK_SQL = f"""
+SELECT * FROM ({_SESSIONS_SQL.replace('{where}', '')})
+WHERE window_end <= (SELECT max(event_time) FROM ({PARSED_MESSAGES_SQL})) - INTERVAL 5 SECOND
+"""
+
+LONGEST_SESSION_STREAK_SQL = f"""
+SELECT * FROM ({_SESSIONS_SQL.replace('{where}', 'AND PULocationID IS NOT NULL')})
+ORDER BY num_trips DESC, window_start, PULocationID LIMIT 1
+"""
