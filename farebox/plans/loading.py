@@ -186,3 +186,62 @@ def convert_csv_to_parquet(spark: SparkSession, csv_folder: str, out_folder: str
 def read_trip_csv_strict(spark: SparkSession, csv_paths: str | list[str]) -> DataFrame:
     """Yellow CSV files read with the declared types; a malformed value fails the job."""
     return scan_csv_typed(spark, csv_paths, YELLOW_COLUMNS)
+
+
+# ------------------------------------------------------------ DuckDB statements of the loads
+
+def _fingerprint_sql(columns: list[tuple[str, str]], fields: list[str]) -> str:
+    types = dict(columns)
+    parts = []
+    for c in fields:
+        text = f"CAST({c} AS VARCHAR)"
+        if types[c] == "double":
+            text = f"regexp_replace({text}, '\\.0$', '')"
+        parts.append(f"COALESCE({text}, '')")
+    return "md5(" + " || ".join(parts) + ")"
+
+
+_YELLOW_COLS_SQL = ", ".join(n for n, _ in YELLOW_COLUMNS)
+_GREEN_COLS_SQL = ", ".join(n for n, _ in GREEN_COLUMNS)
+
+LOAD_YELLOW_MONTH_MERGE_SQL = f"""
+SELECT {_fingerprint_sql(YELLOW_COLUMNS, YELLOW_FINGERPRINT)} AS unique_row_id, source_file AS filename, {_YELLOW_COLS_SQL}
+FROM yellow_trips WHERE source_file = 'yellow_tripdata_2024-03.parquet'
+"""
+
+LOAD_GREEN_MONTH_MERGE_SQL = f"""
+SELECT {_fingerprint_sql(GREEN_COLUMNS, GREEN_FINGERPRINT)} AS unique_row_id, source_file AS filename, {_GREEN_COLS_SQL}
+FROM green_trips WHERE source_file = 'green_tripdata_2024-10.csv'
+"""
+
+BACKFILL_YELLOW_YEAR_SQL = f"""
+WITH f AS (SELECT {_fingerprint_sql(YELLOW_COLUMNS, YELLOW_FINGERPRINT)} AS unique_row_id, source_file AS filename,
+                  regexp_extract(source_file, '(\\d{{4}}-\\d{{2}})', 1) AS month, *
+           FROM yellow_trips WHERE regexp_extract(source_file, '(\\d{{4}}-\\d{{2}})', 1) LIKE '2024-%'),
+k AS (SELECT *, MIN(month) OVER (PARTITION BY unique_row_id) AS first_month FROM f)
+SELECT unique_row_id, filename, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID,
+       trip_distance, fare_amount, total_amount, payment_type
+FROM k WHERE month = first_month
+"""
+
+INGEST_YELLOW_TO_TABLE_SQL = f"SELECT {_YELLOW_COLS_SQL} FROM yellow_trips"
+
+LOAD_FHV_YEAR_SQL = """
+SELECT source_file, COUNT(*) AS rows_loaded FROM fhv_trips
+WHERE regexp_extract(source_file, '(\\d{4}-\\d{2})', 1) LIKE '2024-%' GROUP BY source_file
+"""
+
+LOAD_ZONE_LOOKUP_SQL = """
+SELECT CAST(LocationID AS INTEGER) AS location_id, Borough AS borough, Zone AS zone, service_zone FROM taxi_zones
+"""
+
+BUILD_PARTITIONED_TRIPS_SQL = """
+SELECT CAST(tpep_dropoff_datetime AS DATE) AS dropoff_date, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+       PULocationID, DOLocationID, trip_distance, fare_amount, total_amount, source_file
+FROM yellow_trips
+"""
+
+VENDORS_IN_DROPOFF_RANGE_SQL = """
+SELECT DISTINCT VendorID FROM yellow_trips
+WHERE CAST(tpep_dropoff_datetime AS DATE) BETWEEN DATE '2024-03-01' AND DATE '2024-03-15'
+"""
