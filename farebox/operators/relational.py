@@ -34,30 +34,23 @@ def lookup_join(fact: DataFrame, dim: DataFrame, on, how: str = "left",
     return fact.join(side, on, how)
 
 
-def unique_lookup(dim: DataFrame, key: str, value: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``(key, value)`` of a lookup whose use fails on a repeated key.
-
-    Mirrors a correlated scalar subquery: a key with one row gives its value,
-    and using a key held by several rows raises an error when the row is
-    read, instead of picking one.
-    """
-    agg = dim.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.first(value).alias("_v"))
-    checked = F.when(F.col("_n") > 1, F.raise_error(F.concat(
-        F.lit(f"more than one row in the lookup for {key} = "), F.col(key).cast("string")))
-    ).otherwise(F.col("_v"))
-    out = agg.select(key, checked.cast(dim.schema[value].dataType).alias(value))
-    return F.broadcast(out) if fits_broadcast(dim, max_rows) else out
-
-
 def scalar_lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, value: str,
-                  alias: str) -> DataFrame:
+                  alias: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Add ``alias`` = the single ``value`` of ``dim`` whose key matches.
 
-    NULL when nothing matches; an error when several rows match.
+    Mirrors a correlated scalar subquery: NULL when nothing matches, and an
+    error when a fact row's key is held by several lookup rows, raised as
+    that row is read instead of picking one.  The lookup is reduced to one
+    row per key (with its row count) before the join.
     """
-    lk = unique_lookup(dim, dim_key, value).select(
-        F.col(dim_key).alias("_lk_key"), F.col(value).alias(alias))
-    return fact.join(lk, fact[fact_key] == lk["_lk_key"], "left").drop("_lk_key")
+    lk = dim.groupBy(F.col(dim_key).alias("_lk_key")).agg(
+        F.count(F.lit(1)).alias("_lk_n"), F.first(value).alias("_lk_v"))
+    side = F.broadcast(lk) if fits_broadcast(dim, max_rows) else lk
+    joined = fact.join(side, fact[fact_key] == side["_lk_key"], "left")
+    many = F.raise_error(F.concat(F.lit(f"more than one row in the lookup for {dim_key} = "),
+                                  F.col("_lk_key").cast("string")))
+    checked = F.when(F.col("_lk_n") > 1, many).otherwise(F.col("_lk_v")).cast(dim.schema[value].dataType)
+    return joined.withColumn(alias, checked).drop("_lk_key", "_lk_n", "_lk_v")
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column], payload: list[str]) -> DataFrame:
