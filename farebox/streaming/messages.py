@@ -55,27 +55,36 @@ def publish(df: DataFrame, value: Column, sink: str, fmt: str = "text", topic: s
 
 
 def _field(name: str, typ: str) -> Column:
-    """Field ``name`` of the parsed message ``_v`` if its JSON kind fits ``typ``."""
-    kind = F.expr(f"schema_of_variant(variant_get(_v, '$.{name}'))")
+    """Field ``name`` of the raw message ``_raw`` if its JSON kind fits ``typ``."""
+    kind = F.expr(f"schema_of_variant(variant_get(try_parse_json(_raw), '$.{name}'))")
     ok = F.lit(False)
     for k in _ACCEPTED_KINDS[typ]:
         ok = ok | kind.startswith(k)
-    return F.when(ok, F.expr(f"try_variant_get(_v, '$.{name}', '{typ}')"))
+    return F.when(ok, F.expr(f"try_variant_get(try_parse_json(_raw), '$.{name}', '{typ}')"))
 
 
 def parse_trip_message(df: DataFrame, value: str = "value", keep: list[str] = ()) -> DataFrame:
-    """Parse message text into typed fields, one JSON parse per message.
+    """Parse message text into typed fields.
 
     A value that is not a JSON object leaves every field NULL; a field of the
     wrong JSON type (``"74"`` or ``74.0`` for an integer) is NULL on its own.
     ``event_time`` is the pickup text parsed exactly as
     ``yyyy-MM-dd HH:mm:ss`` in UTC; fractional seconds or a blank give NULL.
     ``is_object`` tells whether the message parsed as a JSON object.
+
+    Clean messages take one pass of the JSON reader with the fixed schema.
+    Only messages it rejects are parsed again into a variant, whose value
+    kinds are checked field by field, so one bad field does not blank the
+    others.
     """
-    staged = df.select(*keep, F.expr(f"try_parse_json(`{value}`)").alias("_v"))
-    fields = [_field(n, t).alias(n) for n, t in MESSAGE_FIELDS]
-    is_object = F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False))
-    out = staged.select(*keep, is_object.alias("is_object"), *fields)
+    schema = ", ".join(f"`{n}` {t}" for n, t in MESSAGE_FIELDS) + ", `_corrupt` string"
+    fast = F.from_json(F.col(f"`{value}`"), schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    staged = df.select(*keep, F.col(f"`{value}`").alias("_raw"), fast.alias("_j"))
+    clean = F.coalesce(F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
+                       & F.ltrim(F.col("_raw")).startswith("{"), F.lit(False))
+    slow_object = F.coalesce(F.expr("schema_of_variant(try_parse_json(_raw))").startswith("OBJECT"), F.lit(False))
+    fields = [F.when(clean, F.col(f"_j.{n}")).otherwise(_field(n, t)).alias(n) for n, t in MESSAGE_FIELDS]
+    out = staged.select(*keep, F.when(clean, F.lit(True)).otherwise(slow_object).alias("is_object"), *fields)
     text = F.col("lpep_pickup_datetime")
     strict = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
     event_time = F.when(strict, F.try_to_timestamp(F.concat(text, F.lit(" +00:00")),
