@@ -14,6 +14,8 @@ from farebox.functions.columns import (
     safe_add,
     safe_divide,
     safe_subtract,
+    shift_periods,
+    periods_between,
     surrogate_key,
     text_form,
     url_host,

@@ -201,3 +201,19 @@ def ntz(text: str) -> Column:
 def date_lit(text: str) -> Column:
     """A date literal from ``yyyy-MM-dd`` text."""
     return F.lit(text).cast("date")
+
+
+def shift_periods(part: str, n: int, ts) -> Column:
+    """``ts`` moved by ``n`` periods of ``part`` (day, week, month, hour, ...)."""
+    return F.timestamp_add(part.upper(), F.lit(n), _col(ts))
+
+
+def periods_between(part: str, start, end) -> Column:
+    """Number of ``part`` boundaries crossed from ``start`` to ``end``.
+
+    Both times are truncated to the period first, so 23:59 to 00:01 is one
+    day, as a date difference in SQL counts it.
+    """
+    unit = part.lower()
+    trunc = "week" if unit == "week" else unit
+    return F.timestamp_diff(part.upper(), F.date_trunc(trunc, _col(start)), F.date_trunc(trunc, _col(end)))

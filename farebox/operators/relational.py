@@ -155,3 +155,20 @@ def with_sequence(df: DataFrame, name: str = "seq") -> DataFrame:
     return (tagged.join(F.broadcast(offsets), "_pid")
             .withColumn(name, F.coalesce(F.col("_off"), F.lit(0)) + local + 1)
             .drop("_pid", "_mid", "_off"))
+
+
+def star(df: DataFrame, exclude: list[str] = (), prefix: str = "", suffix: str = "",
+         relation_alias: str | None = None) -> list[Column]:
+    """All columns but ``exclude`` (matched without case), optionally renamed.
+
+    Returns Column objects for ``select``; ``relation_alias`` qualifies them
+    when the frame is aliased in a join.
+    """
+    skip = {c.lower() for c in exclude}
+    qual = f"{relation_alias}." if relation_alias else ""
+    return [F.col(f"{qual}`{c}`").alias(f"{prefix}{c}{suffix}") for c in df.columns if c.lower() not in skip]
+
+
+def fill_missing(df: DataFrame, value=0, columns: list[str] | None = None) -> DataFrame:
+    """Replace missing numbers with ``value`` (all numeric columns by default)."""
+    return df.na.fill(value, subset=columns)

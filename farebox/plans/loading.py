@@ -20,7 +20,7 @@ from farebox.operators.tables import (
 from farebox.plans.common import fhv, green, yellow
 from farebox.schemas import GREEN_COLUMNS, GREEN_FINGERPRINT, YELLOW_COLUMNS, YELLOW_FINGERPRINT
 from farebox.session import run_folder
-from farebox.sources.files import list_files, scan_csv_typed
+from farebox.sources.files import list_files, load_lookup, scan_csv_typed
 from farebox.sources.tables import read_table
 
 
@@ -104,8 +104,8 @@ def load_fhv_year(spark: SparkSession, root: str, year: int = 2024) -> DataFrame
 
 def load_zone_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Replace the zone dimension table; literal ``NA`` text stays text."""
-    z = read_table(spark, root, "taxi_zones").select(
-        F.col("LocationID").cast("int").alias("location_id"), F.col("Borough").alias("borough"),
+    z = load_lookup(read_table(spark, root, "taxi_zones"), "LocationID", "int").select(
+        F.col("LocationID").alias("location_id"), F.col("Borough").alias("borough"),
         F.col("Zone").alias("zone"), "service_zone")
     return replace_table(z, run_folder(spark, "load_zone_lookup") + "/zones")
 
@@ -138,8 +138,7 @@ def vendors_in_dropoff_range(spark: SparkSession, root: str, first: str = "2024-
                              last: str = "2024-03-15") -> DataFrame:
     """Distinct vendors with a drop-off between two dates, from the partitioned table."""
     table = run_folder(spark, "vendors_in_dropoff_range") + "/yellow_partitioned"
-    partitioned_trips(spark, root, table)
-    return vendors_between(spark.read.parquet(table), first, last)
+    return vendors_between(partitioned_trips(spark, root, table), first, last)
 
 
 def write_repartitioned_trips(spark: SparkSession, root: str, n: int = 4,

@@ -19,7 +19,7 @@ from farebox.session import run_folder, use_utc
 from farebox.sources.tables import read_table, table_path
 from farebox.streaming.messages import encode_trip_message, parse_trip_message, publish, read_message_stream
 from farebox.streaming.windows import (
-    run_to_sink, session_count, threshold_count, tumbling_count, tumbling_sum, with_event_time,
+    run_to_sink, session_count, session_count_batch, threshold_count, tumbling_count, tumbling_sum, with_event_time,
 )
 
 PARSED_COLUMNS = ["msg_id", "event_time", "PULocationID", "DOLocationID", "passenger_count", "trip_distance",
@@ -103,8 +103,7 @@ def top_location_window(spark: SparkSession, root: str) -> DataFrame:
 
 def location_sessions(spark: SparkSession, root: str, gap: str = "5 minutes") -> DataFrame:
     """All activity sessions per pickup location, in batch."""
-    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
-    return session_count(location_events(spark, root), "PULocationID", gap)
+    return session_count_batch(location_events(spark, root), "PULocationID", gap)
 
 
 def longest_session_streak(spark: SparkSession, root: str) -> DataFrame:

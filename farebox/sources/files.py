@@ -70,8 +70,14 @@ def scan_union_by_name(frames: list[DataFrame]) -> DataFrame:
 
 
 def external_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> DataFrame:
-    """Register files in place under a table name and return the table."""
+    """Register files in place under a table name and return the table.
+
+    Partition folders (``col=value``) are discovered and registered, so
+    filters on partition columns prune folders.
+    """
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {fmt} LOCATION '{location}'")
+    if spark.catalog.getTable(name) and spark.sql(f"DESCRIBE TABLE {name}").where("col_name = '# Partition Information'").count():
+        spark.sql(f"MSCK REPAIR TABLE {name}")
     return spark.table(name)
 
 

@@ -47,6 +47,28 @@ def session_count(df: DataFrame, key: str, gap: str = "5 minutes", ts: str = "ev
     return g.select(*_flat("s", F.col(key), F.col("num_trips")))
 
 
+def session_count_batch(df: DataFrame, key: str, gap: str = "5 minutes", ts: str = "event_time",
+                        bucket: str = "day") -> DataFrame:
+    """Rows per activity session of each key, for a batch of events.
+
+    Same sessions as :func:`session_count`, in two steps so that a key with a
+    large share of the events is not sessionized in one task: sessions are
+    first formed within (key, ``bucket`` of the event time), which spreads a
+    busy key over many tasks, and the resulting fragments are then merged
+    per key wherever one fragment's end reaches the next one's start.
+    Fragments are far fewer than events for a busy key.
+    """
+    frags = (df.groupBy(F.session_window(ts, gap).alias("s"), F.col(key), F.date_trunc(bucket, ts).alias("_b"))
+             .agg(F.count(F.lit(1)).alias("_n"))
+             .select(F.col("s.start").alias("_start"),
+                     F.expr("make_interval(0, 0, 0, 0, 0, 0, CAST((unix_micros(s.end) - unix_micros(s.start))"
+                            " / 1000000 AS DECIMAL(18, 6)))").alias("_span"),
+                     F.col(key), "_n"))
+    merged = frags.groupBy(F.session_window("_start", F.col("_span")).alias("m"), F.col(key)).agg(
+        F.sum("_n").alias("num_trips"))
+    return merged.select(*_flat("m", F.col(key), F.col("num_trips")))
+
+
 def threshold_count(df: DataFrame, col: str, threshold: float) -> DataFrame:
     """Running count of all rows and of rows with ``col`` strictly above a threshold.
 

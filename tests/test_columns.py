@@ -95,3 +95,11 @@ def test_sanitize_and_slugify():
     assert sanitize_name("__a--b__") == "A_B"
     assert slugify("Blue's Color") == "blues_color"
     assert slugify("1st-place") == "_1st_place"
+
+
+def test_period_arithmetic(spark):
+    df = spark.createDataFrame([("2024-01-31 23:59:00", "2024-02-01 00:01:00")], "a string, b string")
+    df = df.select(F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b"))
+    row = df.select(C.periods_between("day", "a", "b"), C.periods_between("month", "a", "b"),
+                    C.shift_periods("month", 1, "a")).first()
+    assert row[0] == 1 and row[1] == 1 and str(row[2]) == "2024-02-29 23:59:00"

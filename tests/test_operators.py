@@ -133,3 +133,22 @@ def test_union_by_pattern_matches_without_case(spark, scratch):
     assert out.columns == ["_source_relation", "user_id", "event"]
     with pytest.raises(ValueError):
         S.union_by_pattern(spark, db, "nothing%")
+
+
+def test_star_and_fill(spark):
+    df = spark.createDataFrame([(1, None, "x")], "ID int, amount double, name string")
+    out = df.select(*R.star(df, exclude=["id"], prefix="p_"))
+    assert out.columns == ["p_amount", "p_name"]
+    assert R.fill_missing(df).first().amount == 0.0
+
+
+def test_rank_within_has_gaps(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("b", 5)], "g string, v int")
+    out = R.rank_within(df, ["g"], [F.col("v")]).collect()
+    assert sorted((r.g, r.v, r.rank) for r in out) == [("a", 1, 1), ("a", 1, 1), ("a", 2, 3), ("b", 5, 1)]
+
+
+def test_partition_average_on_every_row(spark):
+    df = spark.createDataFrame([("a", 10.0), ("a", 60.0), ("b", 40.0)], "g string, v double")
+    out = R.partition_average(df, ["g"], "v", "m").collect()
+    assert sorted((r.g, r.v, r.m) for r in out) == [("a", 10.0, 35.0), ("a", 60.0, 35.0), ("b", 40.0, 40.0)]

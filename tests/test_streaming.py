@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farebox.streaming.messages import encode_trip_message, parse_trip_message, read_message_stream
 from farebox.streaming.windows import (
-    run_to_sink, session_count, threshold_count, tumbling_count, tumbling_sum, with_event_time,
+    run_to_sink, session_count, session_count_batch, threshold_count, tumbling_count, tumbling_sum, with_event_time,
 )
 from tests.conftest import canon
 
@@ -107,3 +107,20 @@ def test_threshold_count_complete_mode(spark, scratch):
     out = run_to_sink(threshold_count(parsed, "trip_distance", 5.0), f"{scratch}/sink", f"{scratch}/ck",
                       output_mode="complete")
     assert [tuple(r) for r in out.collect()] == [(3, 1)]
+
+
+def test_batch_sessions_across_day_buckets_equal_one_pass(spark):
+    import random
+    rnd = random.Random(11)
+    base = dt.datetime(2024, 10, 1, 23, 0, 0)
+    rows = []
+    for i in range(400):
+        loc = rnd.choice([1, 1, 1, 2, 3])
+        rows.append((i, base + dt.timedelta(seconds=rnd.randint(0, 7200)), loc))
+    # A session that crosses midnight.
+    rows += [(900, dt.datetime(2024, 10, 2, 23, 58), 9), (901, dt.datetime(2024, 10, 3, 0, 2), 9)]
+    df = spark.createDataFrame(rows, "msg_id bigint, event_time timestamp, PULocationID int")
+    two_step = canon(session_count_batch(df, "PULocationID").collect())
+    one_pass = canon(session_count(df, "PULocationID").collect())
+    assert two_step == one_pass
+    assert [r for r in two_step if r[2] == 9][0][3] == 2
