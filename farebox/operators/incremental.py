@@ -29,21 +29,20 @@ def read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.createDataFrame([], like.schema)
 
 
-def merge_insert_new(spark: SparkSession, target_path: str, source: DataFrame, key: str) -> int:
+def merge_insert_new(spark: SparkSession, target_path: str, source: DataFrame, key: str) -> DataFrame:
     """Append source rows whose ``key`` the target lacks; never update.
 
     The source is not deduplicated: twins inside one batch are both
     inserted, and a rerun inserts nothing.  The target's keys are reduced to
     distinct values before the anti join, so a key repeated many times in the
-    target does not skew the join.  Returns the number of inserted rows.
+    target does not skew the join.  Only new files are written; existing
+    ones are never rewritten.  Returns the stored table.
     """
     if not path_exists(spark, target_path):
         source.limit(0).write.mode("ignore").parquet(target_path)
     target_keys = spark.read.parquet(target_path).select(key).distinct()
-    new_rows = source.join(target_keys, key, "left_anti")
-    before = spark.read.parquet(target_path).count()
-    new_rows.write.mode("append").parquet(target_path)
-    return spark.read.parquet(target_path).count() - before
+    source.join(target_keys, key, "left_anti").write.mode("append").parquet(target_path)
+    return spark.read.parquet(target_path)
 
 
 def first_delivery(rows: DataFrame, key: str, period: str) -> DataFrame:
@@ -60,7 +59,7 @@ def first_delivery(rows: DataFrame, key: str, period: str) -> DataFrame:
             .where(F.col(period) == F.col("_first")).drop("_first"))
 
 
-def backfill(spark: SparkSession, target_path: str, rows: DataFrame, key: str, period: str) -> int:
+def backfill(spark: SparkSession, target_path: str, rows: DataFrame, key: str, period: str) -> DataFrame:
     """Load several periods into a table as if merged one period at a time."""
     kept = first_delivery(rows, key, period).drop(period)
     return merge_insert_new(spark, target_path, kept, key)

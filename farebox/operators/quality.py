@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.operators.relational import lookup_join
+from farebox.operators.relational import lookup_join, previous_in_order
 
 
 def _c(c) -> Column:
@@ -257,8 +257,12 @@ def check_sequential_values(df: DataFrame, col: str, interval: int = 1, datepart
     The first value of each group passes; a repeated value fails.  Output is
     the failing rows with ``previous``.
     """
-    w = Window.partitionBy(*group_by).orderBy(F.col(col))
-    prev = F.lag(col).over(w)
+    if group_by:
+        w = Window.partitionBy(*group_by).orderBy(F.col(col))
+        staged = df.select(*group_by, col).withColumn("previous", F.lag(col).over(w))
+    else:
+        # Ungrouped, the order spans the whole table: split it by value ranges.
+        staged = previous_in_order(df.select(col), col, "previous")
     if datepart is None:
         expected = F.col("previous") + F.lit(interval)
     elif datepart == "month":
@@ -267,8 +271,7 @@ def check_sequential_values(df: DataFrame, col: str, interval: int = 1, datepart
         expected = F.date_add(F.col("previous"), interval)
     else:
         expected = F.timestamp_add(datepart.upper(), F.lit(interval), F.col("previous"))
-    return (df.select(*group_by, col).withColumn("previous", prev)
-            .where(F.col("previous").isNotNull() & (F.col(col) != expected)))
+    return staged.where(F.col("previous").isNotNull() & (F.col(col) != expected))
 
 
 def check_unique_combination(df: DataFrame, cols: list[str]) -> DataFrame:

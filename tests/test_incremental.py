@@ -17,11 +17,10 @@ def rows(spark, data):
 def test_insert_only_merge_keeps_twins_and_reruns_add_nothing(spark, scratch):
     target = f"{scratch}/t"
     batch = rows(spark, [("a", "2024-01-01", 1), ("a", "2024-01-01", 1), ("b", "2024-01-02", 2)])
-    assert I.merge_insert_new(spark, target, batch, "k") == 3
-    assert I.merge_insert_new(spark, target, batch, "k") == 0
+    assert I.merge_insert_new(spark, target, batch, "k").count() == 3
+    assert I.merge_insert_new(spark, target, batch, "k").count() == 3
     later = rows(spark, [("b", "2024-01-05", 9), ("c", "2024-01-05", 3)])
-    assert I.merge_insert_new(spark, target, later, "k") == 1
-    assert spark.read.parquet(target).count() == 4
+    assert I.merge_insert_new(spark, target, later, "k").count() == 4
 
 
 def test_backfill_equals_month_by_month_merges(spark, scratch):

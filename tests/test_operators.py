@@ -152,3 +152,13 @@ def test_partition_average_on_every_row(spark):
     df = spark.createDataFrame([("a", 10.0), ("a", 60.0), ("b", 40.0)], "g string, v double")
     out = R.partition_average(df, ["g"], "v", "m").collect()
     assert sorted((r.g, r.v, r.m) for r in out) == [("a", 10.0, 35.0), ("a", 60.0, 35.0), ("b", 40.0, 40.0)]
+
+
+def test_previous_in_order_equals_global_lag(spark):
+    rnd = random.Random(5)
+    rows = [(rnd.choice([None] + list(range(50))),) for _ in range(2000)]
+    df = spark.createDataFrame(rows, "v int")
+    got = canon([(r.v, r.previous) for r in R.previous_in_order(df, "v", buckets=8).collect() if r.v is not None])
+    vals = sorted((r[0] for r in rows), key=lambda v: (v is not None, v if v is not None else 0))
+    want = canon([(v, vals[i - 1] if i else None) for i, v in enumerate(vals) if v is not None])
+    assert got == want
