@@ -613,3 +613,23 @@ def union_trip_services(spark: SparkSession, root: str) -> DataFrame:
         "tip_amount", "total_amount", F.col("payment_type").cast("bigint").alias("payment_type"),
         "ehail_fee", "trip_type")
     return scan_union_by_name([y, g])
+
+
+FHV_BASE_MONTHLY_TRIPS_SQL = f"""
+SELECT dispatching_base_num, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month,
+       COUNT(*) AS trips, COUNT(pickup_location_id) AS trips_with_zone
+FROM ({STAGE_FHV_TRIPS_SQL}) GROUP BY 1, 2
+"""
+
+
+def fhv_base_monthly_trips(spark: SparkSession, root: str) -> DataFrame:
+    """For-hire mart: trips per dispatching base and pickup month.
+
+    Built on the staged for-hire trips; ``trips_with_zone`` counts the trips
+    whose pickup zone is known.  Bases are skewed, so the counts combine
+    partially before the shuffle.
+    """
+    staged = staged_fhv(fhv(spark, root))
+    return staged.groupBy("dispatching_base_num",
+                          F.trunc(F.to_date("pickup_datetime"), "month").alias("pickup_month")).agg(
+        F.count(F.lit(1)).alias("trips"), F.count("pickup_location_id").alias("trips_with_zone"))

@@ -77,6 +77,8 @@ PAIRS = [
     (loading.load_zone_lookup, loading.LOAD_ZONE_LOOKUP_SQL),
     (loading.build_partitioned_trips, loading.BUILD_PARTITIONED_TRIPS_SQL),
     (loading.vendors_in_dropoff_range, loading.VENDORS_IN_DROPOFF_RANGE_SQL),
+    (trips.fhv_base_monthly_trips, trips.FHV_BASE_MONTHLY_TRIPS_SQL),
+    (indicators.indicator_target_gap, indicators.INDICATOR_TARGET_GAP_SQL),
 ]
 
 
