@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from farebox.functions.columns import file_month, row_fingerprint
 from farebox.operators.incremental import backfill, merge_insert_new
 from farebox.operators.tables import (
-    append_table, file_report, path_exists, replace_table, write_date_partitioned, write_repartitioned,
+    append_table, path_exists, replace_table, write_date_partitioned, write_repartitioned,
 )
 from farebox.plans.common import fhv, green, yellow
 from farebox.schemas import GREEN_COLUMNS, GREEN_FINGERPRINT, YELLOW_COLUMNS, YELLOW_FINGERPRINT

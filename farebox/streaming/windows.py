@@ -98,3 +98,27 @@ def run_to_sink(df: DataFrame, path: str, checkpoint: str, output_mode: str = "a
     if query.exception() is not None:
         raise query.exception()
     return spark.read.parquet(path)
+
+
+def batch_writer(path: str, batch_column: str = "batch_id"):
+    """A ``foreachBatch`` function that stores each micro-batch idempotently.
+
+    Each batch goes to its own ``batch_id`` partition with dynamic partition
+    overwrite, so a batch replayed after a failure replaces its earlier copy
+    instead of adding to it.  Suits sinks without exactly-once commits.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn(batch_column, F.lit(batch_id).cast("bigint")).write
+         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(batch_column).parquet(path))
+    return write
+
+
+def run_to_table(df: DataFrame, path: str, checkpoint: str, output_mode: str = "append") -> DataFrame:
+    """Run a stream over all available input into a table, one partition per batch."""
+    query = (df.writeStream.foreachBatch(batch_writer(path)).outputMode(output_mode)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return df.sparkSession.read.parquet(path)

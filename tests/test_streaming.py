@@ -124,3 +124,17 @@ def test_batch_sessions_across_day_buckets_equal_one_pass(spark):
     one_pass = canon(session_count(df, "PULocationID").collect())
     assert two_step == one_pass
     assert [r for r in two_step if r[2] == 9][0][3] == 2
+
+
+def test_batch_writer_replays_without_duplicates(spark, scratch):
+    from farebox.streaming.windows import batch_writer, run_to_table
+    write = batch_writer(f"{scratch}/table")
+    batch = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    write(batch, 0)
+    write(batch, 0)
+    write(batch.limit(1), 1)
+    assert spark.read.parquet(f"{scratch}/table").count() == 3
+    land_batches(spark, f"{scratch}/src", [[message(t) for t in BATCHES[0]]])
+    counts = tumbling_count(with_event_time(stream(spark, f"{scratch}/src")), "PULocationID")
+    out = run_to_table(counts, f"{scratch}/sink", f"{scratch}/ck")
+    assert sorted(r.num_trips for r in out.collect()) == [2]
