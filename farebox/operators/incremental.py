@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.operators.relational import lookup_join
 from farebox.operators.tables import path_exists, replace_from_itself
 
 
@@ -92,8 +93,7 @@ def delete_insert(spark: SparkSession, target_path: str, source: DataFrame, key:
     """
     target = read_or_empty(spark, target_path, source)
     src_keys = source.select(key.alias("_k")).distinct()
-    kept = (target.withColumn("_k", key)
-            .join(src_keys, "_k", "left_anti").drop("_k"))
+    kept = lookup_join(target.withColumn("_k", key), src_keys, "_k", "left_anti").drop("_k")
     return replace_from_itself(kept.unionByName(source), target_path)
 
 

@@ -130,14 +130,20 @@ def column_values(df: DataFrame, column: str, order_desc_count: bool = True,
                   max_records: int | None = None, where: Column | None = None) -> DataFrame:
     """Distinct values of a column with their counts, most frequent first.
 
-    NULL is a value of its own.  The ``rank`` column numbers the values in
-    that order (ties by value); the window runs over the distinct values only.
+    NULL is a value of its own.  ``rank`` numbers the values in that order
+    (ties by value).  The values are sorted by a distributed range sort and
+    numbered per sorted partition, so no single task sees every value; with
+    ``max_records`` only the top values are kept.
     """
     src = df.where(where) if where is not None else df
     counts = src.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
     order = [F.col("n").desc() if order_desc_count else F.col("n").asc(), F.col(column).asc_nulls_first()]
-    ranked = counts.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    return ranked.where(F.col("rank") <= max_records) if max_records else ranked
+    if max_records:
+        top = counts.orderBy(*order).limit(max_records)
+        # At most max_records rows remain, so one window partition is enough.
+        return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    ranked = with_sequence(counts.orderBy(*order), "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def with_sequence(df: DataFrame, name: str = "seq") -> DataFrame:
@@ -145,7 +151,8 @@ def with_sequence(df: DataFrame, name: str = "seq") -> DataFrame:
 
     Each row gets its position inside its partition; a small table of
     partition sizes (one row per partition) gives each partition's offset.
-    The input must be deterministic, as a file scan is.
+    The input must be deterministic, as a file scan is; on a sorted input the
+    numbers follow the sort order.
     """
     tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
