@@ -14,12 +14,25 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that a join ships to every executor.
+# Largest lookup, in rows and in estimated bytes, that a join ships to every executor.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most that many)."""
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (file sizes for scans; an over-estimate after joins)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                   max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``df`` is small enough to copy to every executor.
+
+    Both the plan's size estimate and the row count (which reads at most
+    ``max_rows + 1`` rows) must be under their limits.
+    """
+    if estimated_bytes(df) > max_bytes:
+        return False
     return df.limit(max_rows + 1).count() <= max_rows
 
 
@@ -101,8 +114,9 @@ def rank_by_value(df: DataFrame, partition_by: list[str], value: str, name: str
     ranks = counts.select(*partition_by, value,
                           (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).alias(name))
     keys = partition_by + [value]
-    cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(ranks[k]) for k in keys])
-    return df.join(ranks, cond, "inner").select(df["*"], ranks[name])
+    side = F.broadcast(ranks) if fits_broadcast(ranks) else ranks
+    cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(side[k]) for k in keys])
+    return df.join(side, cond, "inner").select(df["*"], side[name])
 
 
 def partition_average(df: DataFrame, partition_by: list[str], col: str, name: str) -> DataFrame:

@@ -9,7 +9,9 @@ depend on how rows are spread over partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import (
@@ -26,8 +28,7 @@ from farebox.plans.common import (
 )
 from farebox.schemas import GREEN_FINGERPRINT
 from farebox.session import run_folder
-
-import datetime as dt
+from farebox.sources.files import scan_union_by_name
 
 
 def _day_range(col: str, day: str):
@@ -315,7 +316,6 @@ def top_zones_by_year(spark: SparkSession, root: str, service: str = "Green", ye
         money_sum("revenue_monthly_total_amount").alias("total_revenue"))
     best = top_k(per, [F.col("total_revenue").desc_nulls_last(), F.col("zone").asc()], k)
     # At most k rows remain, so numbering them in one partition is cheap.
-    from pyspark.sql import Window
     ranked = best.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("total_revenue").desc_nulls_last(), F.col("zone").asc())).cast("int"))
     return ranked.select("rank", "zone", "total_revenue")
@@ -596,8 +596,6 @@ def union_trip_services(spark: SparkSession, root: str) -> DataFrame:
 
     Columns present on one side only are NULL on the other.
     """
-    from farebox.sources.files import scan_union_by_name
-
     y = yellow(spark, root).select(
         F.lit("yellow").alias("service"), file_month("source_file").alias("file_month"), "VendorID",
         F.col("tpep_pickup_datetime").alias("pickup_datetime"),

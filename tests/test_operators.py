@@ -61,11 +61,14 @@ def test_scalar_lookup_null_on_miss_error_on_many(spark):
     assert len(R.scalar_lookup(fact, unused, "k", "id", "name", "name").collect()) == 3
 
 
-def test_lookup_join_broadcasts_small_dimension(spark):
+def test_lookup_join_broadcasts_small_dimension(spark, scratch):
     fact = spark.range(100).withColumnRenamed("id", "k")
-    dim = spark.createDataFrame([(1, "a")], "k bigint, v string")
+    spark.createDataFrame([(1, "a")], "k bigint, v string").write.parquet(f"{scratch}/dim")
+    dim = spark.read.parquet(f"{scratch}/dim")
     plan = R.lookup_join(fact, dim, "k")._jdf.queryExecution().executedPlan().toString()
     assert "Broadcast" in plan
+    assert not R.fits_broadcast(dim, max_bytes=1)
+    assert not R.fits_broadcast(fact, max_rows=10)
 
 
 def test_column_values_most_frequent_first_with_null(spark):
