@@ -10,6 +10,7 @@ same table.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators.relational import lookup_join
 from farebox.operators.tables import path_exists, replace_from_itself
+from farebox.session import cut_lineage
 
 
 def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
@@ -116,3 +118,49 @@ def replace_time_interval(spark: SparkSession, target_path: str, source: DataFra
 
     kept = target.where(~inside(target) | target[ts].isNull())
     return replace_from_itself(kept.unionByName(source.where(inside(source))), target_path)
+
+
+def _window_dates(start: str, end: str) -> list[dt.date]:
+    """Calendar dates touched by ``[start, end)``."""
+    first = dt.datetime.fromisoformat(str(start))
+    last = dt.datetime.fromisoformat(str(end)) - dt.timedelta(microseconds=1)
+    days = (last.date() - first.date()).days
+    return [first.date() + dt.timedelta(days=i) for i in range(days + 1)]
+
+
+def ensure_partitioned_table(spark: SparkSession, table: str, like: DataFrame, partition_col: str,
+                             location: str) -> None:
+    """Create an external Parquet table partitioned by ``partition_col`` if absent."""
+    if not spark.catalog.tableExists(table):
+        like.limit(0).write.partitionBy(partition_col).option("path", location).saveAsTable(table)
+
+
+def replace_window_partitions(spark: SparkSession, table: str, source: DataFrame, ts: str, start: str,
+                              end: str, partition_col: str) -> DataFrame:
+    """Refresh ``[start, end)`` of a catalog table partitioned by the date of ``ts``.
+
+    Only the partitions of the window's dates are rewritten: their rows
+    outside the window are kept, the source's rows inside it are inserted,
+    and the rest of the table is not read or written.  A window date left
+    without rows is dropped from the table's partition list; the table is
+    external, so no file is deleted.  Returns the table.
+    """
+    dates = _window_dates(start, end)
+    lo, hi = F.lit(str(start)).cast(source.schema[ts].dataType), F.lit(str(end)).cast(source.schema[ts].dataType)
+    incoming = source.where((F.col(ts) >= lo) & (F.col(ts) < hi)).withColumn(partition_col, F.to_date(ts))
+    current = spark.table(table)
+    kept = current.where(F.col(partition_col).isin(dates)
+                         & ~((F.col(ts) >= lo) & (F.col(ts) < hi)).eqNullSafe(F.lit(True)))
+    rows = cut_lineage(kept.unionByName(incoming).select(*current.columns))
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        rows.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
+    present = {r[0] for r in rows.select(partition_col).distinct().collect()}
+    for d in dates:
+        if d not in present:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({partition_col} = '{d.isoformat()}')")
+    return spark.table(table)

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import money_sum, ntz
-from farebox.operators.incremental import replace_time_interval
+from farebox.operators.incremental import (
+    ensure_partitioned_table, replace_time_interval, replace_window_partitions,
+)
 from farebox.operators.relational import latest_per_key, lookup_join
 from farebox.plans.common import canonical_green, canonical_yellow, green, payments, yellow
 from farebox.schemas import TRIP_KEY
@@ -49,15 +51,38 @@ def staged_yellow(spark: SparkSession, root: str, start: str, end: str) -> DataF
 
 
 def refresh_staging(spark: SparkSession, table: str, staged: DataFrame, start: str, end: str) -> DataFrame:
-    """Replace the window's rows of the staging table with ``staged``."""
+    """Replace the window's rows of the staging table (a Parquet path) with ``staged``."""
     return replace_time_interval(spark, table, staged, "pickup_datetime", ntz(start), ntz(end))
 
 
+def _run_table(spark: SparkSession, job: str) -> tuple[str, str]:
+    folder = run_folder(spark, job)
+    return f"{job}_{folder.rsplit('-', 1)[1]}", folder
+
+
+def refresh_window_table(spark: SparkSession, table: str, location: str, rows: DataFrame, ts: str,
+                         start: str, end: str, partition_col: str) -> DataFrame:
+    """Replace the window's partitions of a date-partitioned table with ``rows``.
+
+    Only the partitions of the window's dates are rewritten, so the cost of
+    a refresh follows the window, not the table.
+    """
+    ensure_partitioned_table(spark, table, rows.withColumn(partition_col, F.to_date(ts)), partition_col,
+                             location)
+    out = replace_window_partitions(spark, table, rows, ts, start, end, partition_col)
+    return out.drop(partition_col)
+
+
 def stage_trips_window(spark: SparkSession, root: str, start: str = "2024-03-01",
                        end: str = "2024-04-01") -> DataFrame:
-    """Stage yellow trips of one pickup window into the staging table."""
-    table = run_folder(spark, "stage_trips_window") + "/staged_trips"
-    return refresh_staging(spark, table, staged_yellow(spark, root, start, end), start, end)
+    """Stage yellow trips of one pickup window into the staging table.
+
+    The staging table is partitioned by pickup date; only the window's
+    partitions are rewritten.
+    """
+    table, folder = _run_table(spark, "stage_trips_window")
+    return refresh_window_table(spark, table, f"{folder}/staged_trips", staged_yellow(spark, root, start, end),
+                                "pickup_datetime", start, end, "pickup_date")
 
 
 def daily_report(staged: DataFrame) -> DataFrame:
@@ -79,6 +104,5 @@ def daily_trip_report(spark: SparkSession, root: str, start: str = "2024-03-01",
     y = stage_trips(canonical_yellow(yellow(spark, root)), pay, start, end).withColumn("service_type", F.lit("yellow"))
     g = stage_trips(canonical_green(green(spark, root)), pay, start, end).withColumn("service_type", F.lit("green"))
     report = daily_report(y.unionByName(g))
-    table = run_folder(spark, "daily_trip_report") + "/report"
-    return replace_time_interval(spark, table, report, "trip_date", F.lit(start).cast("date"),
-                                 F.lit(end).cast("date"))
+    table, folder = _run_table(spark, "daily_trip_report")
+    return refresh_window_table(spark, table, f"{folder}/report", report, "trip_date", start, end, "report_date")

@@ -89,3 +89,21 @@ def test_table_writers(spark, scratch):
     got = {r.year: r.year_range for r in stored.collect()}
     assert got == {1999: None, 2000: 2000, 2013: 2013, 2025: None, None: None}
     assert file_report(spark, f"{scratch}/y").count() >= 1
+
+
+def test_window_partitions_rewrite_only_the_window(spark, scratch):
+    table = "farebox_window_test"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    old = rows(spark, [("a", "2024-02-28 10:00:00", 1), ("b", "2024-03-01 09:00:00", 2),
+                       ("c", "2024-03-02 08:00:00", 3), ("d", "2024-03-03 07:00:00", 4)])
+    I.ensure_partitioned_table(spark, table, old.withColumn("day", F.to_date("d")), "day", f"{scratch}/t")
+    old.withColumn("day", F.to_date("d")).write.insertInto(table)
+    batch = rows(spark, [("x", "2024-03-01 12:00:00", 9), ("y", "2024-04-01 00:00:00", 9)])
+    # Window from 2024-03-01 06:00 to 2024-03-02 12:00: b is replaced by x, c is dropped.
+    out = I.replace_window_partitions(spark, table, batch, "d", "2024-03-01 06:00:00", "2024-03-02 12:00:00", "day")
+    assert sorted(r.k for r in out.collect()) == ["a", "d", "x"]
+    again = I.replace_window_partitions(spark, table, batch, "d", "2024-03-01 06:00:00", "2024-03-02 12:00:00", "day")
+    assert sorted(r.k for r in again.collect()) == ["a", "d", "x"]
+    empty = I.replace_window_partitions(spark, table, batch.limit(0), "d", "2024-02-28 00:00:00", "2024-03-02 00:00:00", "day")
+    assert sorted(r.k for r in empty.collect()) == ["d"]
+    spark.sql(f"DROP TABLE {table}")
