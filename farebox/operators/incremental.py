@@ -152,15 +152,52 @@ def replace_window_partitions(spark: SparkSession, table: str, source: DataFrame
     kept = current.where(F.col(partition_col).isin(dates)
                          & ~((F.col(ts) >= lo) & (F.col(ts) < hi)).eqNullSafe(F.lit(True)))
     rows = cut_lineage(kept.unionByName(incoming).select(*current.columns))
+    _overwrite_partitions(spark, table, rows)
+    present = {r[0] for r in rows.select(partition_col).distinct().collect()}
+    for d in dates:
+        if d not in present:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({partition_col} = '{d.isoformat()}')")
+    return spark.table(table)
+
+
+def _overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Replace exactly the partitions that ``rows`` touch."""
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        rows.write.insertInto(table, overwrite=True)
+        rows.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, previous)
-    present = {r[0] for r in rows.select(partition_col).distinct().collect()}
-    for d in dates:
-        if d not in present:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({partition_col} = '{d.isoformat()}')")
+
+
+def delete_insert_partitions(spark: SparkSession, table: str, source: DataFrame, partition_col: str) -> DataFrame:
+    """Delete+insert on a catalog table partitioned by the incremental key.
+
+    Every partition whose key occurs in the source is replaced by the
+    source's rows, without reading the target at all; source rows with a
+    NULL key are appended and the target's NULL-key rows stay.
+    """
+    _overwrite_partitions(spark, table, source.where(F.col(partition_col).isNotNull()))
+    source.where(F.col(partition_col).isNull()).select(*spark.table(table).columns).write.insertInto(table)
+    return spark.table(table)
+
+
+def merge_upsert_partitions(spark: SparkSession, table: str, source: DataFrame, keys: list[str],
+                            partition_col: str) -> DataFrame:
+    """Upsert into a catalog table whose partition column derives from the key.
+
+    Only the partitions the source touches are read and rewritten: their
+    rows whose key is absent from the source stay, and every source row is
+    written.  A source that repeats a key is rejected.
+    """
+    assert_unique_keys(source, keys)
+    values = [r[0] for r in source.select(partition_col).distinct().collect()]
+    in_scope = F.col(partition_col).isin([v for v in values if v is not None])
+    if None in values:
+        in_scope = in_scope | F.col(partition_col).isNull()
+    current = spark.table(table).where(in_scope)
+    src_keys = source.select(*keys)
+    kept = current.join(src_keys, _null_safe(current, src_keys, keys), "left_anti")
+    _overwrite_partitions(spark, table, cut_lineage(kept.unionByName(source.select(*current.columns))))
     return spark.table(table)

@@ -107,3 +107,23 @@ def test_window_partitions_rewrite_only_the_window(spark, scratch):
     empty = I.replace_window_partitions(spark, table, batch.limit(0), "d", "2024-02-28 00:00:00", "2024-03-02 00:00:00", "day")
     assert sorted(r.k for r in empty.collect()) == ["d"]
     spark.sql(f"DROP TABLE {table}")
+
+
+def test_partition_merges(spark, scratch):
+    table = "farebox_merge_test"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    old = rows(spark, [("a", "2024-03-01 10:00:00", 1), ("b", "2024-03-01 11:00:00", 2),
+                       ("c", "2024-03-02 08:00:00", 3), ("n", None, 0)]).withColumn("day", F.to_date("d"))
+    I.ensure_partitioned_table(spark, table, old, "day", f"{scratch}/t")
+    old.write.insertInto(table)
+    src = rows(spark, [("b", "2024-03-01 11:00:00", 20), ("z", "2024-03-05 00:00:00", 26)]).withColumn("day", F.to_date("d"))
+    up = I.merge_upsert_partitions(spark, table, src, ["k", "d"], "day")
+    assert sorted((r.k, r.v) for r in up.collect()) == [("a", 1), ("b", 20), ("c", 3), ("n", 0), ("z", 26)]
+    again = I.merge_upsert_partitions(spark, table, src, ["k", "d"], "day")
+    assert sorted((r.k, r.v) for r in again.collect()) == [("a", 1), ("b", 20), ("c", 3), ("n", 0), ("z", 26)]
+    batch = rows(spark, [("q", "2024-03-01 23:00:00", 7), ("m", None, 8)]).withColumn("day", F.to_date("d"))
+    out = I.delete_insert_partitions(spark, table, batch, "day")
+    assert sorted(r.k for r in out.collect()) == ["c", "m", "n", "q", "z"]
+    with pytest.raises(ValueError):
+        I.merge_upsert_partitions(spark, table, src.unionByName(src), ["k", "d"], "day")
+    spark.sql(f"DROP TABLE {table}")
