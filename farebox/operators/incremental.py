@@ -201,3 +201,22 @@ def merge_upsert_partitions(spark: SparkSession, table: str, source: DataFrame,
     kept = current.join(src_keys, _null_safe(current, src_keys, keys), "left_anti")
     _overwrite_partitions(spark, table, cut_lineage(kept.unionByName(source.select(*current.columns))))
     return spark.table(table)
+
+
+def merge_insert_new_bucketed(spark: SparkSession, table: str, source: DataFrame, key: str, location: str,
+                              buckets: int = 64) -> DataFrame:
+    """Insert-only merge into a catalog table bucketed by ``key``.
+
+    The target is stored in ``buckets`` hash buckets of the key, so the anti
+    join reads the target's keys already partitioned and only the (much
+    smaller) incoming batch is shuffled; the table is never rewritten, each
+    load appends new bucket files.  Same semantics as
+    :func:`merge_insert_new`.
+    """
+    if not spark.catalog.tableExists(table):
+        (source.limit(0).write.bucketBy(buckets, key).sortBy(key)
+         .option("path", location).saveAsTable(table))
+    target_keys = spark.table(table).select(key).distinct()
+    new_rows = source.join(target_keys, key, "left_anti")
+    new_rows.select(*spark.table(table).columns).write.insertInto(table)
+    return spark.table(table)

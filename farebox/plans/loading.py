@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import file_month, row_fingerprint
-from farebox.operators.incremental import backfill, merge_insert_new
+from farebox.operators.incremental import first_delivery, merge_insert_new_bucketed
 from farebox.operators.tables import (
     append_table, path_exists, replace_table, write_date_partitioned, write_repartitioned,
 )
@@ -36,45 +36,65 @@ def stamp(df: DataFrame, fingerprint: list[str], filename) -> DataFrame:
     return df.select(uid, fname, *df.columns)
 
 
+# Hash buckets of the permanent trip tables, by load fingerprint.
+TRIP_TABLE_BUCKETS = 64
+
+
+def run_table(spark: SparkSession, job: str) -> tuple[str, str]:
+    """A catalog table name and its folder, new for each run of ``job``."""
+    folder = run_folder(spark, job)
+    return f"{job}_{folder.rsplit('-', 1)[1]}", folder
+
+
 def load_month_merge(spark: SparkSession, rows: DataFrame, columns: list[tuple[str, str]],
-                     fingerprint: list[str], file_name: str, target: str) -> DataFrame:
-    """Merge one monthly file into ``target``; returns the stored table."""
+                     fingerprint: list[str], file_name: str, table: str, location: str) -> DataFrame:
+    """Merge one monthly file into the permanent ``table``; returns the table.
+
+    The table is bucketed by fingerprint, so each monthly merge shuffles
+    only the month's rows, never the table.
+    """
     staged = stamp(declared(rows, columns), fingerprint, file_name)
-    merge_insert_new(spark, target, staged, "unique_row_id")
-    return spark.read.parquet(target)
+    return merge_insert_new_bucketed(spark, table, staged, "unique_row_id", location, TRIP_TABLE_BUCKETS)
 
 
 def load_yellow_month_merge(spark: SparkSession, root: str,
                             file_name: str = "yellow_tripdata_2024-03.parquet") -> DataFrame:
     """Load one monthly yellow file into a permanent table, insert-only."""
     rows = yellow(spark, root).where(F.col("source_file") == file_name)
-    target = run_folder(spark, "load_yellow_month_merge") + "/yellow_tripdata"
-    return load_month_merge(spark, rows, YELLOW_COLUMNS, YELLOW_FINGERPRINT, file_name, target)
+    table, folder = run_table(spark, "yellow_tripdata")
+    return load_month_merge(spark, rows, YELLOW_COLUMNS, YELLOW_FINGERPRINT, file_name, table,
+                            f"{folder}/table")
 
 
 def load_green_month_merge(spark: SparkSession, root: str,
                            file_name: str = "green_tripdata_2024-10.csv") -> DataFrame:
     """Load one monthly green file into a permanent text-typed table, insert-only."""
     rows = green(spark, root).where(F.col("source_file") == file_name)
-    target = run_folder(spark, "load_green_month_merge") + "/green_tripdata"
-    return load_month_merge(spark, rows, GREEN_COLUMNS, GREEN_FINGERPRINT, file_name, target)
+    table, folder = run_table(spark, "green_tripdata")
+    return load_month_merge(spark, rows, GREEN_COLUMNS, GREEN_FINGERPRINT, file_name, table,
+                            f"{folder}/table")
 
 
 def backfill_months(spark: SparkSession, rows: DataFrame, columns: list[tuple[str, str]],
-                    fingerprint: list[str], target: str) -> DataFrame:
-    """Backfill monthly files (``source_file`` per row) into ``target`` in month order."""
+                    fingerprint: list[str], table: str, location: str) -> DataFrame:
+    """Backfill monthly files (``source_file`` per row) into ``table`` in month order.
+
+    Equal to merging the months one at a time: a row is kept when no
+    earlier month holds its fingerprint, and the insert-only merge then
+    skips fingerprints the table already has.
+    """
     typed = declared(rows, columns, keep=["source_file"])
     staged = stamp(typed, fingerprint, F.col("source_file")).drop("source_file") \
         .withColumn("_month", file_month("filename"))
-    backfill(spark, target, staged, "unique_row_id", "_month")
-    return spark.read.parquet(target)
+    kept = first_delivery(staged, "unique_row_id", "_month").drop("_month")
+    return merge_insert_new_bucketed(spark, table, kept, "unique_row_id", location, TRIP_TABLE_BUCKETS)
 
 
 def backfill_yellow_year(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
     """Backfill the twelve monthly yellow files of a year into an empty table."""
     rows = yellow(spark, root).where(file_month("source_file").startswith(f"{year:04d}-"))
-    target = run_folder(spark, "backfill_yellow_year") + "/yellow_tripdata"
-    out = backfill_months(spark, rows, YELLOW_COLUMNS, YELLOW_FINGERPRINT, target)
+    table, folder = run_table(spark, "yellow_tripdata_backfill")
+    out = backfill_months(spark, rows, YELLOW_COLUMNS, YELLOW_FINGERPRINT, table, f"{folder}/table")
     return out.select("unique_row_id", "filename", "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime",
                       "PULocationID", "DOLocationID", "trip_distance", "fare_amount", "total_amount",
                       "payment_type")

@@ -127,3 +127,17 @@ def test_partition_merges(spark, scratch):
     with pytest.raises(ValueError):
         I.merge_upsert_partitions(spark, table, src.unionByName(src), ["k", "d"], "day")
     spark.sql(f"DROP TABLE {table}")
+
+
+def test_bucketed_insert_only_merge(spark, scratch):
+    table = "farebox_bucketed_test"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    batch = rows(spark, [("a", "2024-01-01", 1), ("a", "2024-01-01", 1), ("b", "2024-01-02", 2)])
+    assert I.merge_insert_new_bucketed(spark, table, batch, "k", f"{scratch}/t", 4).count() == 3
+    assert I.merge_insert_new_bucketed(spark, table, batch, "k", f"{scratch}/t", 4).count() == 3
+    later = rows(spark, [("b", "2024-01-05", 9), ("c", "2024-01-05", 3)])
+    out = I.merge_insert_new_bucketed(spark, table, later, "k", f"{scratch}/t", 4)
+    assert sorted((r.k, r.v) for r in out.collect()) == [("a", 1), ("a", 1), ("b", 2), ("c", 3)]
+    plan = spark.table(table).select("k").distinct()._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan
+    spark.sql(f"DROP TABLE {table}")
