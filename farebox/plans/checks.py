@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.columns import file_month, ntz, round_decimal
 from farebox.operators import quality as Q
+from farebox.operators.relational import lookup_join
 from farebox.plans.common import fhv, green, text_id, yellow, zones
 from farebox.plans.trips import staged_fhv
 
@@ -264,6 +265,8 @@ def trip_quality_report(spark: SparkSession, root: str) -> DataFrame:
     Row-level checks of a table share one pass: per monthly file, one
     aggregate computes every row-level count together with the per-file
     statistics the grouped checks need, and the totals are summed from it.
+    The green pass carries the zone lookup (broadcast) for the drop-off
+    relationship and the set of voided codes seen (at most the two codes).
     Checks with their own grouping (trip key, payment codes) aggregate
     separately.  Every count is a distributed aggregate; nothing is
     collected.
@@ -300,15 +303,25 @@ def trip_quality_report(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("check_payment_type_accepted"))
     key_dupes = check_trip_key_unique(spark, root).agg(F.count(F.lit(1)).alias("check_trip_key_unique"))
 
+    # Green: one pass per file for the row counts, voided codes and orphan drop-off zones.
     g = green(spark, root, ["source_file", "payment_type", "PULocationID", "DOLocationID"])
-    green_months = g.groupBy(file_month("source_file").alias("file_month")).agg(F.count(F.lit(1)).alias("green_rows"))
+    zone_ids = zones(spark, root).select(F.col("LocationID").alias("_zone")).distinct()
+    g = lookup_join(g.withColumn("_do", text_id("DOLocationID")), zone_ids, F.col("_do") == F.col("_zone"), "left")
+    orphan = (~F.col("PULocationID").isin("264", "265") & F.col("_do").isNotNull() & F.col("_zone").isNull())
+    green_files = g.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("green_rows"),
+        F.collect_set(F.when(F.col("payment_type").isin(VOIDED_PAYMENT_CODES), F.col("payment_type"))).alias("voided"),
+        F.count_if(orphan).alias("orphans"))
+    green_months = green_files.groupBy(file_month("source_file").alias("file_month")).agg(
+        F.sum("green_rows").alias("green_rows"))
     months = green_months.join(yellow_months, "file_month", "inner")
     fewer = months.agg(F.coalesce(F.sum(
         F.when(F.col("green_rows") == F.col("yellow_rows"), 1)
         .when(F.col("green_rows") > F.col("yellow_rows"), F.col("green_rows") - F.col("yellow_rows"))
         .otherwise(0)), F.lit(0)).alias("check_green_fewer_than_yellow"))
-    voided = check_no_voided_payments(spark, root).agg(F.count(F.lit(1)).alias("check_no_voided_payments"))
-    orphans = check_dropoff_zone_exists(spark, root).agg(F.count(F.lit(1)).alias("check_dropoff_zone_exists"))
+    green_totals = green_files.agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("voided")))).alias("check_no_voided_payments"),
+        F.sum("orphans").alias("check_dropoff_zone_exists"))
 
     f = fhv(spark, root, ["source_file", "PUlocationID", "dispatching_base_num", "Affiliated_base_number"])
     fhv_files = f.groupBy("source_file").agg(
@@ -323,7 +336,7 @@ def trip_quality_report(spark: SparkSession, root: str) -> DataFrame:
         fhv_files.select(F.to_date(F.concat(file_month("source_file"), F.lit("-01"))).alias("file_month")).distinct(),
         "file_month", 1, "month").agg(F.count(F.lit(1)).alias("check_file_months_sequential"))
 
-    parts = [yellow_totals, payment_bad, key_dupes, fewer, voided, orphans, fhv_totals, months_seq]
+    parts = [yellow_totals, payment_bad, key_dupes, fewer, green_totals, fhv_totals, months_seq]
     wide = parts[0].withColumn("_k", F.lit(1))
     for p in parts[1:]:
         wide = wide.join(p.withColumn("_k", F.lit(1)), "_k")

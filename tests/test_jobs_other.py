@@ -142,3 +142,20 @@ def test_write_repartitioned_month(spark, sf, duck):
     files = loading.write_repartitioned_trips(spark, sf).collect()
     n = duck.sql("SELECT COUNT(*) FROM yellow_trips WHERE source_file = 'yellow_tripdata_2024-11.parquet'").fetchall()[0][0]
     assert len(files) == 4 and sum(f.rows for f in files) == n and all(f.size_bytes > 0 for f in files)
+
+
+def test_quality_report_on_corrupted_copy(spark, data_root, scratch):
+    """The report and the single checks agree when every check has failures."""
+    small = f"{data_root}/sf0.001"
+    for t in ("yellow_trips", "fhv_trips", "taxi_zones", "payment_types"):
+        spark.read.parquet(f"{small}/{t}.parquet").write.parquet(f"{scratch}/{t}.parquet")
+    # Deliberately corrupted copy of the green trips: voided payment codes and unknown drop-off zones.
+    g = spark.read.parquet(f"{small}/green_trips.parquet").withColumn("_i", F.monotonically_increasing_id())
+    g = (g.withColumn("payment_type", F.when(F.col("_i") % 7 == 0, F.lit(5))
+                      .when(F.col("_i") % 11 == 0, F.lit(6)).otherwise(F.col("payment_type")))
+         .withColumn("DOLocationID", F.when(F.col("_i") % 5 == 0, F.lit("999")).otherwise(F.col("DOLocationID")))
+         .drop("_i"))
+    g.write.parquet(f"{scratch}/green_trips.parquet")
+    report = {r.check_name: r.failures for r in checks.trip_quality_report(spark, scratch).collect()}
+    assert report["check_no_voided_payments"] == checks.check_no_voided_payments(spark, scratch).count() == 2
+    assert report["check_dropoff_zone_exists"] == checks.check_dropoff_zone_exists(spark, scratch).count() > 0
