@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import (
-    date_lit, duration_hours, file_month, money_sum, ntz, row_fingerprint, safe_add,
+    date_lit, date_parts, duration_hours, file_month, money_sum, ntz, row_fingerprint, safe_add,
     safe_divide, safe_subtract, width_bucket,
 )
 from farebox.operators.relational import (
-    column_values, latest_per_key, lookup_join, scalar_lookup, top_k,
+    column_values, conditional_share, latest_per_key, lookup_join, scalar_lookup, top_k,
 )
 from farebox.operators.reshape import date_spine, pivot, unpivot
 from farebox.operators.tables import replace_table
@@ -420,11 +420,11 @@ def fare_components_unpivot(spark: SparkSession, root: str) -> DataFrame:
 def trip_derived_amounts(spark: SparkSession, root: str) -> DataFrame:
     """Per-trip date parts, duration, surcharges, net fare and tip share."""
     t = yellow(spark, root)
-    p = F.col("tpep_pickup_datetime")
+    parts = date_parts("tpep_pickup_datetime")
     return t.select(
         "VendorID", "tpep_pickup_datetime",
-        F.to_date(p).alias("pickup_date"), F.year(p).alias("pickup_year"), F.month(p).alias("pickup_month"),
-        F.date_format(p, "yyyy-MM").alias("year_month"),
+        parts["date"].alias("pickup_date"), parts["year"].alias("pickup_year"), parts["month"].alias("pickup_month"),
+        parts["year_month"].alias("year_month"),
         duration_hours("tpep_pickup_datetime", "tpep_dropoff_datetime").alias("duration_hours"),
         safe_add(["extra", "mta_tax", "improvement_surcharge", "congestion_surcharge"]).cast("double").alias("surcharges"),
         safe_subtract(["total_amount", "tip_amount", "tolls_amount"]).cast("double").alias("net_fare"),
@@ -472,9 +472,10 @@ def card_share_by_month(spark: SparkSession, root: str) -> DataFrame:
     g = green(spark, root, ["source_file", "payment_type"]).withColumn("service", F.lit("green"))
     u = y.select("service", "source_file", F.col("payment_type").cast("bigint").alias("payment_type")).unionByName(
         g.select("service", "source_file", F.col("payment_type").cast("bigint").alias("payment_type")))
-    out = u.groupBy("service", file_month("source_file").alias("file_month")).agg(
-        F.count(F.lit(1)).alias("trips"), F.count_if(F.col("payment_type") == 1).alias("card_trips"))
-    return out.withColumn("card_share", F.col("card_trips") / F.col("trips"))
+    u = u.withColumn("file_month", file_month("source_file"))
+    out = conditional_share(u, F.col("payment_type") == 1, ["service", "file_month"], "card_share")
+    return out.select("service", "file_month", F.col("rows").alias("trips"), F.col("matching").alias("card_trips"),
+                      "card_share")
 
 
 # ------------------------------------------------------------ for-hire and green staging
