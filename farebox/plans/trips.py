@@ -130,7 +130,7 @@ def largest_tip_dropoff(spark: SparkSession, root: str, pickup_zone: int = 74,
     t = t.where((F.col("pu") == pickup_zone) & (F.col("lpep_pickup_datetime") >= ntz(start))
                 & (F.col("lpep_pickup_datetime") < ntz(end)))
     per_zone = t.groupBy("DOLocationID").agg(F.max("tip_amount").alias("max_tip"))
-    best = top_k(per_zone, [F.col("max_tip").desc_nulls_last(), F.col("DOLocationID").asc()], 1)
+    best = top_k(per_zone, [F.col("max_tip").desc_nulls_last(), F.col("DOLocationID").asc_nulls_last()], 1)
     z = zones(spark, root)
     best = scalar_lookup(best, z, "DOLocationID", "LocationID", "Zone", "drop_zone")
     best = best.withColumn("_pz", F.lit(pickup_zone).cast("bigint"))

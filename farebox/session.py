@@ -45,8 +45,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def use_utc(spark: SparkSession) -> None:
-    """Event times and instants are read and written in UTC."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
