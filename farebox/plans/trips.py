@@ -483,7 +483,8 @@ def card_share_by_month(spark: SparkSession, root: str) -> DataFrame:
 LATEST_TRIP_PER_BASE_SQL = """
 SELECT dispatching_base_num, pickup_datetime, dropOff_datetime, PUlocationID FROM (
   SELECT *, row_number() OVER (PARTITION BY dispatching_base_num
-            ORDER BY pickup_datetime DESC, dropOff_datetime DESC NULLS LAST, source_file DESC) AS rn
+            ORDER BY pickup_datetime DESC, dropOff_datetime DESC NULLS LAST, source_file DESC,
+                     PUlocationID DESC NULLS LAST) AS rn
   FROM fhv_trips WHERE dispatching_base_num IS NOT NULL) WHERE rn = 1
 """
 
@@ -492,7 +493,9 @@ def latest_trip_per_base(spark: SparkSession, root: str) -> DataFrame:
     """The latest for-hire trip of each dispatching base, kept whole.
 
     Bases are strongly skewed, so the pick is an aggregate that combines
-    partially before the shuffle rather than a window over each base.
+    partially before the shuffle rather than a window over each base.  Rows
+    tied on every ordering column are settled by the larger pickup zone, a
+    known zone before a missing one.
     """
     t = fhv(spark, root, ["dispatching_base_num", "pickup_datetime", "dropOff_datetime", "PUlocationID",
                           "source_file"]).where(F.col("dispatching_base_num").isNotNull())
