@@ -19,9 +19,15 @@ BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (file sizes for scans; an over-estimate after joins)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df`` (file sizes for scans; an over-estimate after joins).
+
+    ``None`` when the session does not expose plan statistics.
+    """
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except AttributeError:
+        return None
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
@@ -31,7 +37,8 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     Both the plan's size estimate and the row count (which reads at most
     ``max_rows + 1`` rows) must be under their limits.
     """
-    if estimated_bytes(df) > max_bytes:
+    size = estimated_bytes(df)
+    if size is not None and size > max_bytes:
         return False
     return df.limit(max_rows + 1).count() <= max_rows
 

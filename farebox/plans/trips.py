@@ -635,3 +635,29 @@ def fhv_base_monthly_trips(spark: SparkSession, root: str) -> DataFrame:
     return staged.groupBy("dispatching_base_num",
                           F.trunc(F.to_date("pickup_datetime"), "month").alias("pickup_month")).agg(
         F.count(F.lit(1)).alias("trips"), F.count("pickup_location_id").alias("trips_with_zone"))
+
+
+ZONE_REVENUE_RANGE_SQL = """
+SELECT t.PULocationID, z.Zone, COUNT(*) AS trips,
+       CAST(ROUND(SUM(CAST(t.fare_amount AS DECIMAL(20,6))), 2) AS DOUBLE) AS fare_revenue,
+       CAST(ROUND(SUM(CAST(t.total_amount AS DECIMAL(20,6))), 2) AS DOUBLE) AS total_revenue
+FROM yellow_trips t LEFT JOIN taxi_zones z ON t.PULocationID = z.LocationID
+WHERE t.tpep_pickup_datetime >= TIMESTAMP '2024-03-01' AND t.tpep_pickup_datetime < TIMESTAMP '2024-04-01'
+GROUP BY t.PULocationID, z.Zone
+"""
+
+
+def zone_revenue_range(spark: SparkSession, root: str, start: str = "2024-03-01", end: str = "2024-04-01") -> DataFrame:
+    """Trips, fare revenue and total revenue per pickup zone over ``[start, end)``.
+
+    The range form of the daily zone report: both revenue measures, so the
+    fare-only daily figure can be set against what riders paid.
+    """
+    t = yellow(spark, root, ["tpep_pickup_datetime", "PULocationID", "fare_amount", "total_amount"])
+    t = t.where((F.col("tpep_pickup_datetime") >= ntz(start)) & (F.col("tpep_pickup_datetime") < ntz(end)))
+    per_zone = t.groupBy("PULocationID").agg(
+        F.count(F.lit(1)).alias("trips"), money_sum("fare_amount").alias("fare_revenue"),
+        money_sum("total_amount").alias("total_revenue"))
+    z = zones(spark, root).select(F.col("LocationID").alias("PULocationID"), "Zone")
+    out = lookup_join(per_zone, z, "PULocationID", "left")
+    return out.select("PULocationID", "Zone", "trips", "fare_revenue", "total_revenue")

@@ -79,6 +79,7 @@ PAIRS = [
     (loading.vendors_in_dropoff_range, loading.VENDORS_IN_DROPOFF_RANGE_SQL),
     (trips.fhv_base_monthly_trips, trips.FHV_BASE_MONTHLY_TRIPS_SQL),
     (indicators.indicator_target_gap, indicators.INDICATOR_TARGET_GAP_SQL),
+    (trips.zone_revenue_range, trips.ZONE_REVENUE_RANGE_SQL),
 ]
 
 
