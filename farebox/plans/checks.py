@@ -34,6 +34,7 @@ SELECT source_file, VendorID, tpep_pickup_datetime, PULocationID FROM yellow_tri
 
 
 def check_passenger_count_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Yellow trips without a passenger count (the meter details are missing)."""
     rows = Q.check_not_null(yellow(spark, root, ["source_file", "VendorID", "tpep_pickup_datetime",
                                                  "PULocationID", "passenger_count"]), "passenger_count")
     return rows.select("source_file", "VendorID", "tpep_pickup_datetime", "PULocationID")
@@ -43,6 +44,7 @@ CHECK_ZONE_NAME_UNIQUE_SQL = "SELECT Zone, COUNT(*) AS n FROM taxi_zones WHERE Z
 
 
 def check_zone_name_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Zone names used by more than one zone id, with their count; names are not keys."""
     return Q.check_unique(zones(spark, root), "Zone")
 
 
@@ -53,6 +55,7 @@ WHERE payment_type IS NOT NULL AND payment_type NOT IN (1, 2, 3, 4, 5, 6) GROUP
 
 
 def check_payment_type_accepted(spark: SparkSession, root: str) -> DataFrame:
+    """Yellow payment codes outside the documented set 1-6, with how many trips carry each."""
     return Q.check_accepted_values(yellow(spark, root, ["payment_type"]), "payment_type", ACCEPTED_PAYMENT_CODES)
 
 
@@ -62,6 +65,7 @@ SELECT source_file, tpep_pickup_datetime, PULocationID, fare_amount, total_amoun
 
 
 def check_fare_non_negative(spark: SparkSession, root: str) -> DataFrame:
+    """Yellow trips with a negative fare, such as refunds."""
     cols = ["source_file", "tpep_pickup_datetime", "PULocationID", "fare_amount", "total_amount"]
     return Q.check_sign(yellow(spark, root, cols), "fare_amount", strict=False)
 
@@ -73,6 +77,7 @@ FROM yellow_trips) WHERE actual IS DISTINCT FROM expected
 
 
 def check_negative_total_scalar(spark: SparkSession, root: str) -> DataFrame:
+    """One row (actual, expected) when the number of negative-total trips is not zero."""
     value = yellow(spark, root, ["total_amount"]).agg(F.count_if(F.col("total_amount") < 0).alias("actual"))
     return Q.check_scalar(value, 0)
 
@@ -83,6 +88,7 @@ SELECT source_file, tpep_pickup_datetime, trip_distance FROM yellow_trips WHERE
 
 
 def check_distance_range(spark: SparkSession, root: str, min_value: float = 0, max_value: float = 100) -> DataFrame:
+    """Yellow trips whose distance lies outside 0 to 100 miles, bounds included."""
     t = yellow(spark, root, ["source_file", "tpep_pickup_datetime", "trip_distance"])
     return Q.check_accepted_range(t, "trip_distance", min_value, max_value, inclusive=True)
 
@@ -93,6 +99,7 @@ SELECT source_file, COUNT(*) AS rows FROM fhv_trips GROUP BY source_file HAVING
 
 
 def check_pickup_zone_at_least_one(spark: SparkSession, root: str) -> DataFrame:
+    """For-hire files in which no trip has a pickup zone, with the file's row count."""
     return Q.check_at_least_one(fhv(spark, root, ["source_file", "PUlocationID"]), "PUlocationID", ["source_file"])
 
 
@@ -105,6 +112,7 @@ UNION ALL SELECT 'b', * FROM (SELECT * FROM b EXCEPT SELECT * FROM a)
 
 
 def check_base_cardinality_equality(spark: SparkSession, root: str) -> DataFrame:
+    """Bases whose count as dispatching base differs from their count as affiliated base."""
     t = fhv(spark, root, ["dispatching_base_num", "Affiliated_base_number"])
     return Q.check_cardinality_equality(t, "dispatching_base_num", t, "Affiliated_base_number")
 
@@ -118,6 +126,7 @@ WHERE a_rows <> b_rows
 
 
 def check_staged_fhv_rowcount(spark: SparkSession, root: str) -> DataFrame:
+    """Files whose staged for-hire row count differs from the raw count, with both counts."""
     raw = fhv(spark, root)
     return Q.check_equal_rowcount(raw, staged_fhv(raw, keep_source=True), ["source_file"])
 
@@ -132,6 +141,7 @@ FROM g JOIN y USING (file_month) WHERE green_rows >= yellow_rows
 
 
 def check_green_fewer_than_yellow(spark: SparkSession, root: str) -> DataFrame:
+    """File months in which green trips are not strictly fewer than yellow trips."""
     g = green(spark, root, ["source_file"]).select(file_month("source_file").alias("file_month"))
     y = yellow(spark, root, ["source_file"]).select(file_month("source_file").alias("file_month"))
     out = Q.check_fewer_rows_than(g, y, ["file_month"])
@@ -148,6 +158,7 @@ UNION ALL SELECT 'b_minus_a', location_id FROM (SELECT * FROM b EXCEPT SELECT *
 
 
 def check_pickup_zones_equal_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Pickup zone ids missing from the zone lookup, and lookup ids never used as pickup."""
     a = yellow(spark, root, ["PULocationID"]).select(F.col("PULocationID").alias("location_id")).distinct()
     b = zones(spark, root).select(F.col("LocationID").alias("location_id"))
     return Q.check_equality(a, b, ["location_id"])
@@ -160,6 +171,7 @@ FROM yellow_trips WHERE NOT (abs(total_amount - ({PARTS_SUM_SQL})) <= 0.01)
 
 
 def check_total_matches_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Yellow trips whose total differs from the sum of its charges by more than a cent."""
     t = yellow(spark, root, ["source_file", "tpep_pickup_datetime", "total_amount", *TOTAL_PARTS])
     bad = Q.check_expression(t, F.abs(F.col("total_amount") - _parts_sum()) <= 0.01)
     return bad.select("source_file", "tpep_pickup_datetime", "total_amount",
@@ -170,6 +182,7 @@ CHECK_NO_VOIDED_PAYMENTS_SQL = "SELECT DISTINCT payment_type FROM green_trips WH
 
 
 def check_no_voided_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Voided payment codes (5, 6) that occur in green trips."""
     return Q.check_not_accepted_values(green(spark, root, ["payment_type"]), "payment_type", VOIDED_PAYMENT_CODES)
 
 
@@ -180,6 +193,7 @@ HAVING COUNT(DISTINCT VendorID) = 1
 
 
 def check_vendor_not_constant(spark: SparkSession, root: str) -> DataFrame:
+    """Yellow files whose vendor column holds a single value."""
     return Q.check_not_constant(yellow(spark, root, ["source_file", "VendorID"]), "VendorID", ["source_file"])
 
 
@@ -189,6 +203,7 @@ SELECT source_file, pickup_datetime, Affiliated_base_number FROM fhv_trips WHERE
 
 
 def check_affiliated_base_not_blank(spark: SparkSession, root: str) -> DataFrame:
+    """For-hire trips whose affiliated base is blank once spaces are trimmed."""
     t = fhv(spark, root, ["source_file", "pickup_datetime", "Affiliated_base_number"])
     return Q.check_not_empty_string(t, "Affiliated_base_number")
 
@@ -200,6 +215,7 @@ HAVING COUNT(passenger_count) / COUNT(*) < 0.98 OR COUNT(passenger_count) / COUN
 
 
 def check_passenger_not_null_share(spark: SparkSession, root: str, at_least: float = 0.98) -> DataFrame:
+    """Yellow files where fewer than 98 percent of trips carry a passenger count."""
     return Q.check_not_null_proportion(yellow(spark, root, ["source_file", "passenger_count"]), "passenger_count",
                                        at_least, 1.0, ["source_file"])
 
@@ -211,6 +227,7 @@ HAVING MAX(tpep_pickup_datetime) < TIMESTAMP '2025-01-05 00:00:00' - INTERVAL 30
 
 
 def check_pickup_recency(spark: SparkSession, root: str, now: str = RECENCY_NOW, days: int = 30) -> DataFrame:
+    """Yellow files whose newest pickup is more than 30 days before a fixed now."""
     t = yellow(spark, root, ["source_file", "tpep_pickup_datetime"])
     return Q.check_recency(t, "tpep_pickup_datetime", ntz(now), "day", days, ["source_file"])
 
@@ -223,6 +240,7 @@ WHERE g.PULocationID NOT IN ('264', '265') AND TRY_CAST(g.DOLocationID AS BIGINT
 
 
 def check_dropoff_zone_exists(spark: SparkSession, root: str) -> DataFrame:
+    """Green drop-off zone ids with no zone in the lookup (unknown pickup zones ignored)."""
     g = green(spark, root, ["PULocationID", "DOLocationID"])
     return Q.check_relationships(g, text_id("DOLocationID"), zones(spark, root), "LocationID",
                                  from_condition=~F.col("PULocationID").isin("264", "265"))
@@ -242,6 +260,7 @@ def loaded_months(df: DataFrame) -> DataFrame:
 
 
 def check_file_months_sequential(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded for-hire file months that do not follow the previous month."""
     return Q.check_sequential_values(loaded_months(fhv(spark, root, ["source_file"])), "file_month", 1, "month")
 
 
@@ -252,6 +271,7 @@ FROM yellow_trips GROUP BY ALL HAVING COUNT(*) > 1
 
 
 def check_trip_key_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Yellow trip keys (times, zones, fare) that occur more than once, with their count."""
     return Q.check_unique_combination(yellow(spark, root, TRIP_KEY_COLUMNS), TRIP_KEY_COLUMNS)
 
 
