@@ -183,7 +183,10 @@ def convert_csv_to_parquet(spark: SparkSession, csv_folder: str, out_folder: str
     csvs = list_files(spark, csv_folder, glob).select("path", "file_name")
     done = set()
     if path_exists(spark, out_folder):
-        done = {r.file_name for r in spark.read.parquet(out_folder).select("file_name").distinct().collect()}
+        # Output folders are named file_name=<csv name>; listing them reads no data.
+        outputs = list_files(spark, out_folder, "*.parquet").select(
+            F.regexp_extract("path", r"/file_name=([^/]+)/", 1).alias("done"))
+        done = {r.done for r in outputs.distinct().collect()}
     pending = [r.path for r in csvs.collect() if r.file_name not in done]
 
     def read(paths):

@@ -97,14 +97,16 @@ def read_message_stream(spark: SparkSession, path: str, fmt: str = "parquet", gl
                         options: dict[str, str] | None = None) -> DataFrame:
     """Messages as a stream from the earliest offset.
 
-    Files in a folder are read in order; ``fmt="kafka"`` reads a topic with
-    ``startingOffsets=earliest`` (the value is cast to text).
+    Files in a folder are read oldest first, all available files per
+    micro-batch unless ``options`` set ``maxFilesPerTrigger``; ``fmt="kafka"``
+    reads a topic with ``startingOffsets=earliest`` (the value is cast to
+    text; pass the servers and topic in ``options``).
     """
     reader = spark.readStream.options(**(options or {}))
     if fmt == "kafka":
         raw = reader.format("kafka").option("startingOffsets", "earliest").load()
         return raw.select(F.col("offset").alias("msg_id"), F.col("value").cast("string").alias("value"))
-    reader = reader.format(fmt).schema(schema).option("maxFilesPerTrigger", 1)
+    reader = reader.format(fmt).schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.load(path)

@@ -27,7 +27,7 @@ def land_batches(spark, folder, batches):
 
 
 def stream(spark, folder):
-    raw = read_message_stream(spark, folder, options={"recursiveFileLookup": "true"})
+    raw = read_message_stream(spark, folder, options={"recursiveFileLookup": "true", "maxFilesPerTrigger": "1"})
     return parse_trip_message(raw, keep=["msg_id"])
 
 
