@@ -125,7 +125,7 @@ def scan_periods(spark: SparkSession, root: str, services: list[str], start: str
 
 
 def _first_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Read the first four bytes of each listed file (any Arrow filesystem)."""
+    """Add the first four bytes of each listed file (any Arrow filesystem)."""
     from pyarrow import fs
 
     for batch in batches:
@@ -134,7 +134,7 @@ def _first_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             filesystem, inner = fs.FileSystem.from_uri(path)
             with filesystem.open_input_stream(inner) as f:
                 heads.append(f.read(4))
-        yield pd.DataFrame({"path": batch["path"], "head": heads})
+        yield batch.assign(head=heads)
 
 
 def audit_landing_files(spark: SparkSession, folder: str, expected: list[str]) -> DataFrame:
@@ -144,11 +144,10 @@ def audit_landing_files(spark: SparkSession, folder: str, expected: list[str]) -
     read per file inside the executors, so large files are never loaded
     whole.  ``size_bytes`` is NULL for a missing file.
     """
-    found = list_files(spark, folder)
-    heads = found.select("path").mapInPandas(_first_bytes, "path string, head binary")
-    landed = found.join(heads, "path").select(
-        "file_name", "size_bytes",
-        (F.col("head") == F.lit(bytearray(b"PAR1"))).alias("is_parquet"))
+    found = list_files(spark, folder).select("path", "file_name", "size_bytes")
+    heads = found.mapInPandas(_first_bytes, "path string, file_name string, size_bytes bigint, head binary")
+    landed = heads.select("file_name", "size_bytes",
+                          (F.col("head") == F.lit(bytearray(b"PAR1"))).alias("is_parquet"))
     wanted = spark.createDataFrame([(n,) for n in expected], "file_name string")
     joined = wanted.join(landed, "file_name", "left")
     status = (F.when(F.col("size_bytes").isNull(), F.lit("missing"))
