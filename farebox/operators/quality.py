@@ -279,19 +279,45 @@ def check_unique_combination(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
 
 
+def row_failures(df: DataFrame, failing: dict[str, Column], where: dict[str, Column] | None = None) -> DataFrame:
+    """Failure counts of many row-level checks in one pass.
+
+    ``failing`` maps a check name to the condition that marks a failing row
+    (NULL passes); ``where`` optionally limits a check to some rows.  All
+    counts come from one aggregate over ``df``.  Returns one row with a
+    bigint column per check.
+    """
+    where = where or {}
+    aggs = []
+    for name, cond in failing.items():
+        bad = F.coalesce(cond, F.lit(False))
+        if name in where:
+            bad = bad & F.coalesce(where[name], F.lit(False))
+        aggs.append(F.count_if(bad).alias(name))
+    return df.agg(*aggs)
+
+
 def check_report(failures: DataFrame, error_checks: set[str] = frozenset(),
-                 warn_if: int = 0, error_if: int = 0) -> DataFrame:
+                 warn_if: int = 0, error_if: int = 0,
+                 thresholds: dict[str, tuple[int, int]] | None = None) -> DataFrame:
     """One row per check from a one-row frame of failure counts.
 
     ``failures`` has one bigint column per check.  A check in
     ``error_checks`` is ``error`` when its count exceeds ``error_if``; any
     other failing check is ``warn`` (count above ``warn_if``); else ``pass``.
+    ``thresholds`` gives a check its own (warn_if, error_if), in which case
+    it errors above its own ``error_if`` whether listed or not.
     """
     names = failures.columns
     long = failures.select(*[F.col(n).cast("bigint").alias(n) for n in names]).unpivot(
         [], names, "check_name", "failures")
-    is_error = F.col("check_name").isin(sorted(error_checks)) & (F.col("failures") > error_if)
-    status = (F.when(is_error, F.lit("error"))
-              .when(F.col("failures") > warn_if, F.lit("warn"))
+    thresholds = thresholds or {}
+    warn_at = F.lit(warn_if)
+    error_at = F.when(F.col("check_name").isin(sorted(error_checks)), F.lit(error_if))
+    for name, (w, e) in thresholds.items():
+        warn_at = F.when(F.col("check_name") == name, F.lit(w)).otherwise(warn_at)
+        error_at = F.when(F.col("check_name") == name, F.lit(e)).otherwise(error_at)
+    status = (F.when(error_at.isNotNull() & (F.col("failures") > error_at), F.lit("error"))
+              .when(F.col("failures") > warn_at, F.lit("warn"))
               .otherwise(F.lit("pass")))
     return long.select("check_name", "failures", status.alias("status"))

@@ -117,3 +117,12 @@ def test_report_statuses(spark):
     counts = spark.createDataFrame([(0, 3, 2)], "a bigint, b bigint, c bigint")
     out = canon(Q.check_report(counts, {"c"}).collect())
     assert out == [("a", 0, "pass"), ("b", 3, "warn"), ("c", 2, "error")]
+
+
+def test_row_failures_one_pass_and_thresholds(spark, trips):
+    counts = Q.row_failures(trips, {"fare_negative": F.col("fare") < 0, "fare_missing": F.col("fare").isNull(),
+                                    "big_fare_f2": F.col("fare") > 100},
+                            where={"big_fare_f2": F.col("file") == "f2"})
+    assert tuple(counts.first()) == (1, 1, 1)
+    report = canon(Q.check_report(counts, thresholds={"fare_missing": (5, 10), "big_fare_f2": (0, 0)}).collect())
+    assert report == [("big_fare_f2", 1, "error"), ("fare_missing", 1, "pass"), ("fare_negative", 1, "warn")]
