@@ -95,3 +95,30 @@ def test_flagship_order_is_part_of_the_result(spark, sf, duck):
     got = [tuple(r) for r in trips.zone_revenue_on_day(spark, sf).collect()]
     want = duck.sql(trips.ZONE_REVENUE_ON_DAY_SQL).fetchall()
     assert [(r[0], r[2]) for r in got] == [(r[0], r[2]) for r in want]
+
+
+# Jobs most sensitive to NULLs, repeated rows and repeated keys, run again on the odd tables.
+ODD = [checks.check_passenger_count_not_null, checks.check_base_cardinality_equality,
+       checks.check_staged_fhv_rowcount, checks.check_total_matches_parts, checks.check_trip_key_unique,
+       checks.check_dropoff_zone_exists, indicators.country_summary, indicators.check_indicator_record_unique,
+       trips.latest_trip_per_base, trips.fingerprint_collisions, trips.union_trip_services,
+       trips.zone_pair_trips, trips.blank_to_null_green, stream_jobs.stream_parse_trips,
+       stream_jobs.longest_session_streak, loading.backfill_yellow_year, loading.load_green_month_merge]
+SQL_OF = {job: sql for job, sql in PAIRS}
+
+
+@pytest.fixture(scope="module")
+def odd_duck(data_root):
+    import duckdb
+    from tests.conftest import TABLES
+    con = duckdb.connect()
+    con.sql("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_root}/odd/{t}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("job", ODD, ids=[j.__name__ for j in ODD])
+def test_job_matches_sql_on_odd_tables(spark, data_root, odd_duck, job):
+    got = job(spark, f"{data_root}/odd")
+    assert canon([tuple(r) for r in got.collect()]) == canon(odd_duck.sql(SQL_OF[job]).fetchall())
