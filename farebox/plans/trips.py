@@ -306,10 +306,21 @@ FROM g ORDER BY total_revenue DESC, zone LIMIT 5
 """
 
 
+def _mart(spark: SparkSession, root: str, mart_path: str | None) -> DataFrame:
+    """The stored monthly mart when a path is given, else the mart computed from the trips."""
+    if mart_path:
+        return spark.read.parquet(mart_path)
+    return monthly_revenue(unified_trips(spark, root))
+
+
 def top_zones_by_year(spark: SparkSession, root: str, service: str = "Green", year: int = 2024,
-                      k: int = 5) -> DataFrame:
-    """The ``k`` highest-revenue pickup zone names for a service and year."""
-    mart = monthly_revenue(unified_trips(spark, root))
+                      k: int = 5, mart_path: str | None = None) -> DataFrame:
+    """The ``k`` highest-revenue pickup zone names for a service and year.
+
+    Reads the stored monthly mart at ``mart_path`` when given, so the
+    question costs a scan of the mart rather than of the trips.
+    """
+    mart = _mart(spark, root, mart_path)
     m = mart.where((F.col("service_type") == service) & (F.year("revenue_month") == year))
     z = zones(spark, root).select(F.col("LocationID").alias("revenue_zone"), F.col("Zone").alias("zone"))
     per = lookup_join(m, z, "revenue_zone", "inner").groupBy("zone").agg(
@@ -329,9 +340,9 @@ WHERE service_type = 'Green' AND revenue_month = DATE '2024-10-01'
 
 
 def monthly_trip_total(spark: SparkSession, root: str, service: str = "Green", year: int = 2024,
-                       month: int = 10) -> DataFrame:
-    """Trips of one service in one month, summed from the monthly mart."""
-    mart = monthly_revenue(unified_trips(spark, root))
+                       month: int = 10, mart_path: str | None = None) -> DataFrame:
+    """Trips of one service in one month, summed from the monthly mart (stored or computed)."""
+    mart = _mart(spark, root, mart_path)
     month_start = date_lit(f"{year:04d}-{month:02d}-01")
     m = mart.where((F.col("service_type") == service) & (F.col("revenue_month") == month_start))
     return m.agg(F.sum("total_monthly_trips").cast("bigint").alias("total_trips"))

@@ -159,3 +159,13 @@ def test_quality_report_on_corrupted_copy(spark, data_root, scratch):
     report = {r.check_name: r.failures for r in checks.trip_quality_report(spark, scratch).collect()}
     assert report["check_no_voided_payments"] == checks.check_no_voided_payments(spark, scratch).count() == 2
     assert report["check_dropoff_zone_exists"] == checks.check_dropoff_zone_exists(spark, scratch).count() > 0
+
+
+def test_mart_questions_read_the_stored_mart(spark, sf):
+    from farebox.plans import trips
+    stored = trips.monthly_zone_revenue(spark, sf)
+    path = stored.inputFiles()[0].rsplit("/", 1)[0]
+    assert canon(trips.top_zones_by_year(spark, sf, mart_path=path).collect()) == \
+        canon(trips.top_zones_by_year(spark, sf).collect())
+    assert trips.monthly_trip_total(spark, sf, mart_path=path).first()[0] == \
+        trips.monthly_trip_total(spark, sf).first()[0]
