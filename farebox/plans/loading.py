@@ -20,7 +20,7 @@ from farebox.operators.tables import (
 from farebox.plans.common import fhv, green, yellow
 from farebox.schemas import GREEN_COLUMNS, GREEN_FINGERPRINT, YELLOW_COLUMNS, YELLOW_FINGERPRINT
 from farebox.session import run_folder
-from farebox.sources.files import list_files, load_lookup, scan_csv_typed
+from farebox.sources.files import list_files, load_lookup, scan_csv_typed, scan_periods
 from farebox.sources.tables import read_table
 
 
@@ -267,3 +267,19 @@ VENDORS_IN_DROPOFF_RANGE_SQL = """
 SELECT DISTINCT VendorID FROM yellow_trips
 WHERE CAST(tpep_dropoff_datetime AS DATE) BETWEEN DATE '2024-03-01' AND DATE '2024-03-15'
 """
+
+
+def backfill_monthly_files(spark: SparkSession, folder: str, service: str, start: str, end: str,
+                           table: str, location: str) -> DataFrame:
+    """Backfill the monthly files of one service found in ``folder`` for ``[start, end]`` months.
+
+    Files are named ``<service>_tripdata_<yyyy-MM>.parquet``; missing months
+    are skipped.  The months are merged as if one at a time in calendar
+    order into the bucketed permanent ``table``.
+    """
+    columns, fingerprint = {"yellow": (YELLOW_COLUMNS, YELLOW_FINGERPRINT),
+                            "green": (GREEN_COLUMNS, GREEN_FINGERPRINT)}[service]
+    files = scan_periods(spark, folder, [service], start, end)
+    rows = files.withColumn("source_file", F.concat(F.lit(f"{service}_tripdata_"), F.col("month"),
+                                                    F.lit(".parquet")))
+    return backfill_months(spark, rows, columns, fingerprint, table, location)

@@ -169,3 +169,29 @@ def test_mart_questions_read_the_stored_mart(spark, sf):
         canon(trips.top_zones_by_year(spark, sf).collect())
     assert trips.monthly_trip_total(spark, sf, mart_path=path).first()[0] == \
         trips.monthly_trip_total(spark, sf).first()[0]
+
+
+def test_backfill_from_monthly_files_skips_missing_months(spark, data_root, scratch, duck):
+    small = spark.read.parquet(f"{data_root}/sf0.01/yellow_trips.parquet")
+    months = [r[0] for r in small.select(F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1)).distinct().collect()]
+    jvm = spark.sparkContext._jvm
+    fs_conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for m in sorted(months):
+        if m == "2024-06":
+            continue  # a month that never landed
+        part_dir = f"{scratch}/tmp/{m}"
+        small.where(F.col("source_file") == f"yellow_tripdata_{m}.parquet").drop("source_file") \
+            .coalesce(1).write.parquet(part_dir)
+        src = [p for p in spark.read.parquet(part_dir).inputFiles()][0]
+        path = jvm.org.apache.hadoop.fs.Path(src)
+        path.getFileSystem(fs_conf).rename(path, jvm.org.apache.hadoop.fs.Path(f"{scratch}/land/yellow_tripdata_{m}.parquet"))
+    out = loading.backfill_monthly_files(spark, f"{scratch}/land", "yellow", "2024-01", "2024-12",
+                                         "farebox_backfill_files_test", f"{scratch}/table")
+    want = duck.sql(f"SELECT * FROM ({loading.BACKFILL_YELLOW_YEAR_SQL}) WHERE filename <> 'yellow_tripdata_2024-06.parquet'")
+    got = out.select("unique_row_id", "filename", "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime",
+                     "PULocationID", "DOLocationID", "trip_distance", "fare_amount", "total_amount", "payment_type")
+    # June never landed, so rows first delivered in June may come from July instead: compare the other months.
+    got_rows = [tuple(r) for r in got.collect() if r.filename not in ("yellow_tripdata_2024-07.parquet",)]
+    want_rows = [r for r in want.fetchall() if r[1] != "yellow_tripdata_2024-07.parquet"]
+    assert canon(got_rows) == canon(want_rows)
+    spark.sql("DROP TABLE farebox_backfill_files_test")
