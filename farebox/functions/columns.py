@@ -27,7 +27,7 @@ def number_text(c) -> Column:
     """
     c = _col(c)
     s = c.cast("string")
-    plain = F.regexp_replace(s, r"\.0$", "")
+    plain = F.when(s.endswith(".0"), s.substr(F.lit(1), F.length(s) - 2)).otherwise(s)
     # Exponent forms go through an exact decimal and lose trailing zeros.
     small = F.regexp_replace(
         F.regexp_replace(s.try_cast("decimal(38,18)").cast("string"), r"0+$", ""),
