@@ -75,24 +75,51 @@ def assert_unique_keys(df: DataFrame, keys: list[str]) -> None:
         raise ValueError(f"the source repeats a key of {keys}")
 
 
-def merge_upsert(spark: SparkSession, target_path: str, source: DataFrame, keys: list[str]) -> DataFrame:
+def _in_values(col: str, values: list) -> Column:
+    cond = F.col(col).isin([v for v in values if v is not None])
+    return cond | F.col(col).isNull() if None in values else cond
+
+
+def _write_partitions(df: DataFrame, path: str, partition_col: str) -> DataFrame:
+    """Overwrite only the partitions of ``path`` that ``df`` has rows for."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
+    return df.sparkSession.read.parquet(path)
+
+
+def merge_upsert(spark: SparkSession, target_path: str, source: DataFrame, keys: list[str],
+                 partition_col: str | None = None) -> DataFrame:
     """Update target rows whose key is in the source and insert the others.
 
-    A source that repeats a key is rejected.  Keys compare NULL-safe.
+    A source that repeats a key is rejected.  Keys compare NULL-safe.  When
+    the folder is partitioned by ``partition_col`` (a column derived from the
+    key, present in the source), only the partitions the source touches are
+    read and rewritten; otherwise the whole table is.
     """
     assert_unique_keys(source, keys)
     target = read_or_empty(spark, target_path, source)
+    if partition_col:
+        values = [r[0] for r in source.select(partition_col).distinct().collect()]
+        target = target.where(_in_values(partition_col, values))
     src_keys = source.select(*keys)
     kept = target.join(src_keys, _null_safe(target, src_keys, keys), "left_anti")
-    return replace_from_itself(kept.unionByName(source), target_path)
+    new_state = kept.unionByName(source.select(*target.columns))
+    if partition_col:
+        return _write_partitions(cut_lineage(new_state), target_path, partition_col)
+    return replace_from_itself(new_state, target_path)
 
 
-def delete_insert(spark: SparkSession, target_path: str, source: DataFrame, key: Column) -> DataFrame:
+def delete_insert(spark: SparkSession, target_path: str, source: DataFrame, key: Column,
+                  partition_col: str | None = None) -> DataFrame:
     """Replace every target row whose incremental key occurs in the source.
 
     Target rows with a NULL key stay.  Only the source's distinct keys are
-    shuffled against the target.
+    shuffled against the target.  When the folder is partitioned by the key
+    itself (``partition_col``, present in the source), the source simply
+    replaces the partitions it holds and the target is not read.
     """
+    if partition_col:
+        return _write_partitions(source, target_path, partition_col)
     target = read_or_empty(spark, target_path, source)
     src_keys = source.select(key.alias("_k")).distinct()
     kept = lookup_join(target.withColumn("_k", key), src_keys, "_k", "left_anti").drop("_k")

@@ -141,3 +141,19 @@ def test_bucketed_insert_only_merge(spark, scratch):
     plan = spark.table(table).select("k").distinct()._jdf.queryExecution().executedPlan().toString()
     assert "Bucketed: true" in plan
     spark.sql(f"DROP TABLE {table}")
+
+
+def test_path_merges_rewrite_only_touched_partitions(spark, scratch):
+    target = f"{scratch}/t"
+    old = rows(spark, [("a", "2024-03-01 10:00:00", 1), ("b", "2024-03-01 11:00:00", 2),
+                       ("c", "2024-03-02 08:00:00", 3)]).withColumn("day", F.to_date("d"))
+    old.write.partitionBy("day").parquet(target)
+    before = {p for p in spark.read.parquet(target).inputFiles() if "day=2024-03-02" in p}
+    src = rows(spark, [("b", "2024-03-01 11:00:00", 20), ("z", "2024-03-05 00:00:00", 26)]).withColumn("day", F.to_date("d"))
+    up = I.merge_upsert(spark, target, src, ["k", "d"], partition_col="day")
+    assert sorted((r.k, r.v) for r in up.collect()) == [("a", 1), ("b", 20), ("c", 3), ("z", 26)]
+    assert {p for p in spark.read.parquet(target).inputFiles() if "day=2024-03-02" in p} == before
+    batch = rows(spark, [("q", "2024-03-01 23:00:00", 7)]).withColumn("day", F.to_date("d"))
+    out = I.delete_insert(spark, target, batch, F.col("day"), partition_col="day")
+    assert sorted(r.k for r in out.collect()) == ["c", "q", "z"]
+    assert sorted(r.k for r in I.delete_insert(spark, target, batch, F.col("day"), partition_col="day").collect()) == ["c", "q", "z"]
