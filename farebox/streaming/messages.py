@@ -78,7 +78,8 @@ def parse_trip_message(df: DataFrame, value: str = "value", keep: list[str] = ()
     others.
     """
     schema = ", ".join(f"`{n}` {t}" for n, t in MESSAGE_FIELDS) + ", `_corrupt` string"
-    fast = F.from_json(F.col(f"`{value}`"), schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    fast = F.from_json(F.col(f"`{value}`"), schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE",
+                                                     "allowNonNumericNumbers": "false"})
     staged = df.select(*keep, F.col(f"`{value}`").alias("_raw"), fast.alias("_j"))
     clean = F.coalesce(F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
                        & F.ltrim(F.col("_raw")).startswith("{"), F.lit(False))

@@ -35,7 +35,8 @@ def test_parse_is_lenient_per_field(spark):
     # Made-up messages: quoted and decimal ids, broken JSON, blank and fractional times.
     values = [message("2024-10-01 00:03:35"), message("2024-10-01 00:03:35").replace("74", '"74"'),
               message("2024-10-01 00:03:35").replace(": 74", ": 74.0"), '{"PULocationID": 74, "trip',
-              message(""), message("2024-10-01 00:03:35.5"), "[1, 2]", json.dumps({"trip_distance": "7"})]
+              message(""), message("2024-10-01 00:03:35.5"), "[1, 2]", json.dumps({"trip_distance": "7"}),
+              json.dumps({"lpep_pickup_datetime": "2024-10-01 00:03:35", "tip_amount": "NaN", "PULocationID": 3000000000})]
     df = spark.createDataFrame(list(enumerate(values)), "msg_id bigint, value string")
     out = {r.msg_id: r for r in parse_trip_message(df, keep=["msg_id"]).collect()}
     assert out[0].PULocationID == 74 and out[0].event_time == dt.datetime(2024, 10, 1, 0, 3, 35)
@@ -45,6 +46,7 @@ def test_parse_is_lenient_per_field(spark):
     assert out[4].event_time is None and out[5].event_time is None
     assert out[6].is_object is False
     assert out[7].is_object is True and out[7].trip_distance is None
+    assert out[8].tip_amount is None and out[8].PULocationID is None and out[8].event_time is not None
 
 
 def test_encode_fills_missing_numbers_and_formats_times(spark):
