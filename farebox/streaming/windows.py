@@ -78,13 +78,17 @@ def threshold_count(df: DataFrame, col: str, threshold: float) -> DataFrame:
                   F.count_if(F.coalesce(F.col(col), F.lit(0.0)) > threshold).alias("above"))
 
 
-def run_to_sink(df: DataFrame, path: str, checkpoint: str, output_mode: str = "append") -> DataFrame:
-    """Run a stream over all available input, append to a Parquet sink, stop.
+def run_to_sink(df: DataFrame, path: str, checkpoint: str, output_mode: str = "append",
+                trigger: dict | None = None) -> DataFrame:
+    """Run a stream into a Parquet sink; by default over all available input, then stop.
 
     The checkpoint records offsets and window state, and the file sink
     commits each micro-batch once, so a restart from the same checkpoint
     neither repeats nor loses windows.  ``complete`` output replaces the
-    sink's single result each batch.  Returns the sink read as a table.
+    sink's single result each batch.  ``trigger`` takes the keyword
+    arguments of ``DataStreamWriter.trigger`` (for example
+    ``{"processingTime": "1 minute"}`` for a job that keeps running); the
+    call then waits until the query stops.  Returns the sink read as a table.
     """
     spark = df.sparkSession
     if output_mode == "complete":
@@ -93,7 +97,7 @@ def run_to_sink(df: DataFrame, path: str, checkpoint: str, output_mode: str = "a
         writer = df.writeStream.foreachBatch(replace).outputMode("complete")
     else:
         writer = df.writeStream.format("parquet").option("path", path).outputMode(output_mode)
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
