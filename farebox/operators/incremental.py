@@ -2,10 +2,13 @@
 delete+insert and time-window replacement.
 
 Plain Parquet has no row-level DML, so a merge that changes existing rows
-computes the table's new state, cuts its lineage into the shared checkpoint
-folder and overwrites the table.  The insert-only merge only appends new
-files.  All of them are idempotent: running the same batch twice gives the
-same table.
+computes the new state of what it touches, cuts its lineage into the shared
+checkpoint folder and overwrites it.  On tables partitioned by a date derived
+from the key only the partitions the batch touches are read and rewritten
+(dynamic partition overwrite); unpartitioned tables are rewritten whole.  The
+insert-only merges only append new files, and the bucketed variant reads the
+target's keys without a shuffle.  All of them are idempotent: running the same
+batch twice gives the same table.
 """
 
 from __future__ import annotations
