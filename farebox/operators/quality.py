@@ -297,20 +297,27 @@ def row_failures(df: DataFrame, failing: dict[str, Column], where: dict[str, Col
     return df.agg(*aggs)
 
 
+def long_failures(failures: DataFrame) -> DataFrame:
+    """A one-row frame of failure counts as rows of (check_name, failures)."""
+    names = failures.columns
+    return failures.select(*[F.col(n).cast("bigint").alias(n) for n in names]).unpivot(
+        [], names, "check_name", "failures")
+
+
 def check_report(failures: DataFrame, error_checks: set[str] = frozenset(),
                  warn_if: int = 0, error_if: int = 0,
                  thresholds: dict[str, tuple[int, int]] | None = None) -> DataFrame:
-    """One row per check from a one-row frame of failure counts.
-
-    ``failures`` has one bigint column per check.  A check in
-    ``error_checks`` is ``error`` when its count exceeds ``error_if``; any
-    other failing check is ``warn`` (count above ``warn_if``); else ``pass``.
-    ``thresholds`` gives a check its own (warn_if, error_if), in which case
-    it errors above its own ``error_if`` whether listed or not.
+    """One row per check with its status.
+
+    ``failures`` is either one row with a bigint column per check, or rows
+    of (check_name, failures), such as the union of several groups of
+    checks.  A check in ``error_checks`` is ``error`` when its count exceeds
+    ``error_if``; any other failing check is ``warn`` (count above
+    ``warn_if``); else ``pass``.  ``thresholds`` gives a check its own
+    (warn_if, error_if), in which case it errors above its own ``error_if``
+    whether listed or not.
     """
-    names = failures.columns
-    long = failures.select(*[F.col(n).cast("bigint").alias(n) for n in names]).unpivot(
-        [], names, "check_name", "failures")
+    long = failures if failures.columns == ["check_name", "failures"] else long_failures(failures)
     thresholds = thresholds or {}
     warn_at = F.lit(warn_if)
     error_at = F.when(F.col("check_name").isin(sorted(error_checks)), F.lit(error_if))
@@ -320,4 +327,4 @@ def check_report(failures: DataFrame, error_checks: set[str] = frozenset(),
     status = (F.when(error_at.isNotNull() & (F.col("failures") > error_at), F.lit("error"))
               .when(F.col("failures") > warn_at, F.lit("warn"))
               .otherwise(F.lit("pass")))
-    return long.select("check_name", "failures", status.alias("status"))
+    return long.select("check_name", F.col("failures").cast("bigint"), status.alias("status"))

@@ -357,14 +357,9 @@ def trip_quality_report(spark: SparkSession, root: str) -> DataFrame:
         "file_month", 1, "month").agg(F.count(F.lit(1)).alias("check_file_months_sequential"))
 
     parts = [yellow_totals, payment_bad, key_dupes, fewer, green_totals, fhv_totals, months_seq]
-    wide = parts[0].withColumn("_k", F.lit(1))
+    # Each part is one aggregate row; their counts are stacked, not joined.
+    long = Q.long_failures(parts[0])
     for p in parts[1:]:
-        wide = wide.join(p.withColumn("_k", F.lit(1)), "_k")
-    order = ["check_passenger_count_not_null", "check_payment_type_accepted", "check_fare_non_negative",
-             "check_negative_total_scalar", "check_distance_range", "check_pickup_zone_at_least_one",
-             "check_staged_fhv_rowcount", "check_green_fewer_than_yellow", "check_total_matches_parts",
-             "check_no_voided_payments", "check_vendor_not_constant", "check_affiliated_base_not_blank",
-             "check_passenger_not_null_share", "check_pickup_recency", "check_dropoff_zone_exists",
-             "check_file_months_sequential", "check_trip_key_unique"]
-    wide = wide.select(*[F.coalesce(F.col(c).cast("bigint"), F.lit(0)).alias(c) for c in order])
-    return Q.check_report(wide, ERROR_CHECKS)
+        long = long.unionByName(Q.long_failures(p))
+    long = long.select("check_name", F.coalesce(F.col("failures"), F.lit(0)).alias("failures"))
+    return Q.check_report(long, ERROR_CHECKS)
