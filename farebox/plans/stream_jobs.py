@@ -39,12 +39,18 @@ def publish_trip_messages(spark: SparkSession, root: str) -> DataFrame:
     return with_sequence(sent).select(F.col("seq").cast("bigint"), "value")
 
 
-def message_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The message table as a stream, parsed, from the earliest offset."""
-    path = table_path(root, "trip_messages")
-    folder, name = path.rsplit("/", 1)
-    raw = read_message_stream(spark, folder, glob=name)
-    return parse_trip_message(raw, keep=["msg_id"])
+def message_stream(spark: SparkSession, root: str, source: DataFrame | None = None) -> DataFrame:
+    """Parsed messages as a stream from the earliest offset.
+
+    ``source`` is a streaming frame of raw messages (``msg_id``, ``value``),
+    such as a Kafka topic from ``read_message_stream``; by default the
+    message table under ``root`` is read as a file stream.
+    """
+    if source is None:
+        path = table_path(root, "trip_messages")
+        folder, name = path.rsplit("/", 1)
+        source = read_message_stream(spark, folder, glob=name)
+    return parse_trip_message(source, keep=["msg_id"])
 
 
 def parsed_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -52,41 +58,56 @@ def parsed_messages(spark: SparkSession, root: str) -> DataFrame:
     return parse_trip_message(read_table(spark, root, "trip_messages", ["msg_id", "value"]), keep=["msg_id"])
 
 
-def _sink(spark: SparkSession, job: str) -> tuple[str, str]:
-    folder = run_folder(spark, job)
+def _sink(spark: SparkSession, job: str, sink: str | None = None) -> tuple[str, str]:
+    """Sink and checkpoint folders: under ``sink`` when given (restartable), else new ones."""
+    folder = sink or run_folder(spark, job)
     return f"{folder}/sink", f"{folder}/checkpoint"
 
 
-def stream_parse_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Parse the message stream into typed trips with an event time."""
-    parsed = message_stream(spark, root).where(F.col("event_time").isNotNull()).select(*PARSED_COLUMNS)
-    return run_to_sink(parsed, *_sink(spark, "stream_parse_trips"))
+def stream_parse_trips(spark: SparkSession, root: str, source: DataFrame | None = None,
+                       sink: str | None = None) -> DataFrame:
+    """Parse the message stream into typed trips with an event time.
+
+    Every stream job takes an optional raw ``source`` stream and a ``sink``
+    folder; rerunning with the same sink resumes from its checkpoint.
+    """
+    parsed = message_stream(spark, root, source).where(F.col("event_time").isNotNull()).select(*PARSED_COLUMNS)
+    return run_to_sink(parsed, *_sink(spark, "stream_parse_trips", sink))
 
 
-def stream_threshold_count(spark: SparkSession, root: str, threshold: float = 5.0) -> DataFrame:
+def stream_threshold_count(spark: SparkSession, root: str, threshold: float = 5.0,
+                           source: DataFrame | None = None, sink: str | None = None) -> DataFrame:
     """Running count of JSON-object messages and of those above a distance."""
-    parsed = message_stream(spark, root).where(F.col("is_object"))
+    parsed = message_stream(spark, root, source).where(F.col("is_object"))
     return run_to_sink(threshold_count(parsed, "trip_distance", threshold),
-                       *_sink(spark, "stream_threshold_count"), output_mode="complete")
+                       *_sink(spark, "stream_threshold_count", sink), output_mode="complete")
 
 
-def stream_tumbling_location_count(spark: SparkSession, root: str, size: str = "5 minutes") -> DataFrame:
+def stream_tumbling_location_count(spark: SparkSession, root: str, size: str = "5 minutes",
+                                   source: DataFrame | None = None, sink: str | None = None) -> DataFrame:
     """Trips per pickup location in 5-minute windows, appended as windows close."""
-    events = with_event_time(message_stream(spark, root))
-    return run_to_sink(tumbling_count(events, "PULocationID", size), *_sink(spark, "stream_tumbling_location_count"))
+    events = with_event_time(message_stream(spark, root, source))
+    return run_to_sink(tumbling_count(events, "PULocationID", size),
+                       *_sink(spark, "stream_tumbling_location_count", sink))
 
 
-def stream_hourly_tips(spark: SparkSession, root: str, size: str = "1 hour") -> DataFrame:
+def stream_hourly_tips(spark: SparkSession, root: str, size: str = "1 hour",
+                       source: DataFrame | None = None, sink: str | None = None) -> DataFrame:
     """Total tips per hour over all locations, appended as windows close."""
-    events = with_event_time(message_stream(spark, root))
-    return run_to_sink(tumbling_sum(events, "tip_amount", size), *_sink(spark, "stream_hourly_tips"))
+    events = with_event_time(message_stream(spark, root, source))
+    return run_to_sink(tumbling_sum(events, "tip_amount", size), *_sink(spark, "stream_hourly_tips", sink))
+
 
+def stream_session_streak(spark: SparkSession, root: str, gap: str = "5 minutes",
+                          source: DataFrame | None = None, sink: str | None = None) -> DataFrame:
+    """Trips per activity session of each pickup location.
 
-def stream_session_streak(spark: SparkSession, root: str, gap: str = "5 minutes") -> DataFrame:
-    """Trips per activity session of each pickup location."""
+    Sessions are merged inside each input partition before the shuffle, so a
+    busy location sends merged sessions, not single events, to its state.
+    """
     spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
-    events = with_event_time(message_stream(spark, root))
-    return run_to_sink(session_count(events, "PULocationID", gap), *_sink(spark, "stream_session_streak"))
+    events = with_event_time(message_stream(spark, root, source))
+    return run_to_sink(session_count(events, "PULocationID", gap), *_sink(spark, "stream_session_streak", sink))
 
 
 def location_events(spark: SparkSession, root: str) -> DataFrame:

@@ -140,3 +140,14 @@ def test_batch_writer_replays_without_duplicates(spark, scratch):
     counts = tumbling_count(with_event_time(stream(spark, f"{scratch}/src")), "PULocationID")
     out = run_to_table(counts, f"{scratch}/sink", f"{scratch}/ck")
     assert sorted(r.num_trips for r in out.collect()) == [2]
+
+
+def test_stream_job_resumes_from_its_sink(spark, sf, scratch):
+    from farebox.plans import stream_jobs
+    first = canon(stream_jobs.stream_hourly_tips(spark, sf, sink=f"{scratch}/job").collect())
+    again = canon(stream_jobs.stream_hourly_tips(spark, sf, sink=f"{scratch}/job").collect())
+    assert first == again and len(first) > 0
+    land_batches(spark, f"{scratch}/src", [[message("2024-10-01 00:00:10", tip=2.0), message("2024-10-01 03:00:00")]])
+    raw = read_message_stream(spark, f"{scratch}/src", options={"recursiveFileLookup": "true"})
+    out = stream_jobs.stream_hourly_tips(spark, sf, source=raw, sink=f"{scratch}/own").collect()
+    assert [(r.window_start.hour, r.total_tip) for r in out] == [(0, 2.0)]
