@@ -106,3 +106,44 @@ def daily_trip_report(spark: SparkSession, root: str, start: str = "2024-03-01",
     report = daily_report(y.unionByName(g))
     table, folder = _run_table(spark, "daily_trip_report")
     return refresh_window_table(spark, table, f"{folder}/report", report, "trip_date", start, end, "report_date")
+
+
+# DuckDB statements of staging and the report.  The surviving row of a repeated
+# key is the greatest by (vendor, distance, tip, total, payment), NULL lowest.
+def _staged_sql(select: str, table: str, start: str, end: str) -> str:
+    return f"""
+WITH t AS (SELECT {select} FROM {table}),
+v AS (SELECT * FROM t WHERE pickup_datetime >= TIMESTAMP '{start}' AND pickup_datetime < TIMESTAMP '{end}'
+        AND dropoff_datetime IS NOT NULL AND NOT trip_distance < 0 AND NOT fare_amount < 0 AND NOT total_amount < 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY pickup_datetime, dropoff_datetime, pickup_location_id,
+                                   dropoff_location_id, fare_amount
+                                   ORDER BY vendor_id DESC NULLS LAST, trip_distance DESC NULLS LAST,
+                                            tip_amount DESC NULLS LAST, total_amount DESC NULLS LAST,
+                                            payment_type DESC NULLS LAST) AS rn FROM v)
+SELECT r.pickup_datetime, r.dropoff_datetime, r.pickup_location_id, r.dropoff_location_id, r.fare_amount,
+       r.vendor_id, r.trip_distance, r.tip_amount, r.total_amount, r.payment_type, p.payment_type_name
+FROM r LEFT JOIN payment_types p ON r.payment_type = p.payment_type_id WHERE rn = 1
+"""
+
+
+_YELLOW_SELECT = ("tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime, "
+                  "PULocationID AS pickup_location_id, DOLocationID AS dropoff_location_id, fare_amount, "
+                  "VendorID AS vendor_id, trip_distance, tip_amount, total_amount, "
+                  "CAST(payment_type AS BIGINT) AS payment_type")
+_GREEN_SELECT = ("lpep_pickup_datetime AS pickup_datetime, lpep_dropoff_datetime AS dropoff_datetime, "
+                 "TRY_CAST(trim(PULocationID) AS BIGINT) AS pickup_location_id, "
+                 "TRY_CAST(trim(DOLocationID) AS BIGINT) AS dropoff_location_id, fare_amount, "
+                 "TRY_CAST(trim(VendorID) AS BIGINT) AS vendor_id, trip_distance, tip_amount, total_amount, "
+                 "CAST(payment_type AS BIGINT) AS payment_type")
+
+STAGE_TRIPS_WINDOW_SQL = _staged_sql(_YELLOW_SELECT, "yellow_trips", "2024-03-01", "2024-04-01")
+
+DAILY_TRIP_REPORT_SQL = f"""
+WITH s AS (SELECT 'yellow' AS service_type, * FROM ({STAGE_TRIPS_WINDOW_SQL})
+           UNION ALL
+           SELECT 'green', * FROM ({_staged_sql(_GREEN_SELECT, "green_trips", "2024-03-01", "2024-04-01")}))
+SELECT CAST(pickup_datetime AS DATE) AS trip_date, service_type, payment_type_name, COUNT(*) AS trips,
+       CAST(ROUND(SUM(CAST(fare_amount AS DECIMAL(20,6))), 2) AS DOUBLE) AS total_fare,
+       CAST(ROUND(SUM(CAST(total_amount AS DECIMAL(20,6))), 2) AS DOUBLE) AS total_amount
+FROM s GROUP BY 1, 2, 3
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from farebox.plans import api, checks, indicators, loading, stream_jobs, trips
+from farebox.plans import api, checks, indicators, loading, staging, stream_jobs, trips
 from tests.conftest import canon
 
 PAIRS = [
@@ -80,6 +80,8 @@ PAIRS = [
     (trips.fhv_base_monthly_trips, trips.FHV_BASE_MONTHLY_TRIPS_SQL),
     (indicators.indicator_target_gap, indicators.INDICATOR_TARGET_GAP_SQL),
     (trips.zone_revenue_range, trips.ZONE_REVENUE_RANGE_SQL),
+    (staging.stage_trips_window, staging.STAGE_TRIPS_WINDOW_SQL),
+    (staging.daily_trip_report, staging.DAILY_TRIP_REPORT_SQL),
 ]
 
 
@@ -103,7 +105,8 @@ ODD = [checks.check_passenger_count_not_null, checks.check_base_cardinality_equa
        checks.check_dropoff_zone_exists, indicators.country_summary, indicators.check_indicator_record_unique,
        trips.latest_trip_per_base, trips.fingerprint_collisions, trips.union_trip_services,
        trips.zone_pair_trips, trips.blank_to_null_green, stream_jobs.stream_parse_trips,
-       stream_jobs.longest_session_streak, loading.backfill_yellow_year, loading.load_green_month_merge]
+       stream_jobs.longest_session_streak, loading.backfill_yellow_year, loading.load_green_month_merge,
+       staging.stage_trips_window, staging.daily_trip_report]
 SQL_OF = {job: sql for job, sql in PAIRS}
 
 
