@@ -363,3 +363,30 @@ def trip_quality_report(spark: SparkSession, root: str) -> DataFrame:
         long = long.unionByName(Q.long_failures(p))
     long = long.select("check_name", F.coalesce(F.col("failures"), F.lit(0)).alias("failures"))
     return Q.check_report(long, ERROR_CHECKS)
+
+
+def _count_sql(name: str, sql: str, measure: str = "COUNT(*)") -> str:
+    return f"SELECT '{name}' AS check_name, CAST(COALESCE({measure}, 0) AS BIGINT) AS failures FROM ({sql})"
+
+
+TRIP_QUALITY_REPORT_SQL = "SELECT check_name, failures, CASE WHEN failures > 0 AND check_name IN (" + \
+    ", ".join(f"'{n}'" for n in sorted(ERROR_CHECKS)) + \
+    ") THEN 'error' WHEN failures > 0 THEN 'warn' ELSE 'pass' END AS status FROM (\n" + "\nUNION ALL\n".join([
+        _count_sql("check_passenger_count_not_null", CHECK_PASSENGER_COUNT_NOT_NULL_SQL),
+        _count_sql("check_payment_type_accepted", CHECK_PAYMENT_TYPE_ACCEPTED_SQL),
+        _count_sql("check_fare_non_negative", CHECK_FARE_NON_NEGATIVE_SQL),
+        _count_sql("check_negative_total_scalar", CHECK_NEGATIVE_TOTAL_SCALAR_SQL),
+        _count_sql("check_distance_range", CHECK_DISTANCE_RANGE_SQL),
+        _count_sql("check_pickup_zone_at_least_one", CHECK_PICKUP_ZONE_AT_LEAST_ONE_SQL),
+        _count_sql("check_staged_fhv_rowcount", CHECK_STAGED_FHV_ROWCOUNT_SQL, "SUM(diff)"),
+        _count_sql("check_green_fewer_than_yellow", CHECK_GREEN_FEWER_THAN_YELLOW_SQL, "SUM(delta)"),
+        _count_sql("check_total_matches_parts", CHECK_TOTAL_MATCHES_PARTS_SQL),
+        _count_sql("check_no_voided_payments", CHECK_NO_VOIDED_PAYMENTS_SQL),
+        _count_sql("check_vendor_not_constant", CHECK_VENDOR_NOT_CONSTANT_SQL),
+        _count_sql("check_affiliated_base_not_blank", CHECK_AFFILIATED_BASE_NOT_BLANK_SQL),
+        _count_sql("check_passenger_not_null_share", CHECK_PASSENGER_NOT_NULL_SHARE_SQL),
+        _count_sql("check_pickup_recency", CHECK_PICKUP_RECENCY_SQL),
+        _count_sql("check_dropoff_zone_exists", CHECK_DROPOFF_ZONE_EXISTS_SQL),
+        _count_sql("check_file_months_sequential", CHECK_FILE_MONTHS_SEQUENTIAL_SQL),
+        _count_sql("check_trip_key_unique", CHECK_TRIP_KEY_UNIQUE_SQL),
+    ]) + "\n)"

@@ -82,6 +82,10 @@ PAIRS = [
     (trips.zone_revenue_range, trips.ZONE_REVENUE_RANGE_SQL),
     (staging.stage_trips_window, staging.STAGE_TRIPS_WINDOW_SQL),
     (staging.daily_trip_report, staging.DAILY_TRIP_REPORT_SQL),
+    (checks.trip_quality_report, checks.TRIP_QUALITY_REPORT_SQL),
+    (api.normalize_api_pages, api.NORMALIZE_API_PAGES_SQL),
+    (api.api_trip_profile, api.API_TRIP_PROFILE_SQL),
+    (api.api_trip_distances, api.API_TRIP_DISTANCES_SQL),
 ]
 
 
