@@ -148,7 +148,8 @@ def conditional_share(df: DataFrame, condition: Column, keys: list[str] = (), na
 
 
 def column_values(df: DataFrame, column: str, order_desc_count: bool = True,
-                  max_records: int | None = None, where: Column | None = None) -> DataFrame:
+                  max_records: int | None = None, where: Column | None = None,
+                  default: list | None = None) -> DataFrame:
     """Distinct values of a column with their counts, most frequent first.
 
     NULL is a value of its own.  ``rank`` numbers the values in that order
@@ -157,6 +158,11 @@ def column_values(df: DataFrame, column: str, order_desc_count: bool = True,
     ``max_records`` only the top values are kept.
     """
     src = df.where(where) if where is not None else df
+    if default is not None and not src.limit(1).count():
+        # An empty input answers with the given default values, in order.
+        rows = [(i + 1, v, 0) for i, v in enumerate(default)]
+        return df.sparkSession.createDataFrame(rows, f"rank int, `{column}` {df.schema[column].dataType.simpleString()}, n bigint") \
+            .select(column, "n", "rank")
     counts = src.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
     order = [F.col("n").desc() if order_desc_count else F.col("n").asc(), F.col(column).asc_nulls_first()]
     if max_records:

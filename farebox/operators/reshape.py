@@ -91,16 +91,28 @@ def union_by_pattern(spark: SparkSession, database: str, table_pattern: str, exc
     return union_relations([(n, spark.table(f"{database}.{n}")) for n in names], **kwargs)
 
 
+_COMPARISONS = {
+    "=": lambda c, v: c == v, "!=": lambda c, v: c != v, "<>": lambda c, v: c != v,
+    "<": lambda c, v: c < v, "<=": lambda c, v: c <= v, ">": lambda c, v: c > v, ">=": lambda c, v: c >= v,
+}
+
+
 def pivot(df: DataFrame, keys: list[str], column: str, values: list, agg: str = "sum",
           then_value=1, else_value=0, prefix: str = "", suffix: str = "",
-          quote_identifiers: bool = True, names: list[str] | None = None) -> DataFrame:
+          quote_identifiers: bool = True, names: list[str] | None = None, cmp: str = "=",
+          distinct: bool = False) -> DataFrame:
     """One aggregate column per value of ``column``.
 
-    Each cell is ``agg(CASE WHEN column = value THEN then ELSE else END)``, so
-    a value absent from a group gives 0 rather than NULL.  Unquoted names are
-    slugified; ``names`` sets them explicitly.
+    Each cell is ``agg(CASE WHEN column <cmp> value THEN then ELSE else END)``,
+    so a value absent from a group gives 0 rather than NULL; ``distinct``
+    aggregates distinct cell values.  Unquoted names are slugified; ``names``
+    sets them explicitly.
     """
-    fn = getattr(F, agg)
+    if cmp not in _COMPARISONS:
+        raise ValueError(f"unsupported comparison {cmp!r}")
+    fn = {"sum": F.sum_distinct, "count": F.count_distinct}.get(agg) if distinct else getattr(F, agg)
+    if fn is None:
+        raise ValueError(f"no distinct form of {agg!r}")
     out_cols = []
     for i, v in enumerate(values):
         if names:
@@ -108,7 +120,7 @@ def pivot(df: DataFrame, keys: list[str], column: str, values: list, agg: str =
         else:
             alias = f"{prefix}{v}{suffix}"
             alias = alias if quote_identifiers else slugify(alias)
-        cell = F.when(F.col(column) == F.lit(v), F.lit(then_value)).otherwise(F.lit(else_value))
+        cell = F.when(_COMPARISONS[cmp](F.col(column), F.lit(v)), F.lit(then_value)).otherwise(F.lit(else_value))
         out_cols.append(fn(cell).alias(alias))
     return df.groupBy(*keys).agg(*out_cols)
 

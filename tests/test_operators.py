@@ -165,3 +165,20 @@ def test_previous_in_order_equals_global_lag(spark):
     vals = sorted((r[0] for r in rows), key=lambda v: (v is not None, v if v is not None else 0))
     want = canon([(v, vals[i - 1] if i else None) for i, v in enumerate(vals) if v is not None])
     assert got == want
+
+
+def test_pivot_comparisons_and_distinct(spark):
+    df = spark.createDataFrame([("S", 1), ("S", 3), ("S", 3), ("M", 5)], "size string, n int")
+    out = S.pivot(df, ["size"], "n", [3], cmp=">=", names=["ge3"])
+    assert canon(out.collect()) == canon([("S", 2), ("M", 1)])
+    dist = S.pivot(df, ["size"], "n", [3, 5], agg="count", names=["c3", "c5"], distinct=True)
+    # Distinct cell values: each group holds the values 1 (match) and/or 0 (no match).
+    assert canon(dist.collect()) == canon([("S", 2, 1), ("M", 1, 1)])
+    with pytest.raises(ValueError):
+        S.pivot(df, ["size"], "n", [3], cmp="~")
+
+
+def test_column_values_default_on_empty(spark):
+    empty = spark.createDataFrame([], "p bigint")
+    out = R.column_values(empty, "p", default=[7, 8]).orderBy("rank").collect()
+    assert [(r.p, r.rank) for r in out] == [(7, 1), (8, 2)]
