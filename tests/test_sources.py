@@ -41,6 +41,7 @@ def test_json_pages_from_files(spark, scratch):
 
 
 def test_csv_readers_and_lookup(spark, scratch):
+    # A made-up three-zone lookup with the literal NA texts the real one has.
     with open(f"{scratch}/z.csv", "w") as f:
         f.write('"LocationID","Borough","Zone"\n1,"EWR","Newark"\n264,"Unknown","NA"\n265,"N/A","Outside"\n')
     raw = files.scan_csv_inferred(spark, f"{scratch}/z.csv")
