@@ -2,9 +2,11 @@
 
 The monthly merge stamps each row with a load fingerprint and the file name
 and inserts only rows whose fingerprint the table lacks, so reruns add
-nothing.  A backfill gives the result of merging months one at a time in
-order, computed in one job.  Other loaders append, replace a dimension, or
-lay a table out by drop-off date.
+nothing.  Permanent trip tables are catalog tables bucketed by fingerprint,
+so a merge reads the table's fingerprints without a shuffle and only appends
+files.  A backfill gives the result of merging months one at a time in order,
+computed in one job.  Other loaders append, replace a dimension, convert CSV
+to Parquet, or lay a table out by drop-off date.
 """
 
 from __future__ import annotations
