@@ -60,3 +60,11 @@ def test_url_parts_follow_string_slicing(spark, urls):
     rows = df.select(C.url_host("u"), C.url_path("u"), C.url_parameter("u", "page")).collect()
     for u, r in zip(urls, rows):
         assert tuple(r) == (host_of(u), path_of(u), param_of(u, "page")), u
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.integers(min_value=0, max_value=400), st.integers(min_value=1, max_value=9))
+def test_sequence_numbers_any_partitioning(spark, n, parts):
+    from farebox.operators.relational import with_sequence
+    seq = sorted(r.seq for r in with_sequence(spark.range(0, n, 1, parts)).collect())
+    assert seq == list(range(1, n + 1))
