@@ -248,5 +248,6 @@ def merge_insert_new_bucketed(spark: SparkSession, table: str, source: DataFrame
          .option("path", location).saveAsTable(table))
     target_keys = spark.table(table).select(key).distinct()
     new_rows = source.join(target_keys, key, "left_anti")
-    new_rows.select(*spark.table(table).columns).write.insertInto(table)
+    # One task per bucket, so each load adds one file per bucket, not one per task and bucket.
+    new_rows.repartition(buckets, key).select(*spark.table(table).columns).write.insertInto(table)
     return spark.table(table)
