@@ -83,9 +83,9 @@ def _in_values(col: str, values: list) -> Column:
     return cond | F.col(col).isNull() if None in values else cond
 
 
-def _write_partitions(df: DataFrame, path: str, partition_col: str) -> DataFrame:
+def _write_partitions(df: DataFrame, path: str, partition_col: str, spread: list[str] = ()) -> DataFrame:
     """Overwrite only the partitions of ``path`` that ``df`` has rows for."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_laid_out(df, partition_col, list(spread)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     return df.sparkSession.read.parquet(path)
 
@@ -108,7 +108,7 @@ def merge_upsert(spark: SparkSession, target_path: str, source: DataFrame, keys:
     kept = target.join(src_keys, _null_safe(target, src_keys, keys), "left_anti")
     new_state = kept.unionByName(source.select(*target.columns))
     if partition_col:
-        return _write_partitions(cut_lineage(new_state), target_path, partition_col)
+        return _write_partitions(cut_lineage(new_state), target_path, partition_col, keys)
     return replace_from_itself(new_state, target_path)
 
 
@@ -122,7 +122,8 @@ def delete_insert(spark: SparkSession, target_path: str, source: DataFrame, key:
     replaces the partitions it holds and the target is not read.
     """
     if partition_col:
-        return _write_partitions(source, target_path, partition_col)
+        return _write_partitions(source, target_path, partition_col,
+                                 [c for c in source.columns if c != partition_col][:3])
     target = read_or_empty(spark, target_path, source)
     src_keys = source.select(key.alias("_k")).distinct()
     kept = lookup_join(target.withColumn("_k", key), src_keys, "_k", "left_anti").drop("_k")
@@ -182,7 +183,7 @@ def replace_window_partitions(spark: SparkSession, table: str, source: DataFrame
     kept = current.where(F.col(partition_col).isin(dates)
                          & ~((F.col(ts) >= lo) & (F.col(ts) < hi)).eqNullSafe(F.lit(True)))
     rows = cut_lineage(kept.unionByName(incoming).select(*current.columns))
-    _overwrite_partitions(spark, table, rows)
+    _overwrite_partitions(spark, table, rows, partition_col, [ts])
     present = {r[0] for r in rows.select(partition_col).distinct().collect()}
     for d in dates:
         if d not in present:
@@ -190,13 +191,28 @@ def replace_window_partitions(spark: SparkSession, table: str, source: DataFrame
     return spark.table(table)
 
 
-def _overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame) -> None:
+def _laid_out(rows: DataFrame, partition_col: str | None, spread: list[str]) -> DataFrame:
+    """Rows range-partitioned by (partition, spread columns) before a partitioned write.
+
+    Each task then holds a few neighbouring partitions, so a write adds few
+    files per partition, and a partition holding many rows is split over
+    several tasks by the spread columns.
+    """
+    if not partition_col:
+        return rows
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(n, partition_col, *spread)
+
+
+def _overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, partition_col: str | None = None,
+                          spread: list[str] = ()) -> None:
     """Replace exactly the partitions that ``rows`` touch."""
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        rows.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+        laid = _laid_out(rows, partition_col, list(spread))
+        laid.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, previous)
 
@@ -208,7 +224,8 @@ def delete_insert_partitions(spark: SparkSession, table: str, source: DataFrame,
     source's rows, without reading the target at all; source rows with a
     NULL key are appended and the target's NULL-key rows stay.
     """
-    _overwrite_partitions(spark, table, source.where(F.col(partition_col).isNotNull()))
+    _overwrite_partitions(spark, table, source.where(F.col(partition_col).isNotNull()), partition_col,
+                          [c for c in source.columns if c != partition_col][:3])
     source.where(F.col(partition_col).isNull()).select(*spark.table(table).columns).write.insertInto(table)
     return spark.table(table)
 
@@ -229,7 +246,8 @@ def merge_upsert_partitions(spark: SparkSession, table: str, source: DataFrame,
     current = spark.table(table).where(in_scope)
     src_keys = source.select(*keys)
     kept = current.join(src_keys, _null_safe(current, src_keys, keys), "left_anti")
-    _overwrite_partitions(spark, table, cut_lineage(kept.unionByName(source.select(*current.columns))))
+    _overwrite_partitions(spark, table, cut_lineage(kept.unionByName(source.select(*current.columns))),
+                          partition_col, keys)
     return spark.table(table)
 
 
