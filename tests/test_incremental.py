@@ -157,3 +157,29 @@ def test_path_merges_rewrite_only_touched_partitions(spark, scratch):
     out = I.delete_insert(spark, target, batch, F.col("day"), partition_col="day")
     assert sorted(r.k for r in out.collect()) == ["c", "q", "z"]
     assert sorted(r.k for r in I.delete_insert(spark, target, batch, F.col("day"), partition_col="day").collect()) == ["c", "q", "z"]
+
+
+def test_writes_keep_file_counts_small(spark, scratch):
+    table = "farebox_files_test"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    many = spark.range(0, 2000, 1, 16).select(F.md5(F.col("id").cast("string")).alias("k"), F.col("id").alias("v"))
+    out = I.merge_insert_new_bucketed(spark, table, many, "k", f"{scratch}/b", 4)
+    assert len(out.inputFiles()) == 4
+    spark.sql(f"DROP TABLE {table}")
+    days = spark.range(0, 3000, 1, 16).select(
+        F.col("id").cast("string").alias("k"),
+        (F.lit("2024-03-01").cast("timestamp_ntz") + F.expr("make_dt_interval(0, 0, CAST(id AS INT), 0)")).alias("d"),
+        F.col("id").cast("int").alias("v"))
+    table = "farebox_layout_test"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    I.ensure_partitioned_table(spark, table, days.withColumn("day", F.to_date("d")), "day", f"{scratch}/p")
+    out = I.replace_window_partitions(spark, table, days, "d", "2024-03-01", "2024-03-04", "day")
+    files = out.inputFiles()
+    per_day = {}
+    for f in files:
+        day = f.split("day=")[1].split("/")[0]
+        per_day[day] = per_day.get(day, 0) + 1
+    assert out.count() == 3000 and len(per_day) == 3
+    # Range layout: a task holds neighbouring rows, so files per day stay near tasks per day, not tasks.
+    assert sum(per_day.values()) <= int(spark.conf.get("spark.sql.shuffle.partitions")) + len(per_day)
+    spark.sql(f"DROP TABLE {table}")
