@@ -74,11 +74,16 @@ def check_accepted_range(df: DataFrame, col: str, min_value=None, max_value=None
 def check_at_least_one(df: DataFrame, col: str, group_by: list[str] = ()) -> DataFrame:
     """Groups with no non-NULL ``col``, with their row count ``rows``.
 
-    Ungrouped, an empty table fails.
+    Ungrouped, the check stops at the first non-NULL value it finds (a
+    one-row probe) and counts the table only when it fails; an empty table
+    fails.
     """
+    if not group_by:
+        if df.where(F.col(col).isNotNull()).limit(1).count():
+            return df.sparkSession.createDataFrame([], "rows bigint")
+        return df.agg(F.count(F.lit(1)).alias("rows"))
     aggs = [F.count(col).alias("_nn"), F.count(F.lit(1)).alias("rows")]
-    g = df.groupBy(*group_by).agg(*aggs) if group_by else df.agg(*aggs)
-    return g.where(F.col("_nn") == 0).drop("_nn")
+    return df.groupBy(*group_by).agg(*aggs).where(F.col("_nn") == 0).drop("_nn")
 
 
 def check_cardinality_equality(a: DataFrame, col_a: str, b: DataFrame, col_b: str) -> DataFrame:

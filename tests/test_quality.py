@@ -126,3 +126,9 @@ def test_row_failures_one_pass_and_thresholds(spark, trips):
     assert tuple(counts.first()) == (1, 1, 1)
     report = canon(Q.check_report(counts, thresholds={"fare_missing": (5, 10), "big_fare_f2": (0, 0)}).collect())
     assert report == [("big_fare_f2", 1, "error"), ("fare_missing", 1, "pass"), ("fare_negative", 1, "warn")]
+
+
+def test_at_least_one_ungrouped(spark, trips):
+    assert Q.check_at_least_one(trips, "fare").count() == 0
+    only_nulls = trips.where("fare IS NULL")
+    assert [tuple(r) for r in Q.check_at_least_one(only_nulls, "fare").collect()] == [(1,)]
