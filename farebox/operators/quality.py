@@ -50,9 +50,9 @@ def check_sign(df: DataFrame, col: str, strict: bool) -> DataFrame:
 def check_scalar(value: DataFrame, expected) -> DataFrame:
     """One row (actual, expected) when a one-value query differs from ``expected``.
 
-    A NULL actual differs.
+    A NULL actual differs, and so does a query that returns no row.
     """
-    actual = value.select(F.col(value.columns[0]).alias("actual"))
+    actual = value.agg(F.first(value.columns[0]).alias("actual"))
     out = actual.withColumn("expected", F.lit(expected).cast(actual.schema["actual"].dataType))
     return out.where(~F.col("actual").eqNullSafe(F.col("expected")))
 

@@ -43,6 +43,7 @@ def test_scalar(spark, trips):
     assert Q.check_scalar(value, 1).count() == 0
     null_value = spark.createDataFrame([(None,)], "v bigint")
     assert Q.check_scalar(null_value, 0).count() == 1
+    assert Q.check_scalar(null_value.limit(0), 0).count() == 1
 
 
 def test_at_least_one_and_not_constant(spark, trips):
