@@ -14,6 +14,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+try:
+    from py4j.protocol import Py4JError as _Py4JError
+except ImportError:  # sessions without a JVM gateway
+    _Py4JError = AttributeError
+
 # Largest lookup, in rows and in estimated bytes, that a join ships to every executor.
 BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
@@ -26,7 +31,7 @@ def estimated_bytes(df: DataFrame) -> int | None:
     """
     try:
         return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except AttributeError:
+    except (AttributeError, _Py4JError):
         return None
 
 
