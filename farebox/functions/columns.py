@@ -140,8 +140,7 @@ def width_bucket(expr, min_value: float, max_value: float, num_buckets: int,
     width = (F.lit(max_value) - F.lit(min_value)) / F.lit(num_buckets)
     raw = (x - F.lit(min_value)) / width
     on_edge = (x % width) == 0
-    bucket = F.when(on_edge, F.ceil(raw) + 1).otherwise(F.ceil(raw))
-    return F.least(bucket, F.lit(num_buckets + 1)).cast("bigint")
+    return (F.least(F.ceil(raw), F.lit(num_buckets + 1)) + F.when(on_edge, 1).otherwise(0)).cast("bigint")
 
 
 # Earth radius in miles and the miles-to-kilometres factor of the distance.

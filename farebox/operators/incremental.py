@@ -122,8 +122,11 @@ def delete_insert(spark: SparkSession, target_path: str, source: DataFrame, key:
     replaces the partitions it holds and the target is not read.
     """
     if partition_col:
-        return _write_partitions(source, target_path, partition_col,
-                                 [c for c in source.columns if c != partition_col][:3])
+        spread = [c for c in source.columns if c != partition_col][:3]
+        out = _write_partitions(source.where(F.col(partition_col).isNotNull()), target_path, partition_col, spread)
+        # Rows without a key are added; replacing their partition would delete the target's.
+        source.where(F.col(partition_col).isNull()).write.mode("append").partitionBy(partition_col).parquet(target_path)
+        return spark.read.schema(out.schema).parquet(target_path)
     target = read_or_empty(spark, target_path, source)
     src_keys = source.select(key.alias("_k")).distinct()
     kept = lookup_join(target.withColumn("_k", key), src_keys, "_k", "left_anti").drop("_k")
@@ -238,6 +241,7 @@ def merge_upsert_partitions(spark: SparkSession, table: str, source: DataFrame,
     rows whose key is absent from the source stay, and every source row is
     written.  A source that repeats a key is rejected.
     """
+    source = cut_lineage(source)  # read four times below
     assert_unique_keys(source, keys)
     values = [r[0] for r in source.select(partition_col).distinct().collect()]
     in_scope = F.col(partition_col).isin([v for v in values if v is not None])
@@ -266,6 +270,7 @@ def merge_insert_new_bucketed(spark: SparkSession, table: str, source: DataFrame
          .option("path", location).saveAsTable(table))
     target_keys = spark.table(table).select(key).distinct()
     new_rows = source.join(target_keys, key, "left_anti")
-    # One task per bucket, so each load adds one file per bucket, not one per task and bucket.
-    new_rows.repartition(buckets, key).select(*spark.table(table).columns).write.insertInto(table)
+    # A multiple of the buckets, so a task writes to one bucket only and large loads use the whole cluster.
+    tasks = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // buckets) * buckets
+    new_rows.repartition(tasks, key).select(*spark.table(table).columns).write.insertInto(table)
     return spark.table(table)

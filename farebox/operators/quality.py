@@ -145,7 +145,10 @@ def check_equality(a: DataFrame, b: DataFrame, compare_columns: list[str] | None
     if compare_columns and exclude_columns:
         raise ValueError("give compare_columns or exclude_columns, not both")
     cols = compare_columns or [c for c in a.columns if c not in (exclude_columns or [])]
-    if set(c.lower() for c in cols) - set(c.lower() for c in b.columns):
+    ignored = {c.lower() for c in exclude_columns or []}
+    other = {c.lower() for c in b.columns} - ignored
+    wanted = {c.lower() for c in cols}
+    if wanted - other or (not compare_columns and other - wanted):
         raise ValueError("the two relations do not share the compared columns")
 
     def prep(df: DataFrame) -> DataFrame:
@@ -237,6 +240,8 @@ def check_recency(df: DataFrame, field: str, now: Column, datepart: str, interva
     newest = F.max(F.to_date(field) if ignore_time_component else F.col(field)).alias("newest")
     g = df.groupBy(*group_by).agg(newest) if group_by else df.agg(newest)
     threshold = F.timestamp_add(datepart.upper(), F.lit(-interval), now)
+    if ignore_time_component:
+        threshold = F.to_date(threshold)
     return g.where(F.col("newest") < threshold)
 
 

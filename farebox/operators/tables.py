@@ -20,9 +20,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its (Hadoop) filesystem."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] = ()) -> DataFrame:
     """Full rebuild of data and schema at ``path``; returns the stored table."""
-    w = df.write.mode("overwrite")
+    # A rebuild drops every old partition, whatever mode the session prefers.
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -81,7 +89,7 @@ def write_date_partitioned(df: DataFrame, path: str, ts: str, cluster_by: list[s
     keys = [partition_col, *cluster_by, *tiebreak]
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid = staged.repartitionByRange(n, *keys).sortWithinPartitions(partition_col, *cluster_by)
-    laid.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    laid.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_col).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -102,7 +110,7 @@ def write_range_partitioned(df: DataFrame, path: str, field: str, start: int, en
     staged = df.withColumn(partition_col, range_bucket(field, start, end, interval))
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid = staged.repartitionByRange(n, partition_col, *cluster_by).sortWithinPartitions(partition_col, *cluster_by)
-    laid.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    laid.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_col).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -10,6 +10,7 @@ from farebox.operators import quality as Q
 from farebox.operators.relational import lookup_join
 from farebox.plans.common import fhv, green, text_id, yellow, zones
 from farebox.plans.trips import staged_fhv
+from farebox.session import cut_lineage
 
 # Parts that should add up to a yellow trip's total.
 TOTAL_PARTS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
@@ -282,19 +283,18 @@ ERROR_CHECKS = {"check_fare_non_negative", "check_trip_key_unique", "check_dropo
 def trip_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """One row per declared trip check: failure count and pass, warn or error.
 
-    Row-level checks of a table share one pass: per monthly file, one
-    aggregate computes every row-level count together with the per-file
-    statistics the grouped checks need, and the totals are summed from it.
+    Each table is read once: one aggregate per monthly file (and payment code)
+    computes every row-level count together with the statistics the grouped
+    checks need.  These few rows are stored, and the totals are summed from
+    them.  Only the trip-key check reads the yellow trips again.
     The green pass carries the zone lookup (broadcast) for the drop-off
     relationship and the set of voided codes seen (at most the two codes).
-    Checks with their own grouping (trip key, payment codes) aggregate
-    separately.  Every count is a distributed aggregate; nothing is
-    collected.
+    Every count is a distributed aggregate; nothing is collected.
     """
     y = yellow(spark, root)
     fare_neg = F.col("fare_amount") < 0
     parts_bad = ~(F.abs(F.col("total_amount") - _parts_sum()) <= 0.01)
-    per_file = y.groupBy("source_file").agg(
+    per_code = cut_lineage(y.groupBy("source_file", "payment_type").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("passenger_count").alias("passengers"),
         F.count_if(F.col("passenger_count").isNull()).alias("passenger_null"),
@@ -304,7 +304,10 @@ def trip_quality_report(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(parts_bad).alias("parts_bad"),
         F.min("VendorID").alias("vendor_lo"), F.max("VendorID").alias("vendor_hi"),
         F.max("tpep_pickup_datetime").alias("newest"),
-    )
+    ))
+    extremes = {"vendor_lo": F.min, "vendor_hi": F.max, "newest": F.max}
+    per_file = per_code.groupBy("source_file").agg(
+        *(extremes.get(c, F.sum)(c).alias(c) for c in per_code.columns if c not in ("source_file", "payment_type")))
     recency_limit = F.timestamp_add("DAY", F.lit(-30), ntz(RECENCY_NOW))
     share = F.col("passengers") / F.col("rows")
     yellow_totals = per_file.agg(
@@ -319,7 +322,7 @@ def trip_quality_report(spark: SparkSession, root: str) -> DataFrame:
     )
     yellow_months = per_file.groupBy(file_month("source_file").alias("file_month")).agg(
         F.sum("rows").alias("yellow_rows"))
-    payment_bad = check_payment_type_accepted(spark, root).agg(
+    payment_bad = Q.check_accepted_values(per_code, "payment_type", ACCEPTED_PAYMENT_CODES).agg(
         F.count(F.lit(1)).alias("check_payment_type_accepted"))
     key_dupes = check_trip_key_unique(spark, root).agg(F.count(F.lit(1)).alias("check_trip_key_unique"))
 
@@ -328,10 +331,10 @@ def trip_quality_report(spark: SparkSession, root: str) -> DataFrame:
     zone_ids = zones(spark, root).select(F.col("LocationID").alias("_zone")).distinct()
     g = lookup_join(g.withColumn("_do", text_id("DOLocationID")), zone_ids, F.col("_do") == F.col("_zone"), "left")
     orphan = (~F.col("PULocationID").isin("264", "265") & F.col("_do").isNotNull() & F.col("_zone").isNull())
-    green_files = g.groupBy("source_file").agg(
+    green_files = cut_lineage(g.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("green_rows"),
         F.collect_set(F.when(F.col("payment_type").isin(VOIDED_PAYMENT_CODES), F.col("payment_type"))).alias("voided"),
-        F.count_if(orphan).alias("orphans"))
+        F.count_if(orphan).alias("orphans")))
     green_months = green_files.groupBy(file_month("source_file").alias("file_month")).agg(
         F.sum("green_rows").alias("green_rows"))
     months = green_months.join(yellow_months, "file_month", "inner")
@@ -344,13 +347,14 @@ def trip_quality_report(spark: SparkSession, root: str) -> DataFrame:
         F.sum("orphans").alias("check_dropoff_zone_exists"))
 
     f = fhv(spark, root, ["source_file", "PUlocationID", "dispatching_base_num", "Affiliated_base_number"])
-    fhv_files = f.groupBy("source_file").agg(
+    fhv_files = cut_lineage(f.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"), F.count("PUlocationID").alias("zones"),
         F.count("dispatching_base_num").alias("staged"),
-        F.count_if(F.trim(F.col("Affiliated_base_number")) == "").alias("blank_affiliated"))
+        F.count_if(F.trim(F.col("Affiliated_base_number")) == "").alias("blank_affiliated")))
     fhv_totals = fhv_files.agg(
         F.count_if(F.col("zones") == 0).alias("check_pickup_zone_at_least_one"),
-        F.sum(F.abs(F.col("rows") - F.col("staged"))).alias("check_staged_fhv_rowcount"),
+        # A file of which nothing was staged has no staged count to compare with.
+        F.sum(F.when(F.col("staged") > 0, F.abs(F.col("rows") - F.col("staged")))).alias("check_staged_fhv_rowcount"),
         F.sum("blank_affiliated").alias("check_affiliated_base_not_blank"))
     months_seq = Q.check_sequential_values(
         fhv_files.select(F.to_date(F.concat(file_month("source_file"), F.lit("-01"))).alias("file_month")).distinct(),

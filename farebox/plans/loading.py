@@ -49,32 +49,43 @@ def run_table(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def load_month_merge(spark: SparkSession, rows: DataFrame, columns: list[tuple[str, str]],
-                     fingerprint: list[str], file_name: str, table: str, location: str) -> DataFrame:
+                     fingerprint: list[str], file_name: str, table: str, location: str,
+                     buckets: int = TRIP_TABLE_BUCKETS) -> DataFrame:
     """Merge one monthly file into the permanent ``table``; returns the table.
 
     The table is bucketed by fingerprint, so each monthly merge shuffles
-    only the month's rows, never the table.
+    only the month's rows, never the table.  ``buckets`` sizes a new table.
     """
     staged = stamp(declared(rows, columns), fingerprint, file_name)
-    return merge_insert_new_bucketed(spark, table, staged, "unique_row_id", location, TRIP_TABLE_BUCKETS)
+    return merge_insert_new_bucketed(spark, table, staged, "unique_row_id", location, buckets)
 
 
 def load_yellow_month_merge(spark: SparkSession, root: str,
-                            file_name: str = "yellow_tripdata_2024-03.parquet") -> DataFrame:
-    """Load one monthly yellow file into a permanent table, insert-only."""
+                            file_name: str = "yellow_tripdata_2024-03.parquet",
+                            table: str | None = None, buckets: int = TRIP_TABLE_BUCKETS) -> DataFrame:
+    """Load one monthly yellow file into a permanent table, insert-only.
+
+    ``table`` names a permanent table that may hold earlier months; without it
+    the run gets a table of its own.
+    """
     rows = yellow(spark, root).where(F.col("source_file") == file_name)
-    table, folder = run_table(spark, "yellow_tripdata")
-    return load_month_merge(spark, rows, YELLOW_COLUMNS, YELLOW_FINGERPRINT, file_name, table,
-                            f"{folder}/table")
+    new_table, folder = run_table(spark, "yellow_tripdata")
+    return load_month_merge(spark, rows, YELLOW_COLUMNS, YELLOW_FINGERPRINT, file_name, table or new_table,
+                            f"{folder}/table", buckets)
 
 
 def load_green_month_merge(spark: SparkSession, root: str,
-                           file_name: str = "green_tripdata_2024-10.csv") -> DataFrame:
-    """Load one monthly green file into a permanent text-typed table, insert-only."""
+                           file_name: str = "green_tripdata_2024-10.csv",
+                           table: str | None = None, buckets: int = TRIP_TABLE_BUCKETS) -> DataFrame:
+    """Load one monthly green file into a permanent text-typed table, insert-only.
+
+    ``table`` names a permanent table that may hold earlier months; without it
+    the run gets a table of its own.
+    """
     rows = green(spark, root).where(F.col("source_file") == file_name)
-    table, folder = run_table(spark, "green_tripdata")
-    return load_month_merge(spark, rows, GREEN_COLUMNS, GREEN_FINGERPRINT, file_name, table,
-                            f"{folder}/table")
+    new_table, folder = run_table(spark, "green_tripdata")
+    return load_month_merge(spark, rows, GREEN_COLUMNS, GREEN_FINGERPRINT, file_name, table or new_table,
+                            f"{folder}/table", buckets)
 
 
 def backfill_months(spark: SparkSession, rows: DataFrame, columns: list[tuple[str, str]],
@@ -157,8 +168,14 @@ def vendors_between(table: DataFrame, first: str, last: str) -> DataFrame:
 
 
 def vendors_in_dropoff_range(spark: SparkSession, root: str, first: str = "2024-03-01",
-                             last: str = "2024-03-15") -> DataFrame:
-    """Distinct vendors with a drop-off between two dates, from the partitioned table."""
+                             last: str = "2024-03-15", table: str | None = None) -> DataFrame:
+    """Distinct vendors with a drop-off between two dates, from the partitioned table.
+
+    ``table`` is the folder of a table that ``partitioned_trips`` stored; only
+    its days in the range are read.  Without it the table is built first.
+    """
+    if table:
+        return vendors_between(spark.read.parquet(table), first, last)
     table = run_folder(spark, "vendors_in_dropoff_range") + "/yellow_partitioned"
     return vendors_between(partitioned_trips(spark, root, table), first, last)
 
@@ -208,8 +225,12 @@ def convert_csv_to_parquet(spark: SparkSession, csv_folder: str, out_folder: str
 
 
 def read_trip_csv_strict(spark: SparkSession, csv_paths: str | list[str]) -> DataFrame:
-    """Yellow CSV files read with the declared types; a malformed value fails the job."""
-    return scan_csv_typed(spark, csv_paths, YELLOW_COLUMNS)
+    """Yellow CSV files read with the declared types; a malformed value fails the job.
+
+    All columns are stored first: a query that selects a few columns would
+    otherwise parse, and check, only those.
+    """
+    return replace_table(scan_csv_typed(spark, csv_paths, YELLOW_COLUMNS), run_folder(spark, "trip_csv") + "/typed")
 
 
 # ------------------------------------------------------------ DuckDB statements of the loads

@@ -38,8 +38,7 @@ def stage_trips(trips: DataFrame, payment_lookup: DataFrame, start: str, end: st
     """
     valid = trips.where(in_window("pickup_datetime", start, end)
                         & F.col("dropoff_datetime").isNotNull()
-                        & ~(F.col("trip_distance") < 0) & ~(F.col("fare_amount") < 0)
-                        & ~(F.col("total_amount") < 0))
+                        & (F.coalesce(F.least("trip_distance", "fare_amount", "total_amount"), F.lit(0.0)) >= 0))
     one = latest_per_key(valid, TRIP_KEY, [F.col(c) for c in STAGED_PAYLOAD], STAGED_PAYLOAD)
     names = payment_lookup.select(F.col("payment_type_id").alias("payment_type"), "payment_type_name")
     staged = lookup_join(one, names, "payment_type", "left")
@@ -114,7 +113,7 @@ def _staged_sql(select: str, table: str, start: str, end: str) -> str:
     return f"""
 WITH t AS (SELECT {select} FROM {table}),
 v AS (SELECT * FROM t WHERE pickup_datetime >= TIMESTAMP '{start}' AND pickup_datetime < TIMESTAMP '{end}'
-        AND dropoff_datetime IS NOT NULL AND NOT trip_distance < 0 AND NOT fare_amount < 0 AND NOT total_amount < 0),
+        AND dropoff_datetime IS NOT NULL AND COALESCE(least(trip_distance, fare_amount, total_amount), 0) >= 0),
 r AS (SELECT *, row_number() OVER (PARTITION BY pickup_datetime, dropoff_datetime, pickup_location_id,
                                    dropoff_location_id, fare_amount
                                    ORDER BY vendor_id DESC NULLS LAST, trip_distance DESC NULLS LAST,

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators.relational import top_k, with_sequence
+from farebox.operators.tables import is_folder
 from farebox.plans.common import green
 from farebox.session import run_folder
 from farebox.sources.tables import read_table, table_path
@@ -48,8 +49,11 @@ def message_stream(spark: SparkSession, root: str, source: DataFrame | None = No
     """
     if source is None:
         path = table_path(root, "trip_messages")
-        folder, name = path.rsplit("/", 1)
-        source = read_message_stream(spark, folder, glob=name)
+        if is_folder(spark, path):
+            source = read_message_stream(spark, path)
+        else:  # a stream reads folders only, so a single file is picked by its name
+            folder, name = path.rsplit("/", 1)
+            source = read_message_stream(spark, folder, glob=name)
     return parse_trip_message(source, keep=["msg_id"])
 
 
@@ -105,9 +109,17 @@ def stream_session_streak(spark: SparkSession, root: str, gap: str = "5 minutes"
     Sessions are merged inside each input partition before the shuffle, so a
     busy location sends merged sessions, not single events, to its state.
     """
-    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
-    events = with_event_time(message_stream(spark, root, source))
-    return run_to_sink(session_count(events, "PULocationID", gap), *_sink(spark, "stream_session_streak", sink))
+    setting = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        events = with_event_time(message_stream(spark, root, source))
+        return run_to_sink(session_count(events, "PULocationID", gap), *_sink(spark, "stream_session_streak", sink))
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
 
 
 def location_events(spark: SparkSession, root: str) -> DataFrame:

@@ -111,14 +111,32 @@ def scan_periods(spark: SparkSession, root: str, services: list[str], start: str
     """Read the service x month files of a range; missing months are skipped.
 
     The folder is listed once and only files named by the range are read, in
-    one multi-path read per service.  ``service`` and ``month`` come from the
-    file name.
+    one multi-path read per service; the services are then united by column
+    name.  A column whose type differs between services becomes text.
+    ``service`` and ``month`` come from the file name.
     """
     wanted = {template.format(service=s, month=m) for s in services for m in month_range(start, end)}
     names = [r.path for r in list_files(spark, root).where(F.col("file_name").isin(sorted(wanted))).select("path").collect()]
     if not names:
         raise FileNotFoundError(f"no file of {services} {start}..{end} under {root}")
-    df = spark.read.option("mergeSchema", True).parquet(*names)
+    per_service = [[n for n in names if n.rsplit("/", 1)[1] in {template.format(service=s, month=m)
+                                                                for m in month_range(start, end)}] for s in services]
+    df = _united([_tagged(spark.read.option("mergeSchema", True).parquet(*paths)) for paths in per_service if paths])
+    return df
+
+
+def _united(frames: list[DataFrame]) -> DataFrame:
+    kinds: dict[str, set[str]] = {}
+    for df in frames:
+        for name, kind in df.dtypes:
+            kinds.setdefault(name, set()).add(kind)
+    mixed = {name for name, found in kinds.items() if len(found) > 1}
+    return scan_union_by_name([df.withColumns({c: F.col(c).cast("string") for c in df.columns if c in mixed})
+                               for df in frames])
+
+
+def _tagged(df: DataFrame) -> DataFrame:
+    """Add the service and month that the file name holds."""
     fname = F.col("_metadata.file_name")
     return (df.withColumn("service", F.regexp_extract(fname, r"^([a-z]+)_tripdata", 1))
               .withColumn("month", F.regexp_extract(fname, r"(\d{4}-\d{2})", 1)))

@@ -34,9 +34,9 @@ def encode_trip_message(df: DataFrame, pickup: str, dropoff: str) -> Column:
     fields = []
     for name, typ in MESSAGE_FIELDS:
         if name == "lpep_pickup_datetime":
-            v = F.date_format(F.col(pickup), TIME_FORMAT)
+            v = F.substring(F.col(pickup).cast("string"), 1, 19)
         elif name == "lpep_dropoff_datetime":
-            v = F.date_format(F.col(dropoff), TIME_FORMAT)
+            v = F.substring(F.col(dropoff).cast("string"), 1, 19)
         else:
             v = F.coalesce(F.col(name).try_cast(typ), F.lit(0).cast(typ))
         fields.append(v.alias(name))

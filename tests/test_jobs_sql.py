@@ -2,10 +2,14 @@
 
 import pytest
 
-from farebox.plans import api, checks, indicators, loading, staging, stream_jobs, trips
+from farebox.plans import api, checks, indicators, loading, reports, staging, stream_jobs, trips
 from tests.conftest import canon
 
 PAIRS = [
+    (reports.fhv_base_skew_report, reports.FHV_BASE_SKEW_REPORT_SQL),
+    (reports.fhv_zone_coverage, reports.FHV_ZONE_COVERAGE_SQL),
+    (reports.borough_quarter_revenue, reports.BOROUGH_QUARTER_REVENUE_SQL),
+    (reports.indicator_pace_to_target, reports.INDICATOR_PACE_TO_TARGET_SQL),
     (checks.check_passenger_count_not_null, checks.CHECK_PASSENGER_COUNT_NOT_NULL_SQL),
     (checks.check_zone_name_unique, checks.CHECK_ZONE_NAME_UNIQUE_SQL),
     (checks.check_payment_type_accepted, checks.CHECK_PAYMENT_TYPE_ACCEPTED_SQL),
@@ -104,7 +108,8 @@ def test_flagship_order_is_part_of_the_result(spark, sf, duck):
 
 
 # Jobs most sensitive to NULLs, repeated rows and repeated keys, run again on the odd tables.
-ODD = [checks.check_passenger_count_not_null, checks.check_base_cardinality_equality,
+ODD = [reports.fhv_base_skew_report, reports.fhv_zone_coverage, reports.borough_quarter_revenue,
+       reports.indicator_pace_to_target, checks.check_passenger_count_not_null, checks.check_base_cardinality_equality,
        checks.check_staged_fhv_rowcount, checks.check_total_matches_parts, checks.check_trip_key_unique,
        checks.check_dropoff_zone_exists, indicators.country_summary, indicators.check_indicator_record_unique,
        trips.latest_trip_per_base, trips.fingerprint_collisions, trips.union_trip_services,
@@ -129,3 +134,11 @@ def odd_duck(data_root):
 def test_job_matches_sql_on_odd_tables(spark, data_root, odd_duck, job):
     got = job(spark, f"{data_root}/odd")
     assert canon([tuple(r) for r in got.collect()]) == canon(odd_duck.sql(SQL_OF[job]).fetchall())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_trip_fact_has_one_row_per_key(spark, data_root, duck, odd_duck, scale):
+    fact = reports.build_trip_fact(spark, f"{data_root}/{scale}")
+    con = odd_duck if scale == "odd" else duck
+    assert canon([tuple(r) for r in fact.drop("total_amount", "payment_type_name").collect()]) == canon(
+        con.sql(reports.BUILD_TRIP_FACT_SQL).fetchall())
