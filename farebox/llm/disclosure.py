@@ -104,6 +104,11 @@ def disclosing_terms(terms: DataFrame, docs: DataFrame, mentions: DataFrame) ->
     """
     pairs = (terms.select("entity", "term", "context").distinct().groupBy("entity", "term")
              .agg(F.count("*").alias("together")).where(F.col("together") >= MIN_CONTEXTS))
+    # The texts with the term near any entity are a part of all texts with it.  Where they alone make
+    # the chance too small, as for common words, the term need not be counted in the whole corpus.
+    near = terms.select("term", "text_key").distinct().groupBy("term").agg(F.count("*").alias("near_texts"))
+    pairs = stored(pairs.join(near, "term").where(F.col("together") >= MIN_PROBABILITY * F.col("near_texts"))
+                   .drop("near_texts"), "term-candidates")
     candidates = pairs.select("term").distinct()
     words = docs.select("text_key", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
     spread = words.join(candidates, "term").distinct().groupBy("term").agg(F.count("*").alias("texts"))
