@@ -16,6 +16,8 @@ from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -104,22 +106,54 @@ class WordTokens(dict):
     are those of its words in order.
     """
 
-    LIMIT = 300_000
+    # Words kept from batch to batch; the first ones met are mostly the frequent ones.
+    LIMIT = 500_000
+    GROUP = 1000
+    # Marks at a word's end that the tokenizer parts from its letters.
+    MARKS = b".,;:!?"
 
     def __init__(self, tokenizer: str):
+        # Spark gives each task one core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self[b""] = b""
+
+    def _encode(self, words: list[bytes]) -> None:
+        groups = [words[at:at + self.GROUP] for at in range(0, len(words), self.GROUP)]
+        encoded = self.tokenizer.encode_batch([[w.decode("utf-8", "replace") for w in group] for group in groups],
+                                              is_pretokenized=True, add_special_tokens=False)
+        for group, encoding in zip(groups, encoded):
+            ids = np.array(encoding.ids, "<u4").tobytes()
+            ends = (4 * np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(group) + 1))).tolist()
+            self.update(zip(group, (ids[a:b] for a, b in zip(ends, ends[1:]))))
 
     def learn(self, texts: list[list[bytes]]) -> None:
-        """Encode the words that are new, all at once."""
-        if len(self) > self.LIMIT:
-            self.clear()
-        new = list({word for words in texts for word in words if word not in self})
-        for at in range(0, len(new), 50_000):
-            some = new[at:at + 50_000]
-            encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in some],
-                                                       add_special_tokens=False)
-            self.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(some, encoded))
+        """Encode the words that are new, all at once.
+
+        Letters with marks behind them, and capitals, are put together from
+        the plain word, which is more often known already.
+        """
+        for word in list(islice(reversed(self), max(0, len(self) - self.LIMIT))):
+            del self[word]
+        new = set().union(*texts).difference(self)
+        plain, joined = set(), []
+        for word in new:
+            letters = word.rstrip(self.MARKS)
+            lower = letters.lower()
+            if letters and lower != word and letters.decode("utf-8", "replace").isalpha():
+                joined.append((word, lower, word[len(letters):]))
+                plain.update((lower, word[len(letters):]))
+            else:
+                plain.add(word)
+        self._encode([word for word in plain if word not in self])
+        self.update((word, self[lower] + self[marks]) for word, lower, marks in joined)
+
+
+@lru_cache(maxsize=1)
+def word_tokens(tokenizer: str) -> WordTokens:
+    """The words that this Python worker knows; Spark reuses workers, so later tasks profit."""
+    return WordTokens(tokenizer)
 
 
 def _cut(ids: bytes, capacity: int) -> Iterator[tuple[int, int, int, int]]:
@@ -139,7 +173,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", tex
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, seen, part = WordTokens(tokenizer), Counter(), TaskContext.get().partitionId()
+        known, seen, part = word_tokens(tokenizer), Counter(), TaskContext.get().partitionId()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 some = batch.slice(at, 500)
