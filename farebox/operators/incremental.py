@@ -256,7 +256,7 @@ def merge_upsert_partitions(spark: SparkSession, table: str, source: DataFrame,
 
 
 def merge_insert_new_bucketed(spark: SparkSession, table: str, source: DataFrame, key: str, location: str,
-                              buckets: int = 64) -> DataFrame:
+                              buckets: int = 64, tasks_per_bucket: int = 1) -> DataFrame:
     """Insert-only merge into a catalog table bucketed by ``key``.
 
     The target is stored in ``buckets`` hash buckets of the key, so the anti
@@ -270,7 +270,7 @@ def merge_insert_new_bucketed(spark: SparkSession, table: str, source: DataFrame
          .option("path", location).saveAsTable(table))
     target_keys = spark.table(table).select(key).distinct()
     new_rows = source.join(target_keys, key, "left_anti")
-    # A multiple of the buckets, so a task writes to one bucket only and large loads use the whole cluster.
-    tasks = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // buckets) * buckets
-    new_rows.repartition(tasks, key).select(*spark.table(table).columns).write.insertInto(table)
+    # A multiple of the buckets, so each task writes to one bucket only: a load adds
+    # ``tasks_per_bucket`` files per bucket, and large loads can use the whole cluster.
+    new_rows.repartition(tasks_per_bucket * buckets, key).select(*spark.table(table).columns).write.insertInto(table)
     return spark.table(table)

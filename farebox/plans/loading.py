@@ -42,6 +42,11 @@ def stamp(df: DataFrame, fingerprint: list[str], filename) -> DataFrame:
 TRIP_TABLE_BUCKETS = 64
 
 
+def tasks_per_bucket(spark: SparkSession, buckets: int) -> int:
+    """Write tasks for each bucket, so that a load uses about the session's shuffle partitions."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // buckets)
+
+
 def run_table(spark: SparkSession, job: str) -> tuple[str, str]:
     """A catalog table name and its folder, new for each run of ``job``."""
     folder = run_folder(spark, job)
@@ -57,7 +62,8 @@ def load_month_merge(spark: SparkSession, rows: DataFrame, columns: list[tuple[s
     only the month's rows, never the table.  ``buckets`` sizes a new table.
     """
     staged = stamp(declared(rows, columns), fingerprint, file_name)
-    return merge_insert_new_bucketed(spark, table, staged, "unique_row_id", location, buckets)
+    return merge_insert_new_bucketed(spark, table, staged, "unique_row_id", location, buckets,
+                                     tasks_per_bucket(spark, buckets))
 
 
 def load_yellow_month_merge(spark: SparkSession, root: str,
@@ -100,7 +106,8 @@ def backfill_months(spark: SparkSession, rows: DataFrame, columns: list[tuple[st
     staged = stamp(typed, fingerprint, F.col("source_file")).drop("source_file") \
         .withColumn("_month", file_month("filename"))
     kept = first_delivery(staged, "unique_row_id", "_month").drop("_month")
-    return merge_insert_new_bucketed(spark, table, kept, "unique_row_id", location, TRIP_TABLE_BUCKETS)
+    return merge_insert_new_bucketed(spark, table, kept, "unique_row_id", location, TRIP_TABLE_BUCKETS,
+                                     tasks_per_bucket(spark, TRIP_TABLE_BUCKETS))
 
 
 def backfill_yellow_year(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
