@@ -60,9 +60,13 @@ def row_fingerprint(df_schema: T.StructType, cols: list[str], separator: str = "
 SURROGATE_NULL = "_dbt_utils_surrogate_key_null_"
 
 
-def surrogate_key(cols: list) -> Column:
-    """MD5 of the fields as text joined by ``-``, NULL written as a marker."""
-    parts = [F.coalesce(_col(c).cast("string"), F.lit(SURROGATE_NULL)) for c in cols]
+def surrogate_key(cols: list, nulls_as_empty: bool = False) -> Column:
+    """MD5 of the fields as text joined by ``-``.
+
+    NULL is written as a marker, or as empty text with ``nulls_as_empty``,
+    which gives the keys of tables built before the marker existed.
+    """
+    parts = [F.coalesce(_col(c).cast("string"), F.lit("" if nulls_as_empty else SURROGATE_NULL)) for c in cols]
     return F.md5(F.concat_ws("-", *parts))
 
 

@@ -175,7 +175,8 @@ def replace_window_partitions(spark: SparkSession, table: str, source: DataFrame
 
     Only the partitions of the window's dates are rewritten: their rows
     outside the window are kept, the source's rows inside it are inserted,
-    and the rest of the table is not read or written.  A window date left
+    and the rest of the table is not read or written.  Only dates that the
+    window covers in part have rows to keep.  A window date left
     without rows is dropped from the table's partition list; the table is
     external, so no file is deleted.  Returns the table.
     """
@@ -183,13 +184,25 @@ def replace_window_partitions(spark: SparkSession, table: str, source: DataFrame
     lo, hi = F.lit(str(start)).cast(source.schema[ts].dataType), F.lit(str(end)).cast(source.schema[ts].dataType)
     incoming = source.where((F.col(ts) >= lo) & (F.col(ts) < hi)).withColumn(partition_col, F.to_date(ts))
     current = spark.table(table)
-    kept = current.where(F.col(partition_col).isin(dates)
-                         & ~((F.col(ts) >= lo) & (F.col(ts) < hi)).eqNullSafe(F.lit(True)))
-    rows = cut_lineage(kept.unionByName(incoming).select(*current.columns))
+    first, last = (dt.datetime.fromisoformat(str(t)) for t in (start, end))
+    midnight = dt.time()
+    partly = [d for d in dates if dt.datetime.combine(d, midnight) < first
+              or dt.datetime.combine(d + dt.timedelta(days=1), midnight) > last]
+    rows = incoming.select(*current.columns)
+    if partly:
+        kept = current.where(F.col(partition_col).isin(partly)
+                             & ~((F.col(ts) >= lo) & (F.col(ts) < hi)).eqNullSafe(F.lit(True)))
+        rows = cut_lineage(kept).unionByName(rows)
+
+    def files() -> set[str]:
+        return set(spark.table(table).where(F.col(partition_col).isin(dates)).inputFiles())
+
+    before = files()
     _overwrite_partitions(spark, table, rows, partition_col, [ts])
-    present = {r[0] for r in rows.select(partition_col).distinct().collect()}
+    # A date that still has its old files got no row.
+    left = {path.rsplit("/", 2)[1] for path in before & files()}
     for d in dates:
-        if d not in present:
+        if f"{partition_col}={d.isoformat()}" in left:
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({partition_col} = '{d.isoformat()}')")
     return spark.table(table)
 

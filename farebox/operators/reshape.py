@@ -84,11 +84,22 @@ def relations_by_pattern(spark: SparkSession, database: str, table_pattern: str,
 
 def union_by_pattern(spark: SparkSession, database: str, table_pattern: str, exclude: str = "",
                      **kwargs) -> DataFrame:
-    """Union all tables whose names match ``table_pattern`` (see union_relations)."""
-    names = relations_by_pattern(spark, database, table_pattern, exclude)
-    if not names:
+    """Union all tables whose names match ``table_pattern`` (see union_relations).
+
+    ``database`` with a ``%`` is a LIKE pattern of databases; rows are then
+    tagged ``database.table``.
+    """
+    if "%" in database:
+        glob = _like_to_glob(database.lower())
+        databases = sorted(d.name for d in spark.catalog.listDatabases() if fnmatch.fnmatchcase(d.name.lower(), glob))
+        names = [f"{d}.{n}" for d in databases for n in relations_by_pattern(spark, d, table_pattern, exclude)]
+        relations = [(n, spark.table(n)) for n in names]
+    else:
+        relations = [(n, spark.table(f"{database}.{n}"))
+                     for n in relations_by_pattern(spark, database, table_pattern, exclude)]
+    if not relations:
         raise ValueError(f"no table of {database} matches {table_pattern!r}")
-    return union_relations([(n, spark.table(f"{database}.{n}")) for n in names], **kwargs)
+    return union_relations(relations, **kwargs)
 
 
 _COMPARISONS = {
@@ -145,29 +156,34 @@ def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
     return spark.range(1, upper_bound + 1).select(F.col("id").alias("generated_number"))
 
 
-_UNITS = {"day": 1, "week": 7}
+_DAYS = {"day": 1, "week": 7}
+_MONTHS = {"month": 1, "quarter": 3, "year": 12}
+_MINUTES = {"minute": 1, "hour": 60}
 
 
 def date_spine(spark: SparkSession, datepart: str, start: dt.date, end: dt.date) -> DataFrame:
-    """One ``date_<datepart>`` row per period from ``start``; ``end`` excluded."""
-    if datepart in _UNITS:
-        n = (end - start).days // _UNITS[datepart]
-    elif datepart == "month":
-        n = (end.year - start.year) * 12 + end.month - start.month
-    elif datepart == "year":
-        n = end.year - start.year
+    """One ``date_<datepart>`` row per period from ``start``; ``end`` excluded.
+
+    Hours and minutes are times without a zone and take dates (midnight) or
+    datetimes as bounds; the other periods are dates.
+    """
+    if datepart in _DAYS:
+        n = (end - start).days // _DAYS[datepart]
+    elif datepart in _MONTHS:
+        size = _MONTHS[datepart]
+        n = (end.year * 12 + end.month - 1) // size - (start.year * 12 + start.month - 1) // size
+    elif datepart in _MINUTES:
+        first, last = (dt.datetime.fromisoformat(d.isoformat()) for d in (start, end))
+        n = -((first - last) // dt.timedelta(minutes=_MINUTES[datepart]))
     else:
         raise ValueError(f"unsupported datepart {datepart!r}")
     if n <= 0:
         raise ValueError("the date range is empty")
-    base = F.lit(start)
     i = F.col("id").cast("int")
-    if datepart == "day":
-        d = F.date_add(base, i)
-    elif datepart == "week":
-        d = F.date_add(base, i * 7)
-    elif datepart == "month":
-        d = F.add_months(base, i)
+    if datepart in _DAYS:
+        d = F.date_add(F.lit(start), i * _DAYS[datepart])
+    elif datepart in _MONTHS:
+        d = F.add_months(F.lit(start), i * _MONTHS[datepart])
     else:
-        d = F.add_months(base, i * 12)
+        d = F.lit(first.isoformat(" ")).cast("timestamp_ntz") + F.make_dt_interval(mins=i * _MINUTES[datepart])
     return spark.range(n).select(d.alias(f"date_{datepart}"))

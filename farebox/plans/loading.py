@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from farebox.functions.columns import file_month, row_fingerprint
 from farebox.operators.incremental import first_delivery, merge_insert_new_bucketed
 from farebox.operators.tables import (
-    append_table, path_exists, replace_table, write_date_partitioned, write_repartitioned,
+    append_table, create_if_absent, path_exists, replace_table, truncate_insert, write_date_partitioned,
+    write_repartitioned,
 )
 from farebox.plans.common import fhv, green, yellow
 from farebox.schemas import GREEN_COLUMNS, GREEN_FINGERPRINT, YELLOW_COLUMNS, YELLOW_FINGERPRINT
 from farebox.session import run_folder
-from farebox.sources.files import list_files, load_lookup, scan_csv_typed, scan_periods
+from farebox.sources.files import external_table, list_files, load_lookup, scan_csv_typed, scan_periods
 from farebox.sources.tables import read_table
 
 
@@ -299,6 +300,16 @@ WHERE CAST(tpep_dropoff_datetime AS DATE) BETWEEN DATE '2024-03-01' AND DATE '20
 """
 
 
+# Columns and fingerprint fields of each service's monthly files.
+FILE_LAYOUTS = {"yellow": (YELLOW_COLUMNS, YELLOW_FINGERPRINT), "green": (GREEN_COLUMNS, GREEN_FINGERPRINT)}
+
+
+def landed_rows(spark: SparkSession, folder: str, service: str, start: str, end: str) -> DataFrame:
+    """Rows of the landed monthly files of a service, with their file's name as ``source_file``."""
+    name = F.concat(F.lit(f"{service}_tripdata_"), F.col("month"), F.lit(".parquet"))
+    return scan_periods(spark, folder, [service], start, end).withColumn("source_file", name)
+
+
 def backfill_monthly_files(spark: SparkSession, folder: str, service: str, start: str, end: str,
                            table: str, location: str) -> DataFrame:
     """Backfill the monthly files of one service found in ``folder`` for ``[start, end]`` months.
@@ -307,9 +318,22 @@ def backfill_monthly_files(spark: SparkSession, folder: str, service: str, start
     are skipped.  The months are merged as if one at a time in calendar
     order into the bucketed permanent ``table``.
     """
-    columns, fingerprint = {"yellow": (YELLOW_COLUMNS, YELLOW_FINGERPRINT),
-                            "green": (GREEN_COLUMNS, GREEN_FINGERPRINT)}[service]
-    files = scan_periods(spark, folder, [service], start, end)
-    rows = files.withColumn("source_file", F.concat(F.lit(f"{service}_tripdata_"), F.col("month"),
-                                                    F.lit(".parquet")))
-    return backfill_months(spark, rows, columns, fingerprint, table, location)
+    columns, fingerprint = FILE_LAYOUTS[service]
+    return backfill_months(spark, landed_rows(spark, folder, service, start, end), columns, fingerprint, table, location)
+
+
+def merge_landed_months(spark: SparkSession, folder: str, service: str, start: str, end: str,
+                        table: str, location: str) -> DataFrame:
+    """Take a range of landed monthly files into the permanent ``table`` by way of a staging table.
+
+    ``<table>_staging`` is created once, keeps its definition and is refilled
+    with the range's files in their declared types, so a load can be looked
+    at, or repeated, without the files.  Rows the permanent table has are
+    skipped.  ``location`` is the folder of both tables.
+    """
+    columns, fingerprint = FILE_LAYOUTS[service]
+    typed = declared(landed_rows(spark, folder, service, start, end), columns, keep=["source_file"])
+    create_if_absent(typed, f"{location}/staging", schema_only=True)
+    external_table(spark, f"{table}_staging", f"{location}/staging")
+    staged = truncate_insert(typed, f"{table}_staging")
+    return backfill_months(spark, staged, columns, fingerprint, table, f"{location}/table")

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import file_month, money_sum, row_fingerprint
+from farebox.functions.columns import file_month, money_sum, ntz, row_fingerprint, shift_periods
 from farebox.operators.quality import check_not_null, check_unique
 from farebox.operators.relational import latest_per_key, lookup_join
+from farebox.operators.reshape import date_spine
 from farebox.operators.tables import replace_table
-from farebox.plans.common import fhv, payments, zones
+from farebox.plans.common import fhv, payments, yellow, zones
 from farebox.plans.indicators import STAGE_INDICATORS_SQL, stage_indicators
 from farebox.plans.trips import STAGE_FHV_TRIPS_SQL, UNIFY_TRIPS_SQL, stage_fhv_trips, unified_trips
 from farebox.session import run_folder
@@ -173,3 +176,30 @@ def build_trip_fact(spark: SparkSession, root: str) -> DataFrame:
     if check_not_null(stored, "trip_id").limit(1).count() or check_unique(stored, "trip_id").limit(1).count():
         raise ValueError("trip_id is missing or repeated in the stored fact table")
     return stored
+
+
+HOURLY_DEMAND_CHANGE_SQL = """
+WITH spine AS (SELECT d AS date_hour FROM range(TIMESTAMP '2024-03-01', TIMESTAMP '2024-04-01', INTERVAL 1 HOUR) r(d)),
+c AS (SELECT date_trunc('hour', tpep_pickup_datetime) AS date_hour, COUNT(*) AS trips FROM yellow_trips GROUP BY 1)
+SELECT s.date_hour, COALESCE(c.trips, 0) AS trips, COALESCE(b.trips, 0) AS trips_week_before,
+       COALESCE(c.trips, 0) - COALESCE(b.trips, 0) AS change
+FROM spine s LEFT JOIN c ON c.date_hour = s.date_hour LEFT JOIN c b ON b.date_hour = s.date_hour - INTERVAL 7 DAY
+"""
+
+
+def hourly_demand_change(spark: SparkSession, root: str, start: str = "2024-03-01",
+                         end: str = "2024-04-01") -> DataFrame:
+    """Yellow pickups of each hour in ``[start, end)`` against the same hour a week before.
+
+    Hours without trips count zero, so quiet hours show in the report too.
+    """
+    spine = date_spine(spark, "hour", dt.date.fromisoformat(start), dt.date.fromisoformat(end))
+    pickup = F.col("tpep_pickup_datetime")
+    hour = F.concat(F.substring(pickup.cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
+    counts = (yellow(spark, root, ["tpep_pickup_datetime"])
+              .where((pickup >= shift_periods("week", -1, ntz(start))) & (pickup < ntz(end)))
+              .groupBy(hour.alias("date_hour")).agg(F.count(F.lit(1)).alias("trips")))
+    before = counts.select(shift_periods("week", 1, "date_hour").alias("date_hour"),
+                           F.col("trips").alias("trips_week_before"))
+    filled = spine.join(counts, "date_hour", "left").join(before, "date_hour", "left").na.fill(0)
+    return filled.withColumn("change", F.col("trips") - F.col("trips_week_before"))

@@ -9,6 +9,7 @@ PAIRS = [
     (reports.fhv_base_skew_report, reports.FHV_BASE_SKEW_REPORT_SQL),
     (reports.fhv_zone_coverage, reports.FHV_ZONE_COVERAGE_SQL),
     (reports.borough_quarter_revenue, reports.BOROUGH_QUARTER_REVENUE_SQL),
+    (reports.hourly_demand_change, reports.HOURLY_DEMAND_CHANGE_SQL),
     (reports.indicator_pace_to_target, reports.INDICATOR_PACE_TO_TARGET_SQL),
     (checks.check_passenger_count_not_null, checks.CHECK_PASSENGER_COUNT_NOT_NULL_SQL),
     (checks.check_zone_name_unique, checks.CHECK_ZONE_NAME_UNIQUE_SQL),

@@ -1,15 +1,18 @@
 """Small cases with literal results for merges, checks and sources."""
 
 import datetime as dt
+import hashlib
 
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import width_bucket
+from farebox.functions.columns import surrogate_key, width_bucket
 from farebox.operators import quality as Q
 from farebox.operators.incremental import delete_insert, merge_insert_new_bucketed
+from farebox.operators.reshape import date_spine, union_by_pattern
 from farebox.operators.tables import replace_table
 from farebox.plans import stream_jobs
+from farebox.plans.staging import refresh_window_table
 from farebox.session import run_folder
 from farebox.sources.files import scan_periods
 from farebox.streaming.messages import encode_trip_message
@@ -111,3 +114,40 @@ def test_messages_keep_wall_clock_times(spark):
         assert '"2024-03-10 02:30:00"' in trip.select(encode_trip_message(trip, "t", "t")).first()[0]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_spines_of_hours_and_quarters(spark):
+    hours = date_spine(spark, "hour", dt.date(2024, 3, 10), dt.datetime(2024, 3, 10, 3)).collect()
+    assert [r.date_hour for r in hours] == [dt.datetime(2024, 3, 10, h) for h in range(3)]
+    quarters = date_spine(spark, "quarter", dt.date(2023, 10, 1), dt.date(2024, 7, 1)).collect()
+    assert [r.date_quarter for r in quarters] == [dt.date(2023, 10, 1), dt.date(2024, 1, 1), dt.date(2024, 4, 1)]
+    assert date_spine(spark, "minute", dt.date(2024, 1, 1), dt.date(2024, 1, 2)).count() == 1440
+
+
+def test_surrogate_key_with_empty_nulls(spark):
+    got = spark.createDataFrame([("a", None)], "x string, y string").select(surrogate_key(["x", "y"], nulls_as_empty=True))
+    assert got.first()[0] == hashlib.md5(b"a-").hexdigest()
+
+
+def test_union_over_several_databases(spark, scratch):
+    for year in (1, 2):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS farebox_union_{year} LOCATION '{scratch}/{year}'")
+        spark.createDataFrame([(year,)], "x int").write.mode("overwrite").option("path", f"{scratch}/{year}/t") \
+            .saveAsTable(f"farebox_union_{year}.trips")
+    got = union_by_pattern(spark, "farebox_union_%", "trips")
+    assert canon(tuple(r) for r in got.collect()) == [("farebox_union_1.trips", 1), ("farebox_union_2.trips", 2)]
+
+
+def test_window_refresh_leaves_other_days_files(spark, scratch):
+    table = "window_files_" + scratch.rsplit("-", 1)[1].lower()
+    days = spark.sql("SELECT id, timestamp_ntz'2024-03-01' + make_dt_interval(id) AS t FROM range(4)")
+    refresh_window_table(spark, table, f"{scratch}/t", days, "t", "2024-03-01", "2024-03-05", "day")
+
+    def files():
+        return {r.day.day: r.f for r in spark.table(table).select("day", F.col("_metadata.file_path").alias("f")).collect()}
+
+    before = files()
+    refresh_window_table(spark, table, f"{scratch}/t", days.where("id = 1"), "t", "2024-03-02", "2024-03-04", "day")
+    after = files()
+    assert after.keys() == {1, 2, 4}
+    assert (after[1], after[4]) == (before[1], before[4]) and after[2] != before[2]
