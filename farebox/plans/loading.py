@@ -205,7 +205,8 @@ def convert_csv_to_parquet(spark: SparkSession, csv_folder: str, out_folder: str
     files whose output already exists are not read or written again.  All
     pending files are converted by one job (a gzip file is one task).
     ``columns`` declares the schema; without it types are inferred.  Returns
-    one row per CSV: its row count and the row count of its Parquet output.
+    one row per CSV: its row count, which is kept beside the output, and the
+    row count of its Parquet output.
     """
     csvs = list_files(spark, csv_folder, glob).select("path", "file_name")
     done = set()
@@ -214,7 +215,8 @@ def convert_csv_to_parquet(spark: SparkSession, csv_folder: str, out_folder: str
         outputs = list_files(spark, out_folder, "*.parquet").select(
             F.regexp_extract("path", r"/file_name=([^/]+)/", 1).alias("done"))
         done = {r.done for r in outputs.distinct().collect()}
-    pending = [r.path for r in csvs.collect() if r.file_name not in done]
+    landed = csvs.collect()
+    pending = [r.path for r in landed if r.file_name not in done]
 
     def read(paths):
         if columns:
@@ -226,8 +228,13 @@ def convert_csv_to_parquet(spark: SparkSession, csv_folder: str, out_folder: str
 
     if pending:
         (read(pending).write.mode("append").partitionBy("file_name").parquet(out_folder))
-    all_paths = [r.path for r in csvs.collect()]
-    csv_rows = read(all_paths).groupBy("file_name").agg(F.count(F.lit(1)).alias("csv_rows"))
+    # The underscore hides the counts from readers of the output folder.
+    counts = f"{out_folder}/_csv_rows"
+    counted = {r.file_name for r in spark.read.parquet(counts).collect()} if path_exists(spark, counts) else set()
+    if uncounted := [r.path for r in landed if r.file_name not in counted]:
+        (read(uncounted).groupBy("file_name").agg(F.count(F.lit(1)).alias("csv_rows"))
+         .write.mode("append").parquet(counts))
+    csv_rows = spark.read.parquet(counts).join(csvs.select("file_name"), "file_name", "left_semi")
     pq_rows = spark.read.parquet(out_folder).groupBy("file_name").agg(F.count(F.lit(1)).alias("parquet_rows"))
     return csv_rows.join(pq_rows, "file_name", "left")
 
