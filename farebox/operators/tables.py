@@ -114,6 +114,20 @@ def write_range_partitioned(df: DataFrame, path: str, field: str, start: int, en
     return df.sparkSession.read.parquet(path)
 
 
+def read_range(spark: SparkSession, path: str, field: str, first: int, last: int, start: int, end: int,
+               interval: int, partition_col: str = "year_range") -> DataFrame:
+    """Rows with ``field`` in ``[first, last]`` of a table that :func:`write_range_partitioned` stored.
+
+    ``start``, ``end`` and ``interval`` are those of the write.  Only the
+    folders that can hold such rows are read.
+    """
+    folder = F.col(partition_col)
+    wanted = folder.between(first - (first - start) % interval, last)
+    if first < start or last >= end:
+        wanted = wanted | folder.isNull()
+    return spark.read.parquet(path).where(wanted & F.col(field).between(first, last))
+
+
 def file_report(spark: SparkSession, path: str) -> DataFrame:
     """One row per data file of a Parquet table: name, size and row count."""
     df = spark.read.parquet(path)

@@ -10,7 +10,7 @@ from farebox.functions.columns import surrogate_key, width_bucket
 from farebox.operators import quality as Q
 from farebox.operators.incremental import delete_insert, merge_insert_new_bucketed
 from farebox.operators.reshape import date_spine, union_by_pattern
-from farebox.operators.tables import replace_table
+from farebox.operators.tables import read_range, replace_table, write_range_partitioned
 from farebox.plans import stream_jobs
 from farebox.plans.staging import refresh_window_table
 from farebox.session import run_folder
@@ -151,3 +151,18 @@ def test_window_refresh_leaves_other_days_files(spark, scratch):
     after = files()
     assert after.keys() == {1, 2, 4}
     assert (after[1], after[4]) == (before[1], before[4]) and after[2] != before[2]
+
+
+def test_range_reads_only_its_folders(spark, scratch):
+    years = spark.createDataFrame([(y,) for y in (1999, 2000, 2004, 2007, 2012, 2031)], "year bigint")
+    write_range_partitioned(years, f"{scratch}/t", "year", 2000, 2030, 5, ["year"])
+
+    def read(first, last):
+        return read_range(spark, f"{scratch}/t", "year", first, last, 2000, 2030, 5)
+
+    assert sorted(r.year for r in read(2004, 2007).collect()) == [2004, 2007]
+    plan = read(2004, 2007)._jdf.queryExecution().executedPlan().toString()
+    folders = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "year_range" in folders and ">= 2000" in folders and "<= 2007" in folders
+    assert sorted(r.year for r in read(1999, 2001).collect()) == [1999, 2000]
+    assert sorted(r.year for r in read(2012, 2040).collect()) == [2012, 2031]
