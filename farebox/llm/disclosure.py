@@ -1,10 +1,10 @@
 """Remove personal data, and the terms that give it away.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers (the
-protected entities).  The corpus then tells which terms near an entity reveal
-it: a term discloses an entity when the entity is present in a large share of
-all texts with the term, although it is rare in the corpus.  Such terms are
-removed along with the entity.  All steps are Spark expressions.
+protected entities).  The corpus then tells which terms reveal an entity: a
+term discloses it when the entity is present in a large share of all texts with
+the term, although it is rare in the corpus.  Such terms are removed wherever
+they stand in a text with the entity.  All steps are Spark expressions.
 """
 
 from __future__ import annotations
@@ -26,17 +26,21 @@ TRIGGERS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[
 TERM = r"\p{L}{3,}+"
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
-# Characters on either side of an entity whose terms may give it away.
+# Characters on either side of an entity, and words on either side of a term, that tell its contexts apart.
 CONTEXT = 60
-# Different contexts in which a term must stand beside the same entity.
+CONTEXT_WORDS = 5
+# Different contexts in which a term must stand with the same entity.
 MIN_CONTEXTS = 3
 # Smallest chance of the entity given the term, and smallest information gained about it, in bits.
 MIN_PROBABILITY = 0.5
 MIN_BITS = 4.0
 
 
-def _matches(text: Column, kind: str, pattern: str) -> Column:
-    """Spans of all matches, in code points; the text between matches gives their places."""
+def _matches(text: Column, kind: str, pattern: str, terms: Column | None = None) -> Column:
+    """Spans of all matches, in code points; the text between matches gives their places.
+
+    With ``terms``, only matches that are one of these in lower case count.
+    """
     pieces = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                         lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
 
@@ -44,8 +48,10 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
         start = seen["at"] + F.char_length(piece["gap"])
         end = start + F.char_length(piece["hit"])
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), piece["hit"].alias("value"))
-        return F.when(piece["hit"].isNull(), seen).otherwise(
-            F.struct(end.alias("at"), F.array_append(seen["spans"], span).alias("spans")))
+        longer = F.array_append(seen["spans"], span)
+        if terms is not None:
+            longer = F.when(F.array_contains(terms, F.lower(piece["hit"])), longer).otherwise(seen["spans"])
+        return F.when(piece["hit"].isNull(), seen).otherwise(F.struct(end.alias("at"), longer.alias("spans")))
 
     none = F.expr(f"named_struct('at', 0, 'spans', cast(array() as array<{SPAN}>))")
     return F.aggregate(pieces, none, place, lambda seen: seen["spans"])
@@ -82,42 +88,54 @@ def entity_spans(text: Column) -> Column:
     return F.concat(*map(of, PATTERNS))
 
 
-def _context_terms(mentions: DataFrame) -> DataFrame:
-    """Every whole term within CONTEXT characters of an entity, with its place in the text."""
-    def side(text: Column, shift: Column, cut_at: Column) -> Column:
-        # A term that touches the cut end of the context may be a part of a word.
-        whole = F.filter(_matches(text, "term", TERM), lambda t: (t["start"] != cut_at) & (t["end"] != cut_at))
-        return F.transform(whole, lambda t: F.struct(
-            F.lower(t["value"]).alias("term"), (t["start"] + shift).alias("start"), (t["end"] + shift).alias("end")))
-    before = side(F.col("before"), F.col("before_start"), F.when(F.col("before_start") > 0, 0).otherwise(-1))
-    after = side(F.col("after"), F.col("entity_end"), F.when(F.char_length("after") == CONTEXT, CONTEXT).otherwise(-1))
-    return (mentions.select("doc_id", "text_key", "entity", F.xxhash64("before", "after").alias("context"),
-                            F.explode(F.concat(before, after)).alias("t"))
-            .select("doc_id", "text_key", "entity", "context", "t.*"))
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(TERM), F.lit(0))
+
+
+def _terms_beside(mentions: DataFrame) -> DataFrame:
+    """``entity, term, context`` for every whole term within CONTEXT characters of an entity."""
+    # A term that touches the cut end of the context may be a part of a word.
+    before = F.when(F.col("before_start") > 0, F.regexp_replace("before", r"^\p{L}+", "")).otherwise(F.col("before"))
+    after = F.when(F.char_length("after") == CONTEXT, F.regexp_replace("after", r"\p{L}+$", "")).otherwise(F.col("after"))
+    return (mentions.select("entity", "context", F.explode(F.concat(_words(before), _words(after))).alias("term"))
+            .select("entity", F.lower("term").alias("term"), "context").distinct())
+
+
+def _terms_of_texts(texts: DataFrame) -> DataFrame:
+    """``text_key, term, around`` for every term of a text; ``around`` is a hash of the words about one of its places."""
+    def placed(words: Column) -> Column:
+        return F.transform(words, lambda word, at: F.struct(F.lower(word).alias("term"), F.xxhash64(
+            F.slice(words, F.greatest(at - CONTEXT_WORDS, F.lit(0)) + 1, 2 * CONTEXT_WORDS + 1)).alias("around")))
+    # The lambda holds the words, which are then not searched again for each of them.
+    return (texts.select("text_key", F.explode(F.flatten(F.transform(F.array(_words(F.col("text"))), placed))).alias("t"))
+            .groupBy("text_key", F.col("t.term").alias("term")).agg(F.min("t.around").alias("around")))
 
 
-def disclosing_terms(terms: DataFrame, docs: DataFrame, mentions: DataFrame) -> DataFrame:
+def disclosing_terms(docs: DataFrame, holders: DataFrame, mentions: DataFrame) -> DataFrame:
     """Pairs (``entity``, ``term``) where the term reveals the entity.
 
-    Copies of a passage are one context and copies of a text one text, so
-    repetition alone makes no term suspicious.
+    ``holders`` are the texts with entities.  A term counts wherever it stands
+    in a text with the entity.  Copies of a passage are one context and copies
+    of a text one text, so repetition alone makes no term suspicious.
+    ``mentions`` may leave out entities with fewer than MIN_CONTEXTS mentions.
     """
-    pairs = (terms.select("entity", "term", "context").distinct().groupBy("entity", "term")
-             .agg(F.count("*").alias("together")).where(F.col("together") >= MIN_CONTEXTS))
-    # The texts with the term near any entity are a part of all texts with it.  Where they alone make
-    # the chance too small, as for common words, the term need not be counted in the whole corpus.
-    near = terms.select("term", "text_key").distinct().groupBy("term").agg(F.count("*").alias("near_texts"))
-    pairs = stored(pairs.join(near, "term").where(F.col("together") >= MIN_PROBABILITY * F.col("near_texts"))
-                   .drop("near_texts"), "term-candidates")
-    candidates = pairs.select("term").distinct()
-    words = docs.select("text_key", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-    spread = words.join(candidates, "term").distinct().groupBy("term").agg(F.count("*").alias("texts"))
-    entities = mentions.select("entity", "text_key").distinct().groupBy("entity").agg(F.count("*").alias("entity_texts"))
+    spread = stored(docs.select("text_key", F.array_distinct(F.transform(F.array_distinct(_words(F.col("text"))), F.lower)).alias("terms"))
+                    .dropDuplicates(["text_key"]).select(F.explode("terms").alias("term"))
+                    .groupBy("term").agg(F.count("*").alias("texts")), "term-counts")
+    beside = _terms_beside(mentions).groupBy("entity", "term").agg(F.count("*").alias("contexts")).withColumn("together", F.col("contexts"))
+    held = mentions.groupBy("text_key", "entity", "entity_texts").agg(F.min("context").alias("context"))
+    # The bounds on the corpus count rule out rare and common terms before they meet the entities.
+    known = _terms_of_texts(holders.join(held.select("text_key").distinct(), "text_key", "left_semi")).join(
+        spread.where(F.col("texts") >= MIN_CONTEXTS), "term")
+    within = (known.join(held, "text_key").where(F.col("entity_texts") >= MIN_PROBABILITY * F.col("texts"))
+              .groupBy("entity", "term").agg(F.count_distinct(F.xxhash64("context", "around")).alias("contexts"),
+                                             F.count("*").alias("together")))
     corpus = docs.select(F.count("*")).first()[0]
     chance = F.least(F.lit(1.0), F.col("together") / F.col("texts"))
     gained = F.log2(chance / (F.col("entity_texts") / F.lit(max(corpus, 1))))
-    return (pairs.join(spread, "term").join(entities, "entity")
-            .where((chance >= MIN_PROBABILITY) & (gained >= MIN_BITS)).select("entity", "term"))
+    return (beside.unionByName(within).where(F.col("contexts") >= MIN_CONTEXTS).join(spread, "term")
+            .join(mentions.select("entity", "entity_texts").distinct(), "entity")
+            .where((chance >= MIN_PROBABILITY) & (gained >= MIN_BITS)).select("entity", "term").distinct())
 
 
 def find_disclosures(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -130,27 +148,32 @@ def find_disclosures(docs: DataFrame, id_column: str = "doc_id", text_column: st
     texts = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("text_key"),
                         F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     found = texts.select("doc_id", "text_key", "text", entity_spans(F.col("text")).alias("entities"))
-    with_contexts = stored(found.select("doc_id", "text_key", F.transform("entities", lambda e: F.struct(
+    with_contexts = stored(found.select("doc_id", "text_key", F.when(F.size("entities") > 0, F.col("text")).alias("text"),
+                                        F.transform("entities", lambda e: F.struct(
         e["kind"].alias("kind"), e["start"].alias("start"), e["end"].alias("end"),
         F.when(e["kind"] == "email", F.lower(e["value"])).otherwise(_digits(e["value"])).alias("entity"),
         F.greatest(e["start"] - CONTEXT, F.lit(0)).alias("before_start"),
         F.substring(F.col("text"), F.greatest(e["start"] - CONTEXT, F.lit(0)) + 1,
                     F.least(e["start"], F.lit(CONTEXT))).alias("before"),
         F.substring(F.col("text"), e["end"] + 1, F.lit(CONTEXT)).alias("after"))).alias("entities")), "entities")
-    mentions = with_contexts.select("doc_id", "text_key", F.explode("entities").alias("e")).select(
-        "doc_id", "text_key", "e.entity", F.col("e.end").alias("entity_end"), "e.before_start", "e.before", "e.after")
-    terms = stored(_context_terms(mentions), "context-terms")
-    revealing = (terms.join(disclosing_terms(terms, texts, mentions), ["entity", "term"])
-                 .groupBy(F.col("doc_id").alias("term_doc"), F.col("text_key").alias("term_key"))
-                 .agg(F.collect_set(F.struct(F.lit(KINDS.index("term")).alias("rank"), "start", "end")).alias("terms")))
-    base = F.transform("entities", lambda e: F.struct(
-        (F.array_position(F.array(*map(F.lit, KINDS)), e["kind"]) - 1).cast("int").alias("rank"),
-        e["start"].alias("start"), e["end"].alias("end")))
-    joined = with_contexts.join(revealing, F.col("doc_id").eqNullSafe(F.col("term_doc"))
-                                & (F.col("text_key") == F.col("term_key")), "left")
-    ordered = F.array_sort(F.transform(
-        F.concat(base, F.coalesce("terms", F.array().cast("array<struct<rank:int,start:int,end:int>>"))),
-        lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"))))
+    mentions = with_contexts.select("text_key", F.explode("entities").alias("e")).select(
+        "text_key", "e.entity", "e.before_start", "e.before", "e.after", F.xxhash64("e.before", "e.after").alias("context"))
+    # An entity with fewer mentions than a term needs contexts is revealed by none.
+    often = (mentions.select("entity", "text_key", "context").distinct().groupBy("entity")
+             .agg(F.count("*").alias("n"), F.count_distinct("text_key").alias("entity_texts"))
+             .where(F.col("n") >= MIN_CONTEXTS).drop("n"))
+    repeated = stored(mentions.join(often, "entity").distinct(), "repeated-entities")
+    revealing = stored(repeated.select("text_key", "entity").distinct()
+                       .join(disclosing_terms(texts, with_contexts.where("text is not null"), repeated), "entity")
+                       .groupBy(F.col("text_key").alias("term_key")).agg(F.collect_set("term").alias("terms")), "revealing-terms")
+    joined = with_contexts.join(revealing, F.col("text_key") == F.col("term_key"), "left")
+    terms = F.when(F.col("terms").isNotNull(), _matches(F.col("text"), "term", TERM, F.col("terms")))
+    def placed(spans: Column) -> Column:
+        return F.transform(spans, lambda s: F.struct(
+            s["start"].alias("start"), (F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]) - 1).cast("int").alias("rank"),
+            s["end"].alias("end")))
+    ordered = F.array_sort(F.concat(placed(F.col("entities")), F.coalesce(
+        placed(terms), F.array().cast("array<struct<start:int,rank:int,end:int>>"))))
     return joined.select("doc_id", "text_key", F.transform(ordered, lambda s: F.struct(
         F.element_at(F.array(*map(F.lit, KINDS)), s["rank"] + 1).alias("kind"), s["start"].alias("start"),
         s["end"].alias("end"))).alias("spans"))

@@ -1,3 +1,5 @@
+import random
+
 from farebox.llm import decontaminate, disclosure, host_rules, toxicity
 from farebox.llm.toxicity import FuzzyTrie
 
@@ -66,6 +68,19 @@ def test_terms_that_reveal_an_entity_are_removed(docs):
     assert clean[100] == rows[5][1]
 
 
+def test_revealing_terms_are_removed_far_from_the_entity(docs):
+    # Made-up letters, with the name in the first line and the address in the last.
+    draw = random.Random(2)
+    common = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(60)]
+
+    def body():
+        return " ".join(draw.choices(common, k=40))
+    rows = [(i, f"Zorblax {body()} jx9@mail.example.com") for i in range(6)]
+    rows += [(6, f"Zorblax and Zorblax {body()} Zorblax jx9@mail.example.com")] + [(100 + i, body()) for i in range(200)]
+    clean = {r.doc_id: r.text for r in disclosure.sanitise(docs(*rows)).collect()}
+    assert clean == {i: text.replace("Zorblax", "<term>").replace("jx9@mail.example.com", "<email>") for i, text in rows}
+
+
 def test_copies_reveal_nothing(docs):
     # A made-up address in a text that is copied many times.
     rows = [(i, "the copied text of Zorblax with zz@mail.example.com inside") for i in range(20)]
