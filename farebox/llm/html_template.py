@@ -34,7 +34,9 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 FURNITURE = frozenset("nav header footer aside form menu dialog button select option head title iframe object video "
                       "audio canvas map".split())
 MAIN = frozenset(("article", "main"))
-# Words in class, id or role labels that mark page furniture.
+# Labels of these speak of the page, not of their text.
+UNLABELLED = MAIN | {"html", "body"}
+# Whole classes, ids and roles that mark page furniture.
 FURNITURE_LABELS = frozenset(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer form header masthead menu menus modal nav navbar navigation newsletter notice notices "
@@ -52,27 +54,31 @@ SPACE = re.compile(r"\s+")
 
 
 class Block:
-    """Text of one block, with the path of the element it stands in."""
+    """Text of one block, with the path of the element it stands in.
 
-    __slots__ = ("path", "text", "furniture", "main")
+    ``labelled`` numbers the elements around it whose label marks furniture.
+    """
+
+    __slots__ = ("path", "text", "furniture", "main", "labelled")
 
-    def __init__(self, path: str, text: str, furniture: bool, main: bool):
-        self.path, self.text, self.furniture, self.main = path, text, furniture, main
+    def __init__(self, path: str, text: str, furniture: bool, main: bool, labelled: tuple[int, ...]):
+        self.path, self.text, self.furniture, self.main, self.labelled = path, text, furniture, main, labelled
 
 
 def _element(name: str, attributes: str) -> tuple[str, bool]:
-    """Name with its labels, and whether it is page furniture."""
+    """Name with its labels, and whether one of these marks page furniture."""
     if "=" not in attributes:
-        return name, name in FURNITURE
+        return name, False
     labels = " ".join("".join(found) for found in LABELS.findall(attributes)).lower()
     words = LABEL_WORD.findall(labels)
-    return f"{name}.{'.'.join(words)}" if words else name, name in FURNITURE or not FURNITURE_LABELS.isdisjoint(words)
+    marked = name not in UNLABELLED and not FURNITURE_LABELS.isdisjoint(labels.split())
+    return f"{name}.{'.'.join(words)}" if words else name, marked
 
 
 def page_blocks(html: str) -> Iterator[Block]:
     """Blocks of text in page order; unclosed, unopened and broken tags are tolerated."""
-    # Open elements: name, path, in furniture, in the main element.
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    # Open elements: name, path, in furniture, in the main element, places of the labelled elements around.
+    stack: list[tuple[str, str, bool, bool, tuple[int, ...]]] = [("", "", False, False, ())]
     opened: Counter = Counter()
     parts: list[str] = []
     at = 0
@@ -88,7 +94,7 @@ def page_blocks(html: str) -> Iterator[Block]:
         text = SPACE.sub(" ", unescape("".join(parts))).strip()
         parts.clear()
         if text:
-            yield Block(stack[-1][1], text, stack[-1][2], stack[-1][3])
+            yield Block(stack[-1][1], text, *stack[-1][2:])
 
     for found in MARKUP.finditer(html):
         parts.append(html[at:found.start()])
@@ -110,10 +116,13 @@ def page_blocks(html: str) -> Iterator[Block]:
                 close("p")
             if name in ("li", "option", "tr", "td", "th", "dt", "dd") and stack[-1][0] == name:
                 close(name)
-            label, furniture = _element(name, found["attributes"])
-            _, path, inside, main = stack[-1]
-            main = main or name in MAIN
-            stack.append((name, f"{path}/{label}" if len(path) < 1000 else path, inside or furniture, main))
+            label, marked = _element(name, found["attributes"])
+            _, path, furniture, main, labelled = stack[-1]
+            # Labels inside many labelled elements add nothing.
+            if marked and len(labelled) < 50:
+                labelled = (*labelled, at)
+            stack.append((name, f"{path}/{label}" if len(path) < 1000 else path, furniture or name in FURNITURE,
+                          main or name in MAIN, labelled))
             opened[name] += 1
     parts.append(html[at:])
     yield from flush()
@@ -170,6 +179,28 @@ def host_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
     return nested.groupBy(F.col("host").alias("template_host")).agg(F.collect_set("token").alias("template"))
 
 
+def _without_furniture(blocks: list[Block], template: frozenset[int]) -> list[Block]:
+    """Blocks outside page furniture.
+
+    A label does not count on an element that holds most of the text in the
+    slots, unless an article or main element has text elsewhere.
+    """
+    blocks = [block for block in blocks if not block.furniture]
+    if not any(block.labelled for block in blocks):
+        return blocks
+    held, held_main, total, total_main = Counter(), Counter(), 0, 0
+    for block in blocks:
+        if not template or _token(block.path, block.text) not in template:
+            size = len(block.text)
+            total += size
+            total_main += size * block.main
+            for element in block.labelled:
+                held[element] += size
+                held_main[element] += size * block.main
+    wraps = {element for element, size in held.items() if 2 * size > total and held_main[element] == total_main}
+    return [block for block in blocks if wraps.issuperset(block.labelled)]
+
+
 def main_text(html: str, template: frozenset[int]) -> str:
     """Text in the slots of the template that is not page furniture, one line per block.
 
@@ -177,7 +208,7 @@ def main_text(html: str, template: frozenset[int]) -> str:
     the template covers all of it, the host's pages are copies of one article,
     which is then kept.
     """
-    blocks = [block for block in page_blocks(html) if not block.furniture]
+    blocks = _without_furniture(list(page_blocks(html)), template)
     if any(block.main for block in blocks):
         blocks = [block for block in blocks if block.main]
     slots = [block for block in blocks if _token(block.path, block.text) not in template] if template else blocks

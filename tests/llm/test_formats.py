@@ -21,6 +21,15 @@ def test_blocks_of_an_article():
     assert html_template.main_text(html, frozenset()) == "Tom & Jerry\nOne two three four\nFivesix\nlast"
 
 
+def test_labels_of_the_page_do_not_hide_its_text():
+    story = "<h1>News</h1><p>The long story of the day</p>"
+    for html in (f'<body class="single no-sidebar">{story}', f'<body class="sidebar"><main id="form">{story}</main>',
+                 f'<div class="content-with-sidebar">{story}</div><div class="ad">buy</div>',
+                 f'<article class="post comments-open comments">{story}<div class="comments">first!</div></article>',
+                 f'<div class="widget">{story}<div class="ad">buy</div></div>'):
+        assert html_template.main_text(html, frozenset()) == "News\nThe long story of the day", html
+
+
 def test_template_text_is_removed(spark):
     rows = [(i, f"http://h.example/{i}", page(f"<div><p>Read our daily letter</p></div><div><p>Story {i} of day</p></div>"))
             for i in range(8)]
