@@ -204,14 +204,21 @@ def _without_furniture(blocks: list[Block], template: frozenset[int]) -> list[Bl
 def main_text(html: str, template: frozenset[int]) -> str:
     """Text in the slots of the template that is not page furniture, one line per block.
 
-    On a page with an article or main element only text in there counts.  When
-    the template covers all of it, the host's pages are copies of one article,
-    which is then kept.
+    Article and main elements are a second sign.  Without a template only
+    their text counts, if it is most of the page's.  When the template covers
+    all of it and it is longer than the slots, the host's pages are copies of
+    one article, which is then kept.
     """
+    def size(some: list[Block]) -> int:
+        return sum(len(block.text) for block in some)
+
     blocks = _without_furniture(list(page_blocks(html)), template)
-    if any(block.main for block in blocks):
-        blocks = [block for block in blocks if block.main]
-    slots = [block for block in blocks if _token(block.path, block.text) not in template] if template else blocks
+    main = [block for block in blocks if block.main]
+    if not template:
+        return "\n".join(block.text for block in (main if 2 * size(main) > size(blocks) else blocks))
+    slots = [block for block in blocks if _token(block.path, block.text) not in template]
+    if not any(block.main for block in slots) and size(main) > size(slots):
+        slots = main
     return "\n".join(block.text for block in slots or blocks)
 
 

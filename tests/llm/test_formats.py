@@ -40,6 +40,15 @@ def test_template_text_is_removed(spark):
     assert found[3] == "Story 3 of day" and found[100] == "Read our daily letter" and found[101] == found[102] == ""
 
 
+def test_story_outside_the_article_element(spark):
+    """Slots hold the main text, also when a short card is the only article element."""
+    rows = [(i, f"http://h.example/{i}", page(f"<div><p>Story {i} of the day</p></div><article><p>Read more</p></article>"
+                                              "<div><p>All rights reserved</p></div>")) for i in range(8)]
+    got = html_template.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Story {i} of the day" for i in range(8)}
+    assert html_template.main_text(rows[0][2], frozenset()).startswith("Story 0 of the day")
+
+
 def test_copied_articles_are_not_template(spark):
     rows = [(i, f"http://h.example/{i}", page("<article><p>The same long story</p></article>")) for i in range(8)]
     got = html_template.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
