@@ -36,6 +36,9 @@ CONTEXT = 6
 KNOWN_WORDS = 200_000
 
 WORD = re.compile(r"[^\W\d_]+|[\"“”„«»]")
+# Words with the single digits and symbols that link them, as one of these may stand for a letter.
+LINK = r"(?:[^\w\s\"“”„«»]|[\d_])"
+LINKED = re.compile(rf"[^\W\d_]+(?:{LINK}[^\W\d_]+)*|[\"“”„«»]")
 QUOTES = frozenset("\"“”„«»")
 REPORTING = frozenset("said says saying called calls wrote writes word term quote quoted quotes means slur".split())
 SIGNALS = ("exact", "misspelled", "stem", "quoted")
@@ -136,18 +139,53 @@ def _is_quoted(words: list[str], at: int) -> bool:
     return (not QUOTES.isdisjoint(before) and not QUOTES.isdisjoint(after)) or not REPORTING.isdisjoint(before)
 
 
-def text_signals(text: str, trie: FuzzyTrie, known: dict[str, str]) -> tuple[int, ...]:
-    """Counts of SIGNALS in a text.  ``known`` remembers words between texts."""
-    words = WORD.findall(text.lower())
-    different = set(words)
-    for word in different:
-        if word not in known:
-            known[word] = trie.find(word)
+def _find_linked(linked: str, trie: FuzzyTrie) -> list[tuple[str, str]]:
+    """Words and what the trie finds for each.
+
+    Two words that are no terms are one misspelled term when the trie finds
+    them with the character between them.  One edit allows one such character.
+    """
+    found: list[tuple[str, str]] = []
+    end = 0
+    for match in WORD.finditer(linked):
+        word, kind = match[0], trie.find(match[0])
+        if found and not kind and not found[-1][1]:
+            whole = found[-1][0] + linked[end:match.end()][:-len(word)] + word
+            if trie.find(whole) == "misspelled":
+                found.pop()
+                word, kind = whole, "misspelled"
+        found.append((word, kind))
+        end = match.end()
+    return found
+
+
+def text_signals(text: str, trie: FuzzyTrie, known: dict[str, str | list[tuple[str, str]]]) -> tuple[int, ...]:
+    """Counts of SIGNALS in a text.
+
+    ``known`` remembers words between texts; linked words without any term are
+    kept as an empty string.
+    """
+    tokens = LINKED.findall(text.lower())
+    different = set(tokens)
+    for token in different:
+        if token not in known:
+            if token.isalpha():
+                known[token] = trie.find(token)
+            else:
+                found = _find_linked(token, trie)
+                known[token] = found if any(kind for _, kind in found) else ""
     if not any(map(known.__getitem__, different)):
         return (0,) * len(SIGNALS)
+    words: list[str] = []
+    kinds: list[str] = []
+    for token in tokens:
+        kind = known[token]
+        parts = kind if isinstance(kind, list) else [(token, kind)] if kind else [(word, "") for word in WORD.findall(token)]
+        words += [word for word, _ in parts]
+        kinds += [kind for _, kind in parts]
     counts: Counter = Counter()
-    for at, word in enumerate(words):
-        if kind := known[word]:
+    for at, kind in enumerate(kinds):
+        if kind:
             counts["quoted" if _is_quoted(words, at) else kind] += 1
     return tuple(counts[signal] for signal in SIGNALS)
 

@@ -104,6 +104,16 @@ def test_fuzzy_trie():
     assert [trie.find(w) for w in ("fap", "grmbl", "snor", "", "gro")] == [""] * 5
 
 
+def test_digits_and_symbols_stand_for_letters():
+    # A made-up insult stands in for real ones.
+    trie = FuzzyTrie(frozenset(["gromble"]), frozenset())
+    for text in ("a gr0mble!", "a gr*mble", "a gr_mble", "a gro-mble", "well,gr@mble", "a.b.gr0mble.c", "gr0mble/gr0"):
+        assert toxicity.text_signals(text, trie, {}) == (0, 1, 0, 0), text
+    assert toxicity.text_signals("you,gromble-gromble", trie, {}) == (2, 0, 0, 0)
+    assert toxicity.text_signals("he/said: gr0mble", trie, {}) == (0, 0, 0, 1)
+    assert toxicity.text_signals("gr**mble gr mble don't", trie, {}) == (0, 0, 0, 0)
+
+
 def test_toxicity_learns_terms_and_forgives_quotes(docs, spark):
     # Made-up insults stand in for real ones.
     rows = [(i, f"you gromble {'abcdefghij'[i % 10]} go away {'klmnopqrst'[i // 10]}") for i in range(60)]
