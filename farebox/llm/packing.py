@@ -2,8 +2,8 @@
 
 Only the number of pieces of each length matters for a packing, so the plan is
 made on a histogram with one entry for each length up to the capacity.  A bin
-is filled around the longest piece left; a branch-and-bound search over the
-undominated completions looks for less waste than the best-fit filling.  The
+is filled around the longest piece left, with the undominated completion that
+wastes least; the sums that the pieces left can reach bound the waste.  The
 filling is used as often as the histogram allows, and the pieces then take
 their places by their rank among the pieces of equal length.
 """
@@ -12,9 +12,8 @@ from __future__ import annotations
 
 import os
 import zlib
-from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import islice
@@ -30,8 +29,6 @@ from farebox.llm.common import as_bytes, stored
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
-# Completions looked at for one bin before the best one found is taken.
-SEARCH_NODES = 400
 PIECES = "piece int, start long, length long, ids_crc32 long, part long, rank_in_part long"
 
 
@@ -46,49 +43,49 @@ class Filling:
 def _completion(room: int, sizes: list[int], counts: Counter) -> tuple[int, ...]:
     """Lengths of pieces that leave the least waste in ``room``.
 
-    ``sizes`` are the lengths left, ascending.  Best fit gives the incumbent.
-    The search takes lengths in falling order, so each set is met once; it
-    skips a piece when a longer one of the same set would still fit in its
-    place (the set is dominated), and stops a branch whose waste cannot fall
-    below the incumbent's.
+    ``sizes`` are the lengths left, ascending.  Bit n of a number in ``sums``
+    tells whether pieces up to some length can add up to n, so the least waste
+    is known before any piece is taken.  Of the sets that reach it, the one
+    with the longest pieces is taken: no piece or group of pieces in it could
+    give way to a longer piece (the set is undominated).
     """
-    best: tuple[int, ...] = ()
-    left, used = room, Counter()
-    while (at := bisect_right(sizes, left) - 1) >= 0:
-        while at >= 0 and counts[sizes[at]] <= used[sizes[at]]:
-            at -= 1
-        if at < 0:
+    sums, fits = [1], (1 << room + 1) - 1
+    for size in sizes:
+        if size > room:
             break
-        best += (sizes[at],)
-        used[sizes[at]] += 1
-        left -= sizes[at]
-    waste, nodes = left, SEARCH_NODES
-    stack: list[tuple[int, tuple[int, ...], int]] = [(room, (), len(sizes))]
-    while stack and waste and nodes:
-        nodes -= 1
-        left, chosen, below = stack.pop()
-        if left < waste:
-            best, waste = chosen, left
-        top = min(below, bisect_right(sizes, left))
-        tried = []
-        for at in range(top - 1, max(-1, top - 9), -1):
-            size = sizes[at]
-            if counts[size] > chosen.count(size):
-                tried.append((left - size, (*chosen, size), at + 1))
-        stack.extend(reversed(tried))
-    return best
-
-
-def plan_fillings(histogram: dict[int, int], capacity: int = CAPACITY) -> list[Filling]:
-    """Fillings that together hold every piece counted in ``histogram`` (length to count)."""
-    counts = Counter({size: n for size, n in histogram.items() if n > 0})
-    if counts and not 1 <= min(counts) <= max(counts) <= capacity:
-        raise ValueError(f"lengths must lie between 1 and {capacity}")
+        reached, left, step = sums[-1], min(counts[size], room // size), 1
+        while left:
+            step = min(step, left)
+            reached |= reached << size * step & fits
+            left -= step
+            step *= 2
+        sums.append(reached)
+    total, chosen = sums[-1].bit_length() - 1, []
+    for at in range(len(sums) - 1, 0, -1):
+        size, left = sizes[at - 1], counts[sizes[at - 1]]
+        # As many pieces of this length as leave a sum that the shorter ones reach.
+        times = next(n for n in range(min(left, total // size), -1, -1) if sums[at - 1] >> total - n * size & 1)
+        chosen += [size] * times
+        total -= size * times
+    return tuple(chosen)
+
+
+def _best_fit(room: int, sizes: list[int], counts: Counter) -> tuple[int, ...]:
+    """Lengths of pieces for ``room``, each the longest that still fits."""
+    chosen: list[int] = []
+    for size in reversed(sizes):
+        times = min(counts[size], room // size)
+        chosen += [size] * times
+        room -= size * times
+    return tuple(chosen)
+
+
+def _fill(counts: Counter, capacity: int, complete: Callable[[int, list[int], Counter], tuple[int, ...]]) -> list[Filling]:
     sizes, plan = sorted(counts), []
     while sizes:
         longest = sizes[-1]
         counts[longest] -= 1
-        lengths = (longest, *_completion(capacity - longest, sizes, counts))
+        lengths = (longest, *complete(capacity - longest, sizes, counts))
         counts[longest] += 1
         needed = Counter(lengths)
         times = min(counts[size] // n for size, n in needed.items())
@@ -99,6 +96,16 @@ def plan_fillings(histogram: dict[int, int], capacity: int = CAPACITY) -> list[F
     return plan
 
 
+def plan_fillings(histogram: dict[int, int], capacity: int = CAPACITY) -> list[Filling]:
+    """Fillings that together hold every piece counted in ``histogram`` (length to count)."""
+    counts = Counter({size: n for size, n in histogram.items() if n > 0})
+    if counts and not 1 <= min(counts) <= max(counts) <= capacity:
+        raise ValueError(f"lengths must lie between 1 and {capacity}")
+    # Filling each sequence as far as possible can use up short pieces that later ones need; best fit spares them.
+    plans = [_fill(counts.copy(), capacity, complete) for complete in (_completion, _best_fit)]
+    return min(plans, key=lambda plan: sum(filling.times for filling in plan))
+
+
 class WordTokens(dict):
     """Token ids of words, as little-endian 32-bit bytes, remembered between texts.
 

@@ -114,6 +114,13 @@ def test_completion_beats_best_fit():
     assert sum(f.times for f in packing.plan_fillings({13: 1, 6: 1, 4: 1, 3: 1, 14: 1}, 20)) == 2
 
 
+def test_completion_looks_at_all_lengths():
+    """Many lengths lie between those that fill a sequence and the longest that fit."""
+    lengths = {1200: 8, 424: 16, **{n: 2 for n in range(840, 848)}, **{n: 1 for n in range(354, 370, 2)}}
+    plan = packing.plan_fillings(lengths)
+    assert sum(f.times for f in plan) == 16 and {sum(f.lengths) for f in plan} == {2048}
+
+
 def test_packed_tokens_are_those_of_the_tokenizer(docs, odd_rows):
     file = packing.read_tokenizer()
     rows = [*odd_rows, (50, "It's  A test\n\n" * 900), (51, "don't <|endoftext|> é ''ve 12,5")]
