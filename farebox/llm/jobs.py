@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import decontaminate, disclosure, host_rules, html_template, packing, sharding, simhash
-from farebox.llm import substring_dedup, toxicity
+from farebox.llm import decontaminate, disclosure, host_rules, html_template, packing, ranked_search, secret_scan
+from farebox.llm import sharding, simhash, substring_dedup, token_alignment, toxicity
 from farebox.sources.tables import read_table
 
 SHARDS = 8
@@ -85,6 +85,27 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of every document: counts of the known forms, and the places of all."""
+    found = secret_scan.find_secrets(read_table(spark, root, "documents"))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in ("assign", "access", "hex")]
+    known = secret_scan.span_list(F.filter("spans", lambda s: s["kind"] != "random"))
+    return found.select("doc_id", *counts, F.sha2(known, 256).alias("base_sha256"),
+                        secret_scan.span_list(F.col("spans")).alias("spans"))
+
+
+def benchmark_rankings(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return ranked_search.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def document_token_alignment(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers go together in every document."""
+    return token_alignment.align_tokens(read_table(spark, root, "documents"), token_alignment.read_tokenizers(tokenizer_dir))
+
+
 def document_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Place of every token piece of every document in packed training sequences."""
     return packing.pack(read_table(spark, root, "documents"), packing.read_tokenizer(tokenizer_dir))
