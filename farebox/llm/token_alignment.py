@@ -35,9 +35,9 @@ CHUNK_BYTES = 1 << 16
 # Fragments that one task joins at each level of the tree.
 FAN_IN = 8
 # Rows of a document's token pairs kept together; they share one list of pairs and its counts.
-SLICE_PAIRS = 2_000_000
+SLICE_PAIRS = 1_000_000
 # Words that a task remembers between texts.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 150_000
 
 # How the byte-level tokenizer parts a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -138,33 +138,38 @@ def linked_pairs(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray]:
     return a.ids[np.searchsorted(a.ends, ends)] << 32 | b.ids[np.searchsorted(b.ends, ends)], ends
 
 
-def group_texts(a: Tokens, b: Tokens) -> tuple[list[str], np.ndarray]:
-    """Each group as ``a1,a2|b1``, and where it ends; the tokens begin and end together."""
+def group_names(a: Tokens, b: Tokens) -> tuple[list[str], np.ndarray]:
+    """Tokens by group, with the marks of ``a1,a2|b1;`` behind them, and where the groups end.
+
+    The tokens begin and end together.
+    """
     ends = np.intersect1d(a.ends, b.ends, assume_unique=True)
-    names_a, names_b = list(map(str, a.ids.tolist())), list(map(str, b.ids.tolist()))
-    texts, at, bt = [], 0, 0
-    for to_a, to_b in zip((np.searchsorted(a.ends, ends) + 1).tolist(), (np.searchsorted(b.ends, ends) + 1).tolist()):
-        texts.append(",".join(names_a[at:to_a]) + "|" + ",".join(names_b[bt:to_b]))
-        at, bt = to_a, to_b
-    return texts, ends
+    groups = [np.searchsorted(ends, tokens.ends) for tokens in (a, b)]
+    marks = np.concatenate([np.where(ends[group] == tokens.ends, last, 0)
+                            for group, tokens, last in zip(groups, (a, b), (1, 2))])
+    order = np.argsort(np.concatenate([2 * groups[0], 2 * groups[1] + 1]), kind="stable")
+    return [f"{token}{',|;'[mark]}" for token, mark in
+            zip(np.concatenate([a.ids, b.ids])[order].tolist(), marks[order].tolist())], ends
 
 
 class Closed(NamedTuple):
-    """Sums over neighbouring groups."""
+    """Sums over neighbouring groups, and their texts with ``;`` behind each."""
 
     n_a: int
     n_b: int
-    groups: list[str]
+    n_groups: int
+    groups: str
     pairs: np.ndarray
 
     def then(self, other: Closed) -> Closed:
-        return Closed(self.n_a + other.n_a, self.n_b + other.n_b, self.groups + other.groups,
-                      np.concatenate([self.pairs, other.pairs]))
+        return Closed(self.n_a + other.n_a, self.n_b + other.n_b, self.n_groups + other.n_groups,
+                      self.groups + other.groups, np.concatenate([self.pairs, other.pairs]))
 
 
 def close(a: Tokens, b: Tokens) -> Closed:
     """Groups of tokens that begin and end together."""
-    return Closed(len(a.ids), len(b.ids), group_texts(a, b)[0], linked_pairs(a, b)[0])
+    names, ends = group_names(a, b)
+    return Closed(len(a.ids), len(b.ids), len(ends), "".join(names), linked_pairs(a, b)[0])
 
 
 class Fragment(NamedTuple):
@@ -221,14 +226,24 @@ class Words(dict):
         self.texts: list[str | None] = []
         # One row a word: tokens of A, tokens of B, groups, pairs, place of the first pair.
         self.sums = np.zeros((0, 5), np.int64)
-        self.pairs = np.array([], np.int64)
+        # Numbers of each word's pairs, and the pair of each number.
+        self.pairs = np.array([], np.int32)
+        self.codes = np.array([], np.int64)
+        self.numbers: dict[int, int] = {}
+
+    def _number(self, pairs: np.ndarray) -> np.ndarray:
+        codes, places = np.unique(pairs, return_inverse=True)
+        known = self.numbers
+        numbers = np.array([known.setdefault(code, len(known)) for code in codes.tolist()], np.int32)
+        self.codes = np.concatenate([self.codes, codes[numbers >= len(self.codes)]])
+        return numbers[places]
 
     def _add(self, words: list[str], sums: np.ndarray, texts: list[str | None], pairs: np.ndarray) -> None:
         first = len(self.pairs) + np.cumsum(sums[:, 3]) - sums[:, 3]
         self.update(zip(words, range(len(self.texts), len(self.texts) + len(words))))
         self.texts += texts
         self.sums = np.concatenate([self.sums, np.column_stack([sums, first])])
-        self.pairs = np.concatenate([self.pairs, pairs])
+        self.pairs = np.concatenate([self.pairs, self._number(pairs)])
 
     def _align(self, words: list[str]) -> None:
         found = self.encode.tokens(words)
@@ -242,12 +257,12 @@ class Words(dict):
             return
         a, b = found
         pairs, links = linked_pairs(a, b)
-        groups, closed = group_texts(a, b)
+        names, closed = group_names(a, b)
         edges = np.concatenate([[0], np.cumsum([len(word.encode()) for word in words])])
         places = [np.searchsorted(ends, edges, "right") for ends in (a.ends, b.ends, closed, links)]
-        at = places[2].tolist()
+        at = (places[0] + places[1]).tolist()
         self._add(words, np.column_stack([np.diff(place) for place in places]),
-                  [";".join(groups[i:j]) for i, j in zip(at, at[1:])], pairs)
+                  ["".join(names[i:j]) for i, j in zip(at, at[1:])], pairs)
 
     def learn(self, texts: list[list[str]]) -> None:
         """Align the words that are new, all at once."""
@@ -301,22 +316,25 @@ class Slices:
 
 
 def _pairs_of_documents(words: Words, numbers: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Different pairs and their occurrences for each document, given its words' numbers."""
+    """Different pairs and their occurrences for each of up to 1,000 short documents, given its words' numbers."""
     lengths = np.array(list(map(len, numbers)))
     used, times = np.unique(np.repeat(np.arange(len(numbers)), lengths) << 32 | np.concatenate(numbers), return_counts=True)
     document, word = used >> 32, used & 0xFFFFFFFF
     size, first = words.sums[word, 3], words.sums[word, 4]
-    inner = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-    codes, kinds = np.unique(words.pairs, return_inverse=True)
-    held = np.repeat(document, size) << 32 | kinds[np.repeat(first, size) + inner]
-    order = np.argsort(held, kind="stable")
-    held, often = held[order], np.repeat(times, size)[order]
-    starts = np.flatnonzero(np.diff(held, prepend=-1))
-    often = np.add.reduceat(often, starts) if len(starts) else often
-    held = held[starts]
-    edges = np.searchsorted(held >> 32, np.arange(len(numbers) + 1))
+    places = np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+    # Document, pair and occurrences share one number, which sorts fastest.
+    held = np.repeat(document << 52 | times, size) | words.pairs[places].astype(np.int64) << 24
+    held.sort()
+    starts = np.flatnonzero(np.diff(held >> 24, prepend=-1))
+    often = np.add.reduceat(held & 0xFFFFFF, starts) if len(starts) else held
+    held = held[starts] >> 24
+    edges = np.searchsorted(held >> 28, np.arange(len(numbers) + 1))
     for a, b in zip(edges, edges[1:]):
-        yield codes[held[a:b] & 0xFFFFFFFF], often[a:b]
+        yield words.codes[held[a:b] & 0xFFFFFFF], often[a:b]
+
+
+def groups_digest(groups: str) -> str:
+    return hashlib.sha256(groups[:-1].encode()).hexdigest()
 
 
 NOTHING = ((0, 0, 0, 0), "", np.array([], np.int64), np.array([], np.int32))
@@ -328,8 +346,8 @@ def align_short(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
         words, slices, id_type = Words(encoder(tokenizers)), Slices(0), None
         for batch in batches:
             id_type = batch.schema.field(0).type
-            for at in range(0, batch.num_rows, 1000):
-                some = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, 500):
+                some = batch.slice(at, 500)
                 texts = [WORD_START.split(" " + text) if text else [] for text in some.column(1).to_pylist()]
                 words.learn(texts)
                 numbers = [np.fromiter(map(words.__getitem__, text), np.int64, len(text)) for text in texts]
@@ -339,7 +357,7 @@ def align_short(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
                         slices.add(doc_id, *NOTHING)
                     else:
                         slices.add(doc_id, tuple(words.sums[used, :4].sum(axis=0).tolist()),
-                                   hashlib.sha256(";".join(groups).encode()).hexdigest(), codes, times)
+                                   groups_digest("".join(groups)), codes, times)
                 if slices.size > SLICE_PAIRS:
                     yield slices.take(id_type)
         if slices.rows:
@@ -432,9 +450,8 @@ def align_long(docs: DataFrame, tokenizers: Tokenizers, chunk_bytes: int = CHUNK
                     slices.add(doc_id, *NOTHING)
                 else:
                     groups = whole(text)
-                    slices.add(doc_id, (groups.n_a, groups.n_b, len(groups.groups), len(groups.pairs)),
-                               hashlib.sha256(";".join(groups.groups).encode()).hexdigest(),
-                               *np.unique(groups.pairs, return_counts=True))
+                    slices.add(doc_id, (groups.n_a, groups.n_b, groups.n_groups, len(groups.pairs)),
+                               groups_digest(groups.groups), *np.unique(groups.pairs, return_counts=True))
                 if slices.size > SLICE_PAIRS:
                     yield slices.take(id_type)
         if slices.rows:
