@@ -33,6 +33,13 @@ def as_bytes(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.large_binary()).to_pylist()]
 
 
+def byte_of_letter() -> dict[str, int]:
+    """Byte that each letter of a byte-level vocabulary stands for: printable ones themselves, the rest from 256 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
+
+
 class WordHashes(dict):
     """64-bit hashes of words, remembered between the texts that one task reads."""
 

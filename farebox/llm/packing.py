@@ -1,22 +1,26 @@
 """Best-fit packing of token sequences by bin completion.
 
 Only the number of pieces of each length matters for a packing, so the plan is
-made on a histogram with one entry for each length up to the capacity.  A bin
-is filled around the longest piece left, with the undominated completion that
-wastes least; the sums that the pieces left can reach bound the waste.  The
-filling is used as often as the histogram allows, and the pieces then take
-their places by their rank among the pieces of equal length.
+made on a histogram with one entry for each length up to the capacity.  Two
+quick plans fill each bin around the longest piece left.  When the better one
+needs more bins than the pieces' total length asks for, branch and bound packs
+its least full bins anew: it tries the undominated fillings around the longest
+piece, and gives up a branch once its waste exceeds what a better plan may
+waste.  The pieces then take their places by their rank among the pieces of
+equal length.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import islice
+from itertools import accumulate, islice
 
 import numpy as np
 import pandas as pd
@@ -25,9 +29,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.common import as_bytes, stored
+from farebox.llm.common import as_bytes, byte_of_letter, stored
 
 CAPACITY = 2048
+# Pieces that branch and bound packs anew, and the choices of a piece for a filling that it looks at, at most.
+SEARCH_PIECES = 64
+SEARCH_STEPS = 200_000
 END_OF_DOCUMENT = 0
 PIECES = "piece int, start long, length long, ids_crc32 long, part long, rank_in_part long"
 
@@ -96,6 +103,92 @@ def _fill(counts: Counter, capacity: int, complete: Callable[[int, list[int], Co
     return plan
 
 
+class BinSearch:
+    """Branch and bound for a packing of ``sizes`` into fewer than ``bins`` bins.
+
+    ``best`` is the packing with the fewest bins found within ``steps``; None
+    if there is none.
+    """
+
+    def __init__(self, sizes: list[int], capacity: int, bins: int, steps: int = SEARCH_STEPS):
+        self.capacity, self.bins, self.steps = capacity, bins, steps
+        self.total = sum(sizes)
+        self.best: list[tuple[int, ...]] | None = None
+        self.least_waste: dict[tuple[int, ...], int] = {}
+        self._search(tuple(sorted(sizes, reverse=True)), 0, [])
+
+    def _fillings(self, room: int, sizes: tuple[int, ...], waste: int) -> list[tuple[int, tuple[int, ...]]]:
+        """Undominated fillings that leave at most ``waste`` of ``room``, with what they leave, the fullest first.
+
+        A filling is dominated when a piece outside it fits in the place of
+        one or two of its pieces and is longer, or as long as the two
+        together: whatever can follow it can also follow the other filling.
+        """
+        after = [*accumulate(reversed(sizes), initial=0)][::-1]
+        found: set[tuple[int, ...]] = set()
+
+        def extend(at: int, left: int, chosen: tuple[int, ...]) -> None:
+            self.steps -= 1
+            while at < len(sizes) and sizes[at] > left:
+                at += 1
+            if self.steps < 0 or left - after[at] > waste:
+                return
+            if at == len(sizes):
+                found.add(chosen)
+                return
+            extend(at + 1, left - sizes[at], (*chosen, sizes[at]))
+            other = at
+            while other < len(sizes) and sizes[other] == sizes[at]:
+                other += 1
+            extend(other, left, chosen)
+
+        extend(0, room, ())
+        result = []
+        for chosen in found:
+            left, outside = room - sum(chosen), Counter(sizes) - Counter(chosen)
+            pairs = {a + b for i, a in enumerate(chosen) for b in chosen[i + 1:]}
+            if not (any(place < size <= place + left for size in outside for place in {0, *chosen})
+                    or any(place <= size <= place + left for size in outside for place in pairs)):
+                result.append((left, chosen))
+        return sorted(result)
+
+    def _allowed(self) -> int:
+        """Waste of a packing that needs one bin fewer than the best one."""
+        return ((self.bins if self.best is None else len(self.best)) - 1) * self.capacity - self.total
+
+    def _search(self, left: tuple[int, ...], waste: int, done: list[tuple[int, ...]]) -> None:
+        if not left:
+            self.best = done
+            return
+        if self.least_waste.get(left, waste + 1) <= waste:
+            return
+        self.least_waste[left] = waste
+        for gap, chosen in self._fillings(self.capacity - left[0], left[1:], self._allowed() - waste):
+            if waste + gap > self._allowed():
+                return
+            filling = (left[0], *chosen)
+            rest = Counter(left) - Counter(filling)
+            self._search(tuple(sorted(rest.elements(), reverse=True)), waste + gap, [*done, filling])
+
+
+def _repack(plan: list[Filling], capacity: int, fewest: int) -> list[Filling]:
+    """``plan`` with its least full sequences packed anew, if that saves any."""
+    plan = sorted(plan, key=lambda filling: sum(filling.lengths))
+    while sum(filling.times for filling in plan) > fewest:
+        taken, kept, room = [], [], SEARCH_PIECES
+        for filling in plan:
+            times = min(filling.times, room // len(filling.lengths))
+            room -= times * len(filling.lengths)
+            taken += [filling.lengths] * times
+            kept.append(Filling(filling.lengths, filling.times - times))
+        better = BinSearch([size for lengths in taken for size in lengths], capacity, len(taken)).best
+        if better is None:
+            break
+        plan = [filling for filling in kept if filling.times] + [Filling(lengths, n) for lengths, n in Counter(better).items()]
+        plan.sort(key=lambda filling: sum(filling.lengths))
+    return plan
+
+
 def plan_fillings(histogram: dict[int, int], capacity: int = CAPACITY) -> list[Filling]:
     """Fillings that together hold every piece counted in ``histogram`` (length to count)."""
     counts = Counter({size: n for size, n in histogram.items() if n > 0})
@@ -103,7 +196,37 @@ def plan_fillings(histogram: dict[int, int], capacity: int = CAPACITY) -> list[F
         raise ValueError(f"lengths must lie between 1 and {capacity}")
     # Filling each sequence as far as possible can use up short pieces that later ones need; best fit spares them.
     plans = [_fill(counts.copy(), capacity, complete) for complete in (_completion, _best_fit)]
-    return min(plans, key=lambda plan: sum(filling.times for filling in plan))
+    return _repack(min(plans, key=lambda plan: sum(filling.times for filling in plan)), capacity,
+                   -(-sum(size * n for size, n in counts.items()) // capacity))
+
+
+class LowerCaseWords:
+    """Token ids of words of Latin letters in lower case, all in one call.
+
+    In the vocabulary a word's last letter carries an end mark.  Here the mark
+    is a byte of its own, which its low rank joins to that letter first.
+    """
+
+    END = "\0"
+    LETTERS = re.compile("[a-zß-öø-ÿ]+")
+
+    def __init__(self, tokenizer: str):
+        import tiktoken
+        model = json.loads(tokenizer)["model"]
+        suffix, letters = model["end_of_word_suffix"], byte_of_letter()
+        ranks = {}
+        for token, i in model["vocab"].items():
+            plain = token.removesuffix(suffix)
+            if all(map(letters.__contains__, plain)):
+                ranks[bytes(map(letters.__getitem__, plain)) + self.END.encode() * (plain != token)] = i
+        self.encoding = tiktoken.Encoding("words", pat_str=rf"[^{self.END}]+{self.END}", mergeable_ranks=ranks, special_tokens={})
+        self.ends_word = np.zeros(max(model["vocab"].values()) + 1, bool)
+        self.ends_word[[i for token, i in ranks.items() if token.endswith(self.END.encode())]] = True
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        ids = np.array(self.encoding.encode_ordinary("".join(word + self.END for word in words)), "<u4")
+        ends, ids = [0, *(4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()], ids.tobytes()
+        return [ids[a:b] for a, b in zip(ends, ends[1:])]
 
 
 class WordTokens(dict):
@@ -124,11 +247,16 @@ class WordTokens(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.lower_case = LowerCaseWords(tokenizer)
         self[b""] = b""
 
     def _encode(self, words: list[bytes]) -> None:
+        texts = {word: word.decode("utf-8", "replace") for word in words}
+        plain = [word for word, text in texts.items() if LowerCaseWords.LETTERS.fullmatch(text)]
+        self.update(zip(plain, self.lower_case.encode(list(map(texts.__getitem__, plain)))))
+        words = [word for word in words if word not in self]
         groups = [words[at:at + self.GROUP] for at in range(0, len(words), self.GROUP)]
-        encoded = self.tokenizer.encode_batch([[w.decode("utf-8", "replace") for w in group] for group in groups],
+        encoded = self.tokenizer.encode_batch([[texts[word] for word in group] for group in groups],
                                               is_pretokenized=True, add_special_tokens=False)
         for group, encoding in zip(groups, encoded):
             ids = np.array(encoding.ids, "<u4").tobytes()

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.common import stored
+from farebox.llm.common import byte_of_letter, stored
 from farebox.operators.relational import lookup_join
 
 # Bytes of one range of a long document; longer texts are cut.
@@ -35,9 +35,9 @@ CHUNK_BYTES = 1 << 16
 # Fragments that one task joins at each level of the tree.
 FAN_IN = 8
 # Rows of a document's token pairs kept together; they share one list of pairs and its counts.
-SLICE_PAIRS = 1_000_000
+SLICE_PAIRS = 500_000
 # Words that a task remembers between texts.
-KNOWN_WORDS = 150_000
+KNOWN_WORDS = 100_000
 
 # How the byte-level tokenizer parts a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -64,13 +64,6 @@ def read_tokenizers(folder: str | None = None, a: str = "byte_bpe_50k.json", b:
         return Tokenizers(first.read(), second.read())
 
 
-def _byte_of_letter() -> dict[str, int]:
-    """Byte that each letter of a byte-level vocabulary stands for: printable ones themselves, the rest from 256 on."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = [byte for byte in range(256) if byte not in printable]
-    return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
-
-
 class Tokens(NamedTuple):
     """Token ids and the byte offsets where the tokens end."""
 
@@ -95,7 +88,7 @@ class Encoder:
         import tiktoken
         spec = json.loads(tokenizers.a)
         special = {token["content"] for token in spec["added_tokens"]}
-        letters = _byte_of_letter()
+        letters = byte_of_letter()
         ranks = {bytes(map(letters.__getitem__, token)): i for token, i in spec["model"]["vocab"].items()
                  if token not in special}
         self.first = tiktoken.Encoding("a", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})

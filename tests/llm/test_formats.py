@@ -1,6 +1,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 from hypothesis import given, settings
@@ -121,6 +122,33 @@ def test_completion_looks_at_all_lengths():
     assert sum(f.times for f in plan) == 16 and {sum(f.lengths) for f in plan} == {2048}
 
 
+def fewest_sequences(lengths, capacity):
+    """Exact minimum over all subsets: the sequences closed, and the room taken in the last one."""
+    best = {0: (0, capacity)}
+    for taken in range(1, 1 << len(lengths)):
+        options = []
+        for i, size in enumerate(lengths):
+            if taken >> i & 1:
+                n, used = best[taken & ~(1 << i)]
+                options.append((n, used + size) if used + size <= capacity else (n + 1, size))
+        best[taken] = min(options)
+    return best[(1 << len(lengths)) - 1][0]
+
+
+def test_small_packings_need_the_fewest_sequences():
+    draw = random.Random(7)
+    cases = [([7, 9, 9, 10, 12, 13, 13, 14], 30)]
+    for _ in range(400):
+        capacity = draw.randint(10, 40)
+        cases.append(([draw.randint(1, capacity) if draw.random() < 0.3 else draw.randint(1, capacity // 2)
+                       for _ in range(draw.randint(1, 9))], capacity))
+    for lengths, capacity in cases:
+        plan = packing.plan_fillings(Counter(lengths), capacity)
+        assert sum(f.times for f in plan) == fewest_sequences(lengths, capacity), (lengths, capacity)
+        assert sum((Counter(f.lengths) for f in plan for _ in range(f.times)), Counter()) == Counter(lengths)
+        assert all(sum(f.lengths) <= capacity for f in plan)
+
+
 def test_packed_tokens_are_those_of_the_tokenizer(docs, odd_rows):
     file = packing.read_tokenizer()
     rows = [*odd_rows, (50, "It's  A test\n\n" * 900), (51, "don't <|endoftext|> é ''ve 12,5")]

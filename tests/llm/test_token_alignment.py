@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from farebox.llm import token_alignment as ta
+from farebox.llm.common import byte_of_letter
 
 
 def brute_tokens(text):
@@ -19,7 +20,7 @@ def brute_tokens(text):
     first = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     first.encode_special_tokens = True
     second = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
-    letters = ta._byte_of_letter()
+    letters = byte_of_letter()
     encoded = first.encode(" " + text, add_special_tokens=False)
     a = [(i, bytes(letters[c] for c in t)) for i, t in zip(encoded.ids, encoded.tokens)]
     b = []
