@@ -60,16 +60,17 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the 64 bits as a signed long) of every document."""
-    source = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    """``doc_id``, ``text_key`` (a hash of the text) and ``fingerprint`` (the 64 bits as a signed long) of every document."""
+    source = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("text_key"),
+                         F.col(text_column).alias("text"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.array([fingerprint(text, shingle_words) for text in as_bytes(batch.column(1))], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+            values = np.array([fingerprint(text, shingle_words) for text in as_bytes(batch.column(2))], np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(values.view(np.int64))],
+                                             ["doc_id", "text_key", "fingerprint"])
 
-    return source.mapInArrow(hashed, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, fingerprint long")
+    return source.mapInArrow(hashed, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, text_key long, fingerprint long")
 
 
 def _block_keys(fingerprint_column: Column, max_bits: int) -> Column:
@@ -188,30 +189,42 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id``, ``fingerprint`` (long) and ``component_id`` for every document.
+    """``doc_id``, ``text_key``, ``fingerprint`` (long), ``component`` and ``component_id`` for every document.
 
-    ``component_id`` is the smallest integer id among all documents reachable
-    over links of at most ``max_bits`` differing bits.  NULL and empty texts
+    ``component`` is the smallest fingerprint, and ``component_id`` the smallest
+    integer id, among all documents reachable over links of at most ``max_bits``
+    differing bits.  NULL and empty texts
     share the fingerprint 0.  A row without an id belongs to the component of
     its fingerprint, and has none if no row there has an id.  Repeated rows
     stay repeated.
     """
     hashed = stored(fingerprints(docs, shingle_words, id_column, text_column), "fingerprints")
-    distinct = stored(hashed.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("node"))
-                      .where("node is not null"), "distinct-fingerprints")
-    components = connected_components(near_links(distinct, max_bits))
-    named = (distinct.join(components, "node", "left")
-             .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
-    return hashed.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    distinct = stored(hashed.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("least_id"))
+                      .where("least_id is not null").withColumn("node", F.col("fingerprint")), "distinct-fingerprints")
+    linked = distinct.join(connected_components(near_links(distinct, max_bits)), "node")
+    ids = linked.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    linked = linked.join(ids, "component").select("fingerprint", "component", "component_id")
+    named = (distinct.join(linked, "fingerprint", "left")
+             .select("fingerprint", F.coalesce("component", "fingerprint").alias("component"),
+                     F.coalesce("component_id", "least_id").alias("component_id")))
+    return hashed.join(named, "fingerprint", "left").select(
+        "doc_id", "text_key", "fingerprint", "component", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
                      id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one row of each near-duplicate group, the one with the smallest id.
 
-    Of rows that share an id one stays.  Rows without an id all stay.
+    Texts are judged one by one, also when they share an id: a text goes only
+    if another one of its group stays.  Rows without an id all stay.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits, id_column, text_column)
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(id_column)).distinct()
-    named = docs.where(F.col(id_column).isNotNull()).join(copies, id_column, "left_anti").dropDuplicates([id_column])
+    groups = near_duplicates(docs, shingle_words, max_bits, id_column, text_column).where("doc_id is not null")
+    first = groups.where("doc_id = component_id")
+    # Several near copies may share the smallest id of their group.
+    ties = first.groupBy("component").agg(F.min("text_key").alias("kept"), F.max("text_key").alias("other")).where("kept < other")
+    gone = (groups.where("doc_id <> component_id").select("doc_id", "text_key")
+            .union(first.join(ties, "component").where("text_key <> kept").select("doc_id", "text_key")).distinct())
+    keyed = docs.withColumn("_text_key", F.xxhash64(text_column))
+    same = (keyed[id_column] == gone["doc_id"]) & (keyed["_text_key"] == gone["text_key"])
+    named = keyed.where(F.col(id_column).isNotNull()).join(gone, same, "left_anti").dropDuplicates([id_column, "_text_key"])
     return named.select(*docs.columns).union(docs.where(F.col(id_column).isNull()))

@@ -114,7 +114,7 @@ def _segments(hashes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
 
 
 def scan(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``doc_id, n_words, text_key, segments`` for ``docs`` (doc_id, text).
+    """``doc_id, row_key, n_words, text_key, segments`` for ``docs`` (doc_id, row_key, text).
 
     ``text_key`` is the SHA-256 of the words joined by one space.
     """
@@ -122,7 +122,7 @@ def scan(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         known = WordHashes()
         for batch in batches:
             counts, keys, lengths, parts = [], [], [], []
-            for text in as_bytes(batch.column(1)):
+            for text in as_bytes(batch.column(2)):
                 words = text.split()
                 counts.append(len(words))
                 keys.append(hashlib.sha256(b" ".join(words)).hexdigest())
@@ -136,12 +136,12 @@ def scan(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 ["anchor", "content", "first", "last"])
             offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(keys, pa.string()),
-                 pa.ListArray.from_arrays(offsets, items)], ["doc_id", "n_words", "text_key", "segments"])
+                [*batch.columns[:2], pa.array(counts, pa.int64()), pa.array(keys, pa.string()),
+                 pa.ListArray.from_arrays(offsets, items)], ["doc_id", "row_key", "n_words", "text_key", "segments"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        scanned, f"doc_id {kind}, n_words long, text_key string, segments array<{SEGMENT}>")
+    return docs.select("doc_id", "row_key", "text").mapInArrow(
+        scanned, f"doc_id {kind}, row_key long, n_words long, text_key string, segments array<{SEGMENT}>")
 
 
 def _window_hashes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -159,17 +159,17 @@ def _window_hashes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
 def reference_links(segments: DataFrame, texts: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id`` and ``reference`` (an earlier document that is the first with some of its windows).
 
-    ``segments`` (doc_id, anchor, content, first, last) are those whose anchor
-    several documents have, ``texts`` (doc_id, text) their documents.
+    ``segments`` (doc_id, row_key, anchor, content, first, last) are those whose
+    anchor several documents have, ``texts`` (doc_id, row_key, text) their documents.
     """
     content = ["anchor", "content"]
-    owners = stored(segments.groupBy(*content).agg(F.min(F.struct("doc_id", "first", "last")).alias("owner"))
+    owners = stored(segments.groupBy(*content).agg(F.min(F.struct("doc_id", "row_key", "first", "last")).alias("owner"))
                     .select(*content, "owner.*"), "segment-owners")
     copies = (segments.select("doc_id", *content).join(owners.select(*content, F.col("doc_id").alias("reference")), content)
               .where("reference < doc_id").select("doc_id", "reference").distinct())
     kind = texts.schema["doc_id"].dataType.simpleString()
-    wanted = owners.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    windows = stored(texts.join(wanted, "doc_id").select("doc_id", "text", "spans").mapInArrow(
+    wanted = owners.groupBy("doc_id", "row_key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    windows = stored(texts.join(wanted, ["doc_id", "row_key"]).select("doc_id", "text", "spans").mapInArrow(
         lambda batches: _window_hashes(batches, window), f"doc_id {kind}, window_hash long"), "window-hashes")
     first = (windows.groupBy("window_hash").agg(F.min("doc_id").alias("reference"), F.max("doc_id").alias("other"))
              .where("reference < other").drop("other"))
@@ -186,7 +186,7 @@ def _matched(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFr
             if reference != shard:
                 shard, automaton = reference, SuffixAutomaton(reference.encode().split())
             spans.append([{"start": a, "end": b} for a, b in automaton.spans(text.encode().split(), window)])
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "spans": spans})
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "row_key": batch["row_key"], "spans": spans})
 
 
 def _shards(text: pd.Series, window: int) -> pd.Series:
@@ -198,12 +198,15 @@ def _shards(text: pd.Series, window: int) -> pd.Series:
 
 
 def repeated_spans(docs: DataFrame, scanned: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``doc_id, text, spans``: the word spans to remove from each document that has any."""
-    segments = scanned.where("doc_id is not null").select("doc_id", F.explode("segments").alias("s")).select("doc_id", "s.*")
+    """``doc_id, row_key, text, spans``: the word spans to remove from each document that has any."""
+    segments = (scanned.where("doc_id is not null").select("doc_id", "row_key", F.explode("segments").alias("s"))
+                .select("doc_id", "row_key", "s.*"))
     anchors = (segments.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
                .where("least < most").select("anchor"))
     shared = stored(segments.join(anchors, "anchor"), "shared-segments")
-    texts = stored(docs.select("doc_id", "text").join(shared.select("doc_id").distinct(), "doc_id"), "shared-texts")
+    texts = stored(docs.select("doc_id", "row_key", "text")
+                   .join(shared.select("doc_id", "row_key").distinct(), ["doc_id", "row_key"])
+                   .dropDuplicates(["doc_id", "row_key"]), "shared-texts")
     links = stored(reference_links(shared, texts, window), "reference-links")
 
     shards = F.pandas_udf(lambda text: _shards(text, window), "array<string>")
@@ -211,12 +214,12 @@ def repeated_spans(docs: DataFrame, scanned: DataFrame, window: int = WINDOW) ->
                   .select(F.col("doc_id").alias("reference"), F.posexplode(shards("text")).alias("shard", "shard_text")))
     kind = docs.schema["doc_id"].dataType.simpleString()
     spans = (links.join(texts, "doc_id").join(references, "reference").sortWithinPartitions("reference", "shard")
-             .select("doc_id", "text", "shard_text")
+             .select("doc_id", "row_key", "text", "shard_text")
              .mapInPandas(lambda batches: _matched(batches, window),
-                          f"doc_id {kind}, spans array<struct<start:int,end:int>>")
+                          f"doc_id {kind}, row_key long, spans array<struct<start:int,end:int>>")
              .where(F.size("spans") > 0)
-             .groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans")))
-    return texts.join(spans, "doc_id")
+             .groupBy("doc_id", "row_key").agg(F.flatten(F.collect_list("spans")).alias("spans")))
+    return texts.join(spans, ["doc_id", "row_key"])
 
 
 def _without(words: list[bytes], spans: list[dict]) -> list[bytes]:
@@ -235,7 +238,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     have no words.  Rows without an id are kept whole and are no reference;
     rows that share an id do not count as earlier than each other.
     """
-    source = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    # The hash of the text tells rows apart that share an id.
+    source = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("row_key"), F.col(text_column).alias("text"))
     scanned = stored(scan(source, window), "segments")
 
     def cleaned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

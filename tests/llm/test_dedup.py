@@ -47,6 +47,13 @@ def test_repeats_match_brute_force(docs):
         assert row.kept_key == hashlib.sha256(kept.encode()).hexdigest()
 
 
+def test_texts_that_share_an_id_are_told_apart(docs):
+    words = [f"w{i}" for i in range(200)]
+    rows = [(1, " ".join(words)), (1, "short"), (1, None), (2, " ".join(words[100:170])), (2, " ".join(words[20:180])), (2, "other")]
+    got = sorted((r.doc_id, r.n_words, r.n_removed) for r in substring_dedup.remove_repeats(docs(*rows)).collect())
+    assert got == [(1, 0, 0), (1, 1, 0), (1, 200, 0), (2, 1, 0), (2, 70, 70), (2, 160, 160)]
+
+
 def test_long_references_are_sharded(docs, monkeypatch):
     monkeypatch.setattr(substring_dedup, "SHARD_WORDS", 60)
     words = [f"w{i}" for i in range(300)]
@@ -104,11 +111,18 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
 
 
+def test_a_text_goes_only_if_another_of_its_group_stays(docs):
+    rows = [(1, "the first text of all"), (1, "quite another text here"), (2, "a third text stands alone"), (1, "The First text of all"),
+            (3, "quite another text here"), (2, "a third text stands alone"), (4, "A third text stands alone")]
+    kept = sorted((r.doc_id, r.text.lower()) for r in simhash.keep_one_of_each(docs(*rows)).collect())
+    assert kept == [(1, "quite another text here"), (1, "the first text of all"), (2, "a third text stands alone")]
+
+
 def test_near_duplicates_of_odd_rows(docs, odd_rows):
     got = simhash.near_duplicates(docs(*odd_rows)).collect()
     assert len(got) == len(odd_rows)
     assert {r.component_id for r in got if r.doc_id in (1, 2, 3)} == {1}
     assert [r.component_id for r in got if r.doc_id is None] == [4]
     kept = simhash.keep_one_of_each(docs(*odd_rows))
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 5, 6]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 4, 5, 6]
     assert simhash.near_duplicates(docs()).count() == 0
