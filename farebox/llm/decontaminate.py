@@ -7,8 +7,6 @@ word by word.  All steps are Spark expressions.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,16 +24,19 @@ def normalised_words(text: Column) -> Column:
     return F.array_remove(F.split(lowered, SEPARATORS), "")
 
 
-def _with_run_hashes(words: Column, length: int) -> Column:
-    """One row with ``words`` and ``hashes``, the hash of every run of ``length`` words in order.
+def _with_run_hashes(words: Column, lengths: list[int]) -> Column:
+    """One row with ``words``, and in ``hashes`` for each of ``lengths`` the hash of every run of so many words in order.
 
     The outer lambda names the words, so that a text is split once and not
     again for each of its runs.
     """
-    def hashed(named: Column) -> Column:
+    def of(named: Column, length: int) -> Column:
         starts = F.when(F.size(named) >= length, F.sequence(F.lit(1), F.size(named) - (length - 1)))
-        return F.struct(named.alias("words"),
+        return F.struct(F.lit(length).alias("length"),
                         F.transform(starts, lambda at: F.xxhash64(F.slice(named, at, length))).alias("hashes"))
+
+    def hashed(named: Column) -> Column:
+        return F.struct(named.alias("words"), F.array(*(of(named, length) for length in lengths)).alias("runs"))
     return F.inline(F.transform(F.array(words), hashed))
 
 
@@ -43,11 +44,12 @@ def benchmark_windows(benchmark: DataFrame, item_column: str = "item_id", text_c
                       window: int = WINDOW) -> DataFrame:
     """Distinct word runs (``run``, ``length``, ``run_hash``) with the ``items`` that hold them.
 
-    An item shorter than ``window`` words is one run; one without words has none.
+    An item shorter than ``window`` words is one run; one without words has
+    none.  The runs of an item without an id count, but it is not listed.
     """
     items = (benchmark.select(F.col(item_column).cast("string").alias("item"),
                               normalised_words(F.col(text_column)).alias("words"))
-             .where((F.size("words") > 0) & F.col("item").isNotNull())
+             .where(F.size("words") > 0)
              .withColumn("length", F.least(F.lit(window), F.size("words"))))
     runs = items.select("item", "length", F.explode(F.expr(
         "transform(sequence(1, size(words) - length + 1), at -> slice(words, at, length))")).alias("run"))
@@ -70,17 +72,15 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_column: str
     # The window itself, and the lengths of items that are shorter.
     lengths = [r.length for r in runs.select("length").distinct().collect()] or [window]
 
-    def hits(length: int) -> DataFrame:
-        windows = (docs.select(*_row_key(id_column, text_column),
-                               _with_run_hashes(normalised_words(F.col(text_column)), length))
-                   .select("doc_id", "text_key", "words", F.posexplode("hashes").alias("at", "run_hash")))
-        known = runs.where(F.col("length") == length).drop("length")
-        return (lookup_join(windows, known, "run_hash", "inner")
-                .where(F.slice("words", F.col("at") + 1, length) == F.col("run"))
-                .select("doc_id", "text_key", "at", F.lit(length).alias("length"), "items"))
+    windows = (docs.select(*_row_key(id_column, text_column),
+                           _with_run_hashes(normalised_words(F.col(text_column)), sorted(lengths)))
+               .select("doc_id", "text_key", "words", F.explode("runs").alias("run"))
+               .select("doc_id", "text_key", "words", "run.length", F.posexplode("run.hashes").alias("at", "run_hash")))
+    hits = (lookup_join(windows, runs, ["run_hash", "length"], "inner")
+            .where(F.expr("slice(words, at + 1, length)") == F.col("run")))
 
     covered = F.flatten(F.transform("windows", lambda w: F.sequence(w["at"], w["at"] + w["length"] - 1)))
-    return (reduce(DataFrame.union, map(hits, sorted(lengths))).groupBy("doc_id", "text_key")
+    return (hits.groupBy("doc_id", "text_key")
             .agg(F.collect_set(F.struct("at", "length")).alias("windows"),
                  F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
             .select("doc_id", "text_key", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"), "items"))

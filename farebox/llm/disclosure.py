@@ -36,6 +36,10 @@ MIN_PROBABILITY = 0.5
 MIN_BITS = 4.0
 
 
+# Matches whose places are added up together; each step of a fold copies what it has gathered.
+BLOCK = 128
+
+
 def _matches(text: Column, kind: str, pattern: str, terms: Column | None = None) -> Column:
     """Spans of all matches, in code points; the text between matches gives their places.
 
@@ -53,8 +57,19 @@ def _matches(text: Column, kind: str, pattern: str, terms: Column | None = None)
             longer = F.when(F.array_contains(terms, F.lower(piece["hit"])), longer).otherwise(seen["spans"])
         return F.when(piece["hit"].isNull(), seen).otherwise(F.struct(end.alias("at"), longer.alias("spans")))
 
+    def shifted(seen: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: F.struct(
+            s["kind"].alias("kind"), (s["start"] + seen["at"]).alias("start"), (s["end"] + seen["at"]).alias("end"),
+            s["value"].alias("value")))
+        return F.struct((seen["at"] + block["at"]).alias("at"), F.array_append(seen["spans"], moved).alias("spans"))
+
+    def blocks(named: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(named), F.lit(BLOCK))
+        return F.transform(starts, lambda at: F.aggregate(F.slice(named, at, BLOCK), none, place))
+
     none = F.expr(f"named_struct('at', 0, 'spans', cast(array() as array<{SPAN}>))")
-    return F.aggregate(pieces, none, place, lambda seen: seen["spans"])
+    start = F.expr(f"named_struct('at', 0, 'spans', cast(array() as array<array<{SPAN}>>))")
+    return F.aggregate(F.flatten(F.transform(F.array(pieces), blocks)), start, shifted, lambda seen: F.flatten(seen["spans"]))
 
 
 def _digits(value: Column) -> Column:

@@ -35,6 +35,9 @@ def test_contamination_is_found_word_by_word(docs, spark):
             (5, None)]
     got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in decontaminate.find_contamination(docs(*rows), bench).collect()}
     assert got == {1: (16, 14, ["1", "10"]), 2: (13, 13, ["1", "10"]), 3: (3, 0, []), 4: (6, 4, ["2"]), 5: (0, 0, [])}
+    nameless = spark.createDataFrame([(None, item), (None, "short item")], "item_id long, text string")
+    got = {r.doc_id: (r.n_hit, r["items"]) for r in decontaminate.find_contamination(docs(*rows), nameless).collect()}
+    assert got == {1: (14, []), 2: (13, []), 3: (0, []), 4: (4, []), 5: (0, [])}
     kept = decontaminate.without_contaminated(docs(*rows), bench)
     assert sorted(r.doc_id for r in kept.collect()) == [3, 5] and kept.columns == ["doc_id", "text", "source"]
 
@@ -59,6 +62,14 @@ def test_entities(docs):
     assert found[2] == []
 
 
+def test_long_lists_of_entities(docs):
+    # Made-up addresses; the time must not grow with the square of their number.
+    addresses = [f"{i % 250}.{i // 250}.1.2" for i in range(12_000)]
+    text = "é " + " ".join(addresses)
+    found = disclosure.find_disclosures(docs((1, text))).first()
+    assert [text[s["start"]:s["end"]] for s in found.spans] == addresses
+
+
 def test_terms_that_reveal_an_entity_are_removed(docs):
     # Made-up names and addresses.
     rows = [(i, f"story {'abcdefgh'[i]} tells that Zorblax wrote jx{9}@mail.example.com from place {'stuvwxyz'[i]}") for i in range(5)]
