@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.operators.relational import lookup_join, previous_in_order
+from farebox.operators.ordered import with_neighbour
+from farebox.operators.relational import lookup_join
 
 
 def _c(c) -> Column:
@@ -179,12 +180,15 @@ def check_expression(df: DataFrame, expression: str | Column, col: str | None =
 
 
 def check_exclusive_ranges(df: DataFrame, lower: str, upper: str, partition_by: list[str] = (),
-                           gaps: str = "allowed", zero_length_range_allowed: bool = False) -> DataFrame:
+                           gaps: str = "allowed", zero_length_range_allowed: bool = False,
+                           busy_keys: bool = False) -> DataFrame:
     """Ranges that are inverted, have a NULL bound, or overlap the next one.
 
     Within each partition ranges are ordered by (lower, upper).  ``gaps``
     ``allowed``, ``not_allowed`` or ``required`` make ``upper`` compare
-    ``<=``, ``=`` or ``<`` with the next range's ``lower``.
+    ``<=``, ``=`` or ``<`` with the next range's ``lower``.  With ``busy_keys``
+    a partition's ranges are dealt over several tasks, which costs a stored
+    copy of ``df``.
     """
     order = [F.col(lower), F.col(upper)]
     w = Window.partitionBy(*partition_by).orderBy(*order)
@@ -200,7 +204,11 @@ def check_exclusive_ranges(df: DataFrame, lower: str, upper: str, partition_by:
         next_ok = up < F.col("_next")
     else:
         raise ValueError(f"gaps must be allowed, not_allowed or required, not {gaps!r}")
-    staged = df.withColumn("_next", nxt).withColumn("_last", is_last)
+    if busy_keys:
+        found = with_neighbour(df.withColumn("_lower", F.struct(lower)), "_lower", "_found", [lower, upper], partition_by, following=True)
+        staged = found.select(*df.columns, F.col(f"_found.{lower}").alias("_next"), F.col("_found").isNull().alias("_last"))
+    else:
+        staged = df.withColumn("_next", nxt).withColumn("_last", is_last)
     valid = F.coalesce(inverted_ok & (next_ok | F.col("_last")), F.lit(False))
     return staged.where(~valid).drop("_next", "_last")
 
@@ -272,7 +280,7 @@ def check_sequential_values(df: DataFrame, col: str, interval: int = 1, datepart
         staged = df.select(*group_by, col).withColumn("previous", F.lag(col).over(w))
     else:
         # Ungrouped, the order spans the whole table: split it by value ranges.
-        staged = previous_in_order(df.select(col), col, "previous")
+        staged = with_neighbour(df.select(col), col, "previous", [col])
     if datepart is None:
         expected = F.col("previous") + F.lit(interval)
     elif datepart == "month":

@@ -211,36 +211,3 @@ def star(df: DataFrame, exclude: list[str] = (), prefix: str = "", suffix: str =
 def fill_missing(df: DataFrame, value=0, columns: list[str] | None = None) -> DataFrame:
     """Replace missing numbers with ``value`` (all numeric columns by default)."""
     return df.na.fill(value, subset=columns)
-
-
-def previous_in_order(df: DataFrame, col: str, name: str = "previous", buckets: int = 64) -> DataFrame:
-    """Add the previous value of ``col`` in ascending order over the whole frame.
-
-    A window without partitions would sort every row in one task.  Instead
-    the values are cut into ranges at approximate quantiles (only the cut
-    points reach the driver), the lag runs inside each range, and the first
-    row of a range takes the largest value of the nearest non-empty range
-    before it, from a table with one row per range.  NULLs sort first.
-    """
-    dtype = df.schema[col].dataType.typeName()
-    c = F.col(col)
-    if dtype == "date":
-        ordinal = F.unix_date(c).cast("double")
-    elif dtype.startswith("timestamp"):
-        ordinal = F.unix_micros(c.cast("timestamp")).cast("double")
-    else:
-        ordinal = c.cast("double")
-    staged = df.withColumn("_ord", ordinal)
-    cuts = sorted(set(staged.approxQuantile("_ord", [i / buckets for i in range(1, buckets)], 0.001)))
-    bucket = F.lit(0)
-    for cut in cuts:
-        bucket = bucket + (F.col("_ord") > F.lit(cut)).cast("int")
-    staged = staged.withColumn("_bucket", F.when(F.col("_ord").isNull(), F.lit(-1)).otherwise(bucket))
-    inside = F.lag(col).over(Window.partitionBy("_bucket").orderBy(F.col(col).asc_nulls_first()))
-    tops = staged.groupBy("_bucket").agg(F.max(col).alias("_top"))
-    carry = tops.select("_bucket", F.lag("_top").over(Window.orderBy("_bucket")).alias("_carry"))
-    first = F.row_number().over(Window.partitionBy("_bucket").orderBy(F.col(col).asc_nulls_first())) == 1
-    out = (staged.withColumn("_inside", inside).withColumn("_first", first)
-           .join(F.broadcast(carry), "_bucket", "left"))
-    return (out.withColumn(name, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_inside")))
-            .drop("_ord", "_bucket", "_inside", "_first", "_carry"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators import relational as R
 from farebox.operators import reshape as S
+from farebox.operators.ordered import with_neighbour
 from tests.conftest import canon
 
 
@@ -161,7 +162,7 @@ def test_previous_in_order_equals_global_lag(spark):
     rnd = random.Random(5)
     rows = [(rnd.choice([None] + list(range(50))),) for _ in range(2000)]
     df = spark.createDataFrame(rows, "v int")
-    got = canon([(r.v, r.previous) for r in R.previous_in_order(df, "v", buckets=8).collect() if r.v is not None])
+    got = canon([(r.v, r.previous) for r in with_neighbour(df, "v", "previous", ["v"]).collect() if r.v is not None])
     vals = sorted((r[0] for r in rows), key=lambda v: (v is not None, v if v is not None else 0))
     want = canon([(v, vals[i - 1] if i else None) for i, v in enumerate(vals) if v is not None])
     assert got == want
