@@ -51,6 +51,22 @@ def merge_insert_new(spark: SparkSession, target_path: str, source: DataFrame, k
     return spark.read.parquet(target_path)
 
 
+def merge_insert_partitions(target_path: str, source: DataFrame, key: str, partition_col: str) -> None:
+    """Append source rows whose ``key`` the target lacks to a folder partitioned by ``partition_col``.
+
+    The partition column must follow from the key, so only the partitions that
+    the source touches are compared.  A repeated merge adds nothing.  The
+    source is not deduplicated.
+    """
+    spark = source.sparkSession
+    new_rows = source
+    if path_exists(spark, target_path):
+        touched = [r[0] for r in source.select(partition_col).distinct().collect()]
+        stored = spark.read.schema(source.schema).parquet(target_path).where(_in_values(partition_col, touched))
+        new_rows = source.join(stored.select(key).distinct(), key, "left_anti").select(*source.columns)
+    (_laid_out(new_rows, partition_col, [key]).write.mode("append").partitionBy(partition_col).parquet(target_path))
+
+
 def first_delivery(rows: DataFrame, key: str, period: str) -> DataFrame:
     """Rows from the earliest ``period`` in which their ``key`` occurs.
 

@@ -40,6 +40,16 @@ def publish_trip_messages(spark: SparkSession, root: str) -> DataFrame:
     return with_sequence(sent).select(F.col("seq").cast("bigint"), "value")
 
 
+def raw_message_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The message table under ``root`` as a file stream from the earliest offset."""
+    path = table_path(root, "trip_messages")
+    if is_folder(spark, path):
+        return read_message_stream(spark, path)
+    # A stream reads folders only, so a single file is picked by its name.
+    folder, name = path.rsplit("/", 1)
+    return read_message_stream(spark, folder, glob=name)
+
+
 def message_stream(spark: SparkSession, root: str, source: DataFrame | None = None) -> DataFrame:
     """Parsed messages as a stream from the earliest offset.
 
@@ -47,14 +57,7 @@ def message_stream(spark: SparkSession, root: str, source: DataFrame | None = No
     such as a Kafka topic from ``read_message_stream``; by default the
     message table under ``root`` is read as a file stream.
     """
-    if source is None:
-        path = table_path(root, "trip_messages")
-        if is_folder(spark, path):
-            source = read_message_stream(spark, path)
-        else:  # a stream reads folders only, so a single file is picked by its name
-            folder, name = path.rsplit("/", 1)
-            source = read_message_stream(spark, folder, glob=name)
-    return parse_trip_message(source, keep=["msg_id"])
+    return parse_trip_message(source or raw_message_stream(spark, root), keep=["msg_id"])
 
 
 def parsed_messages(spark: SparkSession, root: str) -> DataFrame:

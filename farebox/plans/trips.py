@@ -570,9 +570,9 @@ def fingerprint_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 BLANK_TO_NULL_GREEN_SQL = """
-SELECT NULLIF(VendorID, '') AS VendorID, lpep_pickup_datetime, NULLIF(store_and_fwd_flag, '') AS store_and_fwd_flag,
-       NULLIF(RatecodeID, '') AS RatecodeID, NULLIF(PULocationID, '') AS PULocationID,
-       NULLIF(DOLocationID, '') AS DOLocationID, fare_amount, NULLIF(source_file, '') AS source_file
+SELECT * REPLACE (NULLIF(VendorID, '') AS VendorID, NULLIF(store_and_fwd_flag, '') AS store_and_fwd_flag,
+                  NULLIF(RatecodeID, '') AS RatecodeID, NULLIF(PULocationID, '') AS PULocationID,
+                  NULLIF(DOLocationID, '') AS DOLocationID, NULLIF(source_file, '') AS source_file)
 FROM green_trips
 """
 
@@ -586,9 +586,7 @@ def blank_to_null(df: DataFrame) -> DataFrame:
 
 def blank_to_null_green(spark: SparkSession, root: str) -> DataFrame:
     """Green trips with empty strings turned into NULL, columns in order."""
-    out = blank_to_null(green(spark, root))
-    return out.select("VendorID", "lpep_pickup_datetime", "store_and_fwd_flag", "RatecodeID", "PULocationID",
-                      "DOLocationID", "fare_amount", "source_file")
+    return blank_to_null(green(spark, root))
 
 
 UNION_TRIP_SERVICES_SQL = """

@@ -2,10 +2,15 @@
 
 import pytest
 
-from farebox.plans import api, checks, indicators, loading, reports, staging, stream_jobs, trips
+from farebox.plans import api, checks, fleet, indicators, loading, reports, staging, stream_jobs, stream_loads, trips
 from tests.conftest import canon
 
 PAIRS = [
+    (fleet.hourly_trips_under_way, fleet.HOURLY_TRIPS_UNDER_WAY_SQL),
+    (fleet.zone_travel_times, fleet.ZONE_TRAVEL_TIMES_SQL),
+    (stream_loads.stream_load_trips, stream_loads.STREAM_LOAD_TRIPS_SQL),
+    (stream_loads.stream_zone_revenue, stream_loads.STREAM_ZONE_REVENUE_SQL),
+    (stream_loads.stream_lateness_profile, stream_loads.STREAM_LATENESS_PROFILE_SQL),
     (reports.fhv_base_skew_report, reports.FHV_BASE_SKEW_REPORT_SQL),
     (reports.fhv_zone_coverage, reports.FHV_ZONE_COVERAGE_SQL),
     (reports.borough_quarter_revenue, reports.BOROUGH_QUARTER_REVENUE_SQL),
