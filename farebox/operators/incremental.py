@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators.relational import lookup_join
-from farebox.operators.tables import path_exists, replace_from_itself
+from farebox.operators.tables import path_exists, point_partitions, replace_from_itself
 from farebox.session import cut_lineage
 
 
@@ -236,17 +236,10 @@ def _laid_out(rows: DataFrame, partition_col: str | None, spread: list[str]) ->
     return rows.repartitionByRange(n, partition_col, *spread)
 
 
-def _overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, partition_col: str | None = None,
+def _overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, partition_col: str,
                           spread: list[str] = ()) -> None:
-    """Replace exactly the partitions that ``rows`` touch."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        laid = _laid_out(rows, partition_col, list(spread))
-        laid.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(key, previous)
+    """Replace exactly the partitions that ``rows`` touch; the old ones stay readable until then."""
+    point_partitions(spark, table, _laid_out(rows, partition_col, list(spread)), partition_col)
 
 
 def delete_insert_partitions(spark: SparkSession, table: str, source: DataFrame, partition_col: str) -> DataFrame:

@@ -157,6 +157,7 @@ def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
 
 
 _DAYS = {"day": 1, "week": 7}
+MONDAY = dt.date(1970, 1, 5)
 _MONTHS = {"month": 1, "quarter": 3, "year": 12}
 _MINUTES = {"minute": 1, "hour": 60}
 
@@ -165,10 +166,12 @@ def date_spine(spark: SparkSession, datepart: str, start: dt.date, end: dt.date)
     """One ``date_<datepart>`` row per period from ``start``; ``end`` excluded.
 
     Hours and minutes are times without a zone and take dates (midnight) or
-    datetimes as bounds; the other periods are dates.
+    datetimes as bounds; the other periods are dates.  The number of rows is
+    the number of period boundaries between the bounds; weeks begin on Monday.
     """
     if datepart in _DAYS:
-        n = (end - start).days // _DAYS[datepart]
+        first, last = ((day - MONDAY).days // _DAYS[datepart] for day in (start, end))
+        n = last - first
     elif datepart in _MONTHS:
         size = _MONTHS[datepart]
         n = (end.year * 12 + end.month - 1) // size - (start.year * 12 + start.month - 1) // size

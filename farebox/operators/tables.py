@@ -7,10 +7,19 @@ task or a lost executor leaves no partial files behind.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.session import cut_lineage
+from farebox.sources.files import list_files
+
+# Name that Spark gives the partition without a value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -61,14 +70,52 @@ def append_table(df: DataFrame, path: str) -> DataFrame:
 def truncate_insert(df: DataFrame, table: str) -> DataFrame:
     """Replace the rows of a catalog table but keep its definition.
 
-    Columns are matched by name and written in the table's order.
+    Columns are matched by name and written in the table's order.  All old
+    rows go, also from partitions that ``df`` has no row for.
     """
     spark = df.sparkSession
-    cols = spark.table(table).columns
-    df.select(*cols).write.insertInto(table, overwrite=True)
+    with overwrite_mode(spark, "static"):
+        df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
     return spark.table(table)
 
 
+@contextmanager
+def overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
+    """Hold the session's partition overwrite mode for inserts into catalog tables, which take no option for it."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, mode)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    """Folder of a catalog table."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
+    return details.where("col_name = 'Location'").first().data_type
+
+
+def point_partitions(spark: SparkSession, table: str, rows: DataFrame, partition_col: str) -> None:
+    """Replace the partitions of ``table`` that ``rows`` touch, by new folders that the table is then pointed to.
+
+    Readers see a partition's old rows until its new ones are complete, and a
+    job that stops while it writes leaves the table as it was.  The folders lie
+    under a hidden folder of the table, so a search for partitions does not
+    bring old rows back.
+    """
+    folder = f"{table_location(spark, table)}/_versions/{uuid.uuid4().hex}"
+    rows.select(*spark.table(table).columns).write.partitionBy(partition_col).parquet(folder)
+    paths = list_files(spark, folder, "*.parquet").select(F.regexp_extract("path", r"/([^/]+)/[^/]+$", 1).alias("part")).distinct()
+    for part in sorted(r.part for r in paths.collect()):
+        value = unquote(part.split("=", 1)[1])
+        spec = f"PARTITION ({partition_col} = {'null' if value == NULL_PARTITION else repr(value)})"
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {spec} LOCATION '{folder}/{part}'")
+        spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION '{folder}/{part}'")
+    spark.catalog.refreshTable(table)
+
+
 def register_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a DataFrame to SQL under ``name`` without storing it."""
     df.createOrReplaceTempView(name)

@@ -113,7 +113,8 @@ def backfill_months(spark: SparkSession, rows: DataFrame, columns: list[tuple[st
 
 def backfill_yellow_year(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
     """Backfill the twelve monthly yellow files of a year into an empty table."""
-    rows = yellow(spark, root).where(file_month("source_file").startswith(f"{year:04d}-"))
+    # A prefix of the name is a filter that the scan applies to its row groups.
+    rows = yellow(spark, root).where(F.col("source_file").startswith(f"yellow_tripdata_{year:04d}-"))
     table, folder = run_table(spark, "yellow_tripdata_backfill")
     out = backfill_months(spark, rows, YELLOW_COLUMNS, YELLOW_FINGERPRINT, table, f"{folder}/table")
     return out.select("unique_row_id", "filename", "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime",

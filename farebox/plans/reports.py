@@ -203,3 +203,81 @@ def hourly_demand_change(spark: SparkSession, root: str, start: str = "2024-03-0
                            F.col("trips").alias("trips_week_before"))
     filled = spine.join(counts, "date_hour", "left").join(before, "date_hour", "left").na.fill(0)
     return filled.withColumn("change", F.col("trips") - F.col("trips_week_before"))
+
+
+INDICATOR_EQUITY_GAPS_SQL = f"""
+WITH rates AS (SELECT country_code, indicator_code, year,
+    AVG(rate_pct) FILTER (WHERE residence_type = 'U' AND wealth_quintile = '_T') AS urban,
+    AVG(rate_pct) FILTER (WHERE residence_type = 'R' AND wealth_quintile = '_T') AS rural,
+    AVG(rate_pct) FILTER (WHERE residence_type = '_T' AND wealth_quintile = 'Q1') AS poorest,
+    AVG(rate_pct) FILTER (WHERE residence_type = '_T' AND wealth_quintile = 'Q5') AS richest
+  FROM ({STAGE_INDICATORS_SQL}) GROUP BY 1, 2, 3),
+r AS (SELECT * FROM rates WHERE urban IS NOT NULL AND rural IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY country_code, indicator_code ORDER BY year DESC) = 1),
+w AS (SELECT * FROM rates WHERE poorest IS NOT NULL AND richest IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY country_code, indicator_code ORDER BY year DESC) = 1)
+SELECT a.country_code, a.indicator_code, r.year AS residence_year, round(r.urban, 6) AS urban_rate, round(r.rural, 6) AS rural_rate,
+       round(r.urban - r.rural, 6) AS residence_gap, w.year AS wealth_year, round(w.poorest, 6) AS poorest_rate,
+       round(w.richest, 6) AS richest_rate, round(w.richest - w.poorest, 6) AS wealth_gap
+FROM (SELECT DISTINCT country_code, indicator_code FROM rates) a
+LEFT JOIN r ON r.country_code = a.country_code AND r.indicator_code = a.indicator_code
+LEFT JOIN w ON w.country_code = a.country_code AND w.indicator_code = a.indicator_code
+"""
+
+
+def indicator_equity_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Gap between town and countryside, and between the richest and the poorest, per country and indicator.
+
+    Each gap comes from the latest year in which both of its groups have a
+    rate; a country without such a year keeps its row.
+    """
+    def rate(residence: str, wealth: str) -> F.Column:
+        return F.avg(F.when((F.col("residence_type") == residence) & (F.col("wealth_quintile") == wealth), F.col("rate_pct")))
+    rates = stage_indicators(spark, root).groupBy("country_code", "indicator_code", F.col("year").cast("long").alias("year")).agg(
+        rate("U", "_T").alias("urban"), rate("R", "_T").alias("rural"), rate("_T", "Q1").alias("poorest"), rate("_T", "Q5").alias("richest"))
+
+    def latest(low: str, high: str) -> F.Column:
+        both = F.col(low).isNotNull() & F.col(high).isNotNull()
+        return F.max(F.when(both, F.struct("year", F.col(low).alias("low"), F.col(high).alias("high"))))
+    found = rates.groupBy("country_code", "indicator_code").agg(latest("rural", "urban").alias("r"), latest("poorest", "richest").alias("w"))
+
+    def rounded(value: F.Column, name: str) -> F.Column:
+        return F.round(value, 6).alias(name)
+    return found.select(
+        "country_code", "indicator_code", F.col("r.year").alias("residence_year"), rounded(F.col("r.high"), "urban_rate"),
+        rounded(F.col("r.low"), "rural_rate"), rounded(F.col("r.high") - F.col("r.low"), "residence_gap"),
+        F.col("w.year").alias("wealth_year"), rounded(F.col("w.low"), "poorest_rate"), rounded(F.col("w.high"), "richest_rate"),
+        rounded(F.col("w.high") - F.col("w.low"), "wealth_gap"))
+
+
+# Trips in a group whose median is trusted.
+MIN_LIKE_TRIPS = 5
+
+
+def estimate_trip_fares(spark: SparkSession, root: str, learn_until: str = "2024-10", estimate_from: str = "2024-11",
+                        estimate_until: str = "2024-12") -> DataFrame:
+    """What each trip of the later files should cost, by the trips of the earlier ones.
+
+    The estimate is the median fare of trips with the same rate code and about
+    the same distance and duration; without enough of them, of trips with about
+    the same distance, and then of all trips.  No amount of the estimated trip
+    is looked at.
+    """
+    trips = yellow(spark, root)
+    month = file_month("source_file")
+    minutes = F.timestamp_diff("SECOND", F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")) / 60
+    # Classes grow with the distance and the duration, as the fares of a class then differ by about the same share.
+    classed = trips.withColumn("_rate", F.coalesce("RatecodeID", F.lit(0))).withColumn(
+        "_distance", F.round(F.log1p(F.greatest(F.coalesce("trip_distance", F.lit(0.0)), F.lit(0.0))) * 12)).withColumn(
+        "_duration", F.round(F.log1p(F.greatest(F.coalesce(minutes, F.lit(0.0)), F.lit(0.0))) * 4))
+    known = classed.where((month >= "2024-01") & (month <= learn_until) & (F.col("fare_amount") > 0))
+    overall = known.agg(F.percentile_approx("fare_amount", 0.5)).first()[0] or 0.0
+    result = classed.where(month.between(estimate_from, estimate_until))
+    levels = [["_rate", "_distance", "_duration"], ["_rate", "_distance"], ["_distance"]]
+    for i, keys in enumerate(levels):
+        medians = (known.groupBy(*keys).agg(F.count("*").alias("_n"), F.percentile_approx("fare_amount", 0.5).alias(f"_fare{i}"))
+                   .where(F.col("_n") >= MIN_LIKE_TRIPS).drop("_n"))
+        result = lookup_join(result, medians, keys, "left")
+    return result.select("source_file", "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID",
+                         "trip_distance", "RatecodeID", "fare_amount",
+                         F.coalesce(*(f"_fare{i}" for i in range(len(levels))), F.lit(overall)).alias("expected_fare"))

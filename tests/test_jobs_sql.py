@@ -6,6 +6,7 @@ from farebox.plans import api, checks, fleet, indicators, loading, reports, stag
 from tests.conftest import canon
 
 PAIRS = [
+    (reports.indicator_equity_gaps, reports.INDICATOR_EQUITY_GAPS_SQL),
     (fleet.hourly_trips_under_way, fleet.HOURLY_TRIPS_UNDER_WAY_SQL),
     (fleet.zone_travel_times, fleet.ZONE_TRAVEL_TIMES_SQL),
     (stream_loads.stream_load_trips, stream_loads.STREAM_LOAD_TRIPS_SQL),
