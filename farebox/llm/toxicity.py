@@ -262,7 +262,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text_column: str = "text",
                  id_column: str = "doc_id", fit_rows: int = FIT_ROWS) -> ToxicityModel:
     """Learn the lexicon and the weights from at most ``fit_rows`` labelled documents.
 
-    Rows without a label are left out.  Without any toxic document the lexicon
+    Rows without a label are left out.  A text that is labelled both ways
+    counts as toxic.  Without any toxic document the lexicon
     is empty and every text gets the same low score.
     """
     drawn = (labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
@@ -271,7 +272,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text_column: str = "text",
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The drawn ids are at most ``fit_rows``, so they can be sent to every executor.
     sample = stored(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-                    .join(F.broadcast(drawn), "id").select("text", "label").dropDuplicates(["text"]).repartition(tasks),
+                    .join(F.broadcast(drawn), "id").groupBy("text").agg(F.max("label").alias("label")).repartition(tasks),
                     "toxicity-sample")
     toxic = sample.where("label = 1").count()
     precision = F.col("toxic") / (F.col("toxic") + F.col("other"))

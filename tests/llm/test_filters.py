@@ -138,6 +138,14 @@ def test_toxicity_learns_terms_and_forgives_quotes(docs, spark):
     assert sorted(r.doc_id for r in toxicity.without_toxic(docs(*tests), model).collect())[-3:] == [3, 4, 5]
 
 
+def test_conflicting_labels_are_settled(docs, spark):
+    # A made-up insult stands in for real ones; each text also occurs with the other label.
+    rows = [(i, f"you gromble {i % 40}") for i in range(80)] + [(100 + i, f"a friendly text {i}") for i in range(40)]
+    for order in (1, -1):
+        labels = spark.createDataFrame([(i, int(i < 40)) for i, _ in rows][::order], "doc_id long, toxic int")
+        assert "gromble" in toxicity.fit_toxicity(docs(*rows[::order]), labels).words
+
+
 def test_toxicity_of_odd_rows(docs, odd_rows, spark):
     model = toxicity.fit_toxicity(docs(*odd_rows), spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.score_toxicity(docs(*odd_rows), model).where("score < 0.5").count() == len(odd_rows)

@@ -22,6 +22,28 @@ def test_blocks_of_an_article():
     assert html_template.main_text(html, frozenset()) == "Tom & Jerry\nOne two three four\nFivesix\nlast"
 
 
+def test_furniture_inside_an_article():
+    for part in ('<div class="comment-list"><p>first!</p></div>', '<div class="site-ad">buy</div>', '<p id="cookie-notice">we use cookies</p>',
+                 '<p>One two<span class="advert">buy <span>now</span></span></p>', '<p>One<button><div>Click</div></button> two</p>'):
+        text = "" if "One" in part else "<p>One two</p>"
+        html = page(f"<article><p>The long story of the day</p>{text}{part}<p>three</p></article>")
+        assert html_template.main_text(html, frozenset()) == "The long story of the day\nOne two\nthree", part
+    assert html_template.main_text("<article><p>a <button>b</p><p>c</p></article>", frozenset()) == "a\nc"
+
+
+def test_deeply_nested_labels():
+    deep = "<div class='x'>" * 3000 + "story" + "</div>" * 3000
+    assert html_template.main_text(page(f"<div class='ad'>buy</div>{deep}"), frozenset()) == "story"
+    assert html_template.main_text(page("<div class='ad'>" * 3000 + "buy" + "</div>" * 3000 + "<p>a longer story</p>"), frozenset()) == "a longer story"
+
+
+def test_pages_that_occur_twice_keep_their_template(spark):
+    rows = [(i // 2, f"http://h.example/{i // 2}", page(f"<div><p>Read our daily letter</p></div><div><p>Story {i // 2} of day</p></div>"))
+            for i in range(16)]
+    got = html_template.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in got} == {f"Story {i} of day" for i in range(8)}
+
+
 def test_labels_of_the_page_do_not_hide_its_text():
     story = "<h1>News</h1><p>The long story of the day</p>"
     for html in (f'<body class="single no-sidebar">{story}', f'<body class="sidebar"><main id="form">{story}</main>',
