@@ -251,12 +251,15 @@ class WordTokens(dict):
         self[b""] = b""
 
     def _encode(self, words: list[bytes]) -> None:
-        texts = {word: word.decode("utf-8", "replace") for word in words}
-        plain = [word for word, text in texts.items() if LowerCaseWords.LETTERS.fullmatch(text)]
-        self.update(zip(plain, self.lower_case.encode(list(map(texts.__getitem__, plain)))))
-        words = [word for word in words if word not in self]
+        letters = LowerCaseWords.LETTERS.fullmatch
+        plain, others = {}, {}
+        # No word holds a line break.
+        for word, text in zip(words, b"\n".join(words).decode("utf-8", "replace").split("\n")):
+            (plain if letters(text) else others)[word] = text
+        self.update(zip(plain, self.lower_case.encode(list(plain.values()))))
+        words = list(others)
         groups = [words[at:at + self.GROUP] for at in range(0, len(words), self.GROUP)]
-        encoded = self.tokenizer.encode_batch([[texts[word] for word in group] for group in groups],
+        encoded = self.tokenizer.encode_batch([[others[word] for word in group] for group in groups],
                                               is_pretokenized=True, add_special_tokens=False)
         for group, encoding in zip(groups, encoded):
             ids = np.array(encoding.ids, "<u4").tobytes()

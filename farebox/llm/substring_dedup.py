@@ -205,8 +205,7 @@ def repeated_spans(docs: DataFrame, scanned: DataFrame, window: int = WINDOW) ->
                .where("least < most").select("anchor"))
     shared = stored(segments.join(anchors, "anchor"), "shared-segments")
     texts = stored(docs.select("doc_id", "row_key", "text")
-                   .join(shared.select("doc_id", "row_key").distinct(), ["doc_id", "row_key"])
-                   .dropDuplicates(["doc_id", "row_key"]), "shared-texts")
+                   .join(shared.select("doc_id", "row_key").distinct(), ["doc_id", "row_key"]), "shared-texts")
     links = stored(reference_links(shared, texts, window), "reference-links")
 
     shards = F.pandas_udf(lambda text: _shards(text, window), "array<string>")
@@ -219,7 +218,9 @@ def repeated_spans(docs: DataFrame, scanned: DataFrame, window: int = WINDOW) ->
                           f"doc_id {kind}, row_key long, spans array<struct<start:int,end:int>>")
              .where(F.size("spans") > 0)
              .groupBy("doc_id", "row_key").agg(F.flatten(F.collect_list("spans")).alias("spans")))
-    return texts.join(spans, ["doc_id", "row_key"])
+    # Texts are dealt out by id alone, as for the links, so that they are shuffled once.
+    same = F.col("row_key").bitwiseXOR(F.col("span_key")) == 0
+    return texts.join(spans.withColumnRenamed("row_key", "span_key"), "doc_id").where(same).drop("span_key")
 
 
 def _without(words: list[bytes], spans: list[dict]) -> list[bytes]:
