@@ -218,8 +218,9 @@ def repeated_spans(docs: DataFrame, scanned: DataFrame, window: int = WINDOW) ->
                           f"doc_id {kind}, row_key long, spans array<struct<start:int,end:int>>")
              .where(F.size("spans") > 0)
              .groupBy("doc_id", "row_key").agg(F.flatten(F.collect_list("spans")).alias("spans")))
-    # Texts are dealt out by id alone, as for the links, so that they are shuffled once.
-    same = F.col("row_key").bitwiseXOR(F.col("span_key")) == 0
+    # Texts are dealt out by id alone, as for the links, so that they are shuffled once.  A comparison
+    # that takes NULL adds no filter to the scan, which would make it another one.
+    same = F.coalesce(F.col("row_key").bitwiseXOR(F.col("span_key")), F.lit(0)) == 0
     return texts.join(spans.withColumnRenamed("row_key", "span_key"), "doc_id").where(same).drop("span_key")
 
 
