@@ -156,20 +156,24 @@ def _window_hashes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
             yield pa.RecordBatch.from_arrays([owner, pa.array(values)], ["doc_id", "window_hash"])
 
 
-def reference_links(segments: DataFrame, texts: DataFrame, window: int = WINDOW) -> DataFrame:
+def segment_owners(segments: DataFrame) -> DataFrame:
+    """The first document with each different segment: ``anchor, content, doc_id, row_key, first, last``."""
+    return (segments.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "row_key", "first", "last")).alias("owner"))
+            .select("anchor", "content", "owner.*"))
+
+
+def reference_links(segments: DataFrame, owners: DataFrame, texts: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id`` and ``reference`` (an earlier document that is the first with some of its windows).
 
     ``segments`` (doc_id, row_key, anchor, content, first, last) are those whose
-    anchor several documents have, ``texts`` (doc_id, row_key, text) their documents.
+    anchor several documents have, ``owners`` the first document with each, and
+    ``texts`` (doc_id, text, owned) the documents with the segments they own.
     """
     content = ["anchor", "content"]
-    owners = stored(segments.groupBy(*content).agg(F.min(F.struct("doc_id", "row_key", "first", "last")).alias("owner"))
-                    .select(*content, "owner.*"), "segment-owners")
     copies = (segments.select("doc_id", *content).join(owners.select(*content, F.col("doc_id").alias("reference")), content)
               .where("reference < doc_id").select("doc_id", "reference").distinct())
     kind = texts.schema["doc_id"].dataType.simpleString()
-    wanted = owners.groupBy("doc_id", "row_key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    windows = stored(texts.join(wanted, ["doc_id", "row_key"]).select("doc_id", "text", "spans").mapInArrow(
+    windows = stored(texts.where("owned is not null").select("doc_id", "text", "owned").mapInArrow(
         lambda batches: _window_hashes(batches, window), f"doc_id {kind}, window_hash long"), "window-hashes")
     first = (windows.groupBy("window_hash").agg(F.min("doc_id").alias("reference"), F.max("doc_id").alias("other"))
              .where("reference < other").drop("other"))
@@ -204,9 +208,14 @@ def repeated_spans(docs: DataFrame, scanned: DataFrame, window: int = WINDOW) ->
     anchors = (segments.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
                .where("least < most").select("anchor"))
     shared = stored(segments.join(anchors, "anchor"), "shared-segments")
-    texts = stored(docs.select("doc_id", "row_key", "text")
-                   .join(shared.select("doc_id", "row_key").distinct(), ["doc_id", "row_key"]), "shared-texts")
-    links = stored(reference_links(shared, texts, window), "reference-links")
+    owners = stored(segment_owners(shared), "segment-owners")
+    # Texts are picked together with the segments they own, so that both uses need one shuffle of them.
+    row = ["doc_id", "row_key"]
+    picked = shared.select(*row).distinct().join(
+        owners.groupBy(*row).agg(F.collect_list(F.struct("first", "last")).alias("owned")), row, "left")
+    picked = stored(docs.select(*row, "text").join(picked, row), "shared-texts")
+    links = stored(reference_links(shared, owners, picked, window), "reference-links")
+    texts = picked.drop("owned")
 
     shards = F.pandas_udf(lambda text: _shards(text, window), "array<string>")
     references = (texts.join(links.select("reference").distinct(), F.col("doc_id") == F.col("reference"), "left_semi")
