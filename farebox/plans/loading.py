@@ -138,7 +138,7 @@ def load_fhv_year(spark: SparkSession, root: str, year: int = 2024) -> DataFrame
     Missing months are simply absent.  Returns the rows loaded per file,
     counted from the stored table.
     """
-    rows = fhv(spark, root).where(file_month("source_file").startswith(f"{year:04d}-"))
+    rows = fhv(spark, root).where(F.col("source_file").startswith(f"fhv_tripdata_{year:04d}-"))
     table = run_folder(spark, "load_fhv_year") + "/fhv_tripdata"
     stored = append_table(rows, table)
     return stored.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_loaded"))
