@@ -175,8 +175,9 @@ def reference_links(segments: DataFrame, owners: DataFrame, texts: DataFrame, wi
     kind = texts.schema["doc_id"].dataType.simpleString()
     windows = stored(texts.where("owned is not null").select("doc_id", "text", "owned").mapInArrow(
         lambda batches: _window_hashes(batches, window), f"doc_id {kind}, window_hash long"), "window-hashes")
-    first = (windows.groupBy("window_hash").agg(F.min("doc_id").alias("reference"), F.max("doc_id").alias("other"))
-             .where("reference < other").drop("other"))
+    # Stored, so that the join has a shuffle of its own, in which a very common window is split over tasks.
+    first = stored(windows.groupBy("window_hash").agg(F.min("doc_id").alias("reference"), F.max("doc_id").alias("other"))
+                   .where("reference < other").drop("other"), "first-windows")
     shared = windows.join(first, "window_hash").where("reference < doc_id").select("doc_id", "reference").distinct()
     return copies.union(shared).distinct()
 
