@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.operators.relational import lookup_join
@@ -72,13 +72,11 @@ def first_delivery(rows: DataFrame, key: str, period: str) -> DataFrame:
 
     Equals merging the periods one at a time in order with
     :func:`merge_insert_new`: every copy of the first period that has a key
-    is kept, later re-deliveries are not.  The earliest period per key is an
-    aggregate that combines before the shuffle; adaptive execution splits a
-    hot key in the join back.
+    is kept, later re-deliveries are not, and rows without a key all stay.
+    The rows are shuffled by key once, or not at all when they already are.
     """
-    first = rows.groupBy(key).agg(F.min(period).alias("_first"))
-    return (rows.join(first, key, "inner")
-            .where(F.col(period) == F.col("_first")).drop("_first"))
+    first = F.min(period).over(Window.partitionBy(key))
+    return rows.withColumn("_first", first).where((F.col(period) == F.col("_first")) | F.col(key).isNull()).drop("_first")
 
 
 def backfill(spark: SparkSession, target_path: str, rows: DataFrame, key: str, period: str) -> DataFrame:
@@ -277,22 +275,40 @@ def merge_upsert_partitions(spark: SparkSession, table: str, source: DataFrame,
     return spark.table(table)
 
 
+def new_rows_in_buckets(spark: SparkSession, table: str, source: DataFrame, key: str, tasks: int,
+                        period: str | None = None) -> DataFrame:
+    """Source rows that the bucketed ``table`` lacks, shuffled once, into ``tasks`` partitions by ``key``.
+
+    With ``period``, only rows of the earliest period that has their key.
+    ``tasks`` is a multiple of the table's buckets.  When it equals them, the
+    table's keys are read without a shuffle.
+    """
+    # The only shuffle of whole rows: all that follows keeps its partitions.
+    rows = source.repartition(tasks, key)
+    if period:
+        rows = first_delivery(rows, key, period)
+    held = spark.table(table).select(key).distinct().repartition(tasks, key)
+    # An anti join would be moved below the shuffle and add another one.
+    return rows.join(held.withColumn("_held", F.lit(True)), key, "left").where(F.col("_held").isNull()).drop("_held")
+
+
 def merge_insert_new_bucketed(spark: SparkSession, table: str, source: DataFrame, key: str, location: str,
-                              buckets: int = 64, tasks_per_bucket: int = 1) -> DataFrame:
+                              buckets: int = 64, tasks_per_bucket: int = 1, period: str | None = None) -> DataFrame:
     """Insert-only merge into a catalog table bucketed by ``key``.
 
-    The target is stored in ``buckets`` hash buckets of the key, so the anti
+    The target is stored in ``buckets`` hash buckets of the key, so the
     join reads the target's keys already partitioned and only the (much
-    smaller) incoming batch is shuffled; the table is never rewritten, each
+    smaller) incoming batch is shuffled, once; with several tasks per bucket
+    the target's keys are shuffled too.  The table is never rewritten, each
     load appends new bucket files.  Same semantics as
-    :func:`merge_insert_new`.
+    :func:`merge_insert_new`; with ``period``, a column of the source, those
+    of merging its periods one at a time (:func:`first_delivery`).
     """
     if not spark.catalog.tableExists(table):
-        (source.limit(0).write.bucketBy(buckets, key).sortBy(key)
+        (source.drop(period or "").limit(0).write.bucketBy(buckets, key).sortBy(key)
          .option("path", location).saveAsTable(table))
-    target_keys = spark.table(table).select(key).distinct()
-    new_rows = source.join(target_keys, key, "left_anti")
     # A multiple of the buckets, so each task writes to one bucket only: a load adds
     # ``tasks_per_bucket`` files per bucket, and large loads can use the whole cluster.
-    new_rows.repartition(tasks_per_bucket * buckets, key).select(*spark.table(table).columns).write.insertInto(table)
+    new_rows = new_rows_in_buckets(spark, table, source, key, tasks_per_bucket * buckets, period)
+    new_rows.select(*spark.table(table).columns).write.insertInto(table)
     return spark.table(table)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import file_month
-from farebox.operators.incremental import first_delivery, merge_insert_new_bucketed
+from farebox.operators.incremental import merge_insert_new_bucketed
 from farebox.operators.tables import append_table, create_if_absent, truncate_insert
 from farebox.plans.loading import FILE_LAYOUTS, TRIP_TABLE_BUCKETS, declared, stamp, tasks_per_bucket
-from farebox.session import run_folder
+from farebox.session import cut_lineage, run_folder
 from farebox.sources.files import external_table
 
 
@@ -31,24 +31,24 @@ def load_months(spark: SparkSession, rows: DataFrame, service: str, start: str,
     refilled = truncate_insert(wanted, f"{table}_staging")
     staged = stamp(refilled, fingerprint, F.col("source_file")).drop("source_file").withColumn("_month", file_month("filename"))
 
-    new = first_delivery(staged, "unique_row_id", "_month")
-    rows_before = 0
-    if spark.catalog.tableExists(table):
-        held = spark.table(table)
-        rows_before = held.count()
-        new = new.join(held.select("unique_row_id").distinct(), "unique_row_id", "left_anti").select(*new.columns)
-    # Stored once: the same rows are counted and inserted.
-    new = append_table(new, f"{run_folder(spark, 'new_trips')}/{service}")
-    merge_insert_new_bucketed(spark, table, new.drop("_month"), "unique_row_id", f"{location}/table", TRIP_TABLE_BUCKETS,
-                              tasks_per_bucket(spark, TRIP_TABLE_BUCKETS))
-
-    read = refilled.groupBy(file_month("source_file").alias("file_month")).agg(F.count("*").alias("rows_read"))
-    inserted = new.groupBy(F.col("_month").alias("file_month")).agg(F.count("*").alias("rows_inserted"))
+    def rows_by_month(rows: DataFrame, filename: str, count: str) -> DataFrame:
+        return rows.groupBy(file_month(filename).alias("file_month")).agg(F.count("*").alias(count))
+
+    held = spark.table(table) if spark.catalog.tableExists(table) else staged.limit(0)
+    rows_before = held.count()
+    before = cut_lineage(rows_by_month(held, "filename", "before"))
+    merged = merge_insert_new_bucketed(spark, table, staged, "unique_row_id", f"{location}/table", TRIP_TABLE_BUCKETS,
+                                       tasks_per_bucket(spark, TRIP_TABLE_BUCKETS), period="_month")
+
+    files = (rows_by_month(refilled, "source_file", "rows_read").join(rows_by_month(merged, "filename", "after"), "file_month", "left")
+             .join(before, "file_month", "left").na.fill(0).withColumn("rows_inserted", F.col("after") - F.col("before")))
     # One row for each month of the range.
     so_far = F.sum("rows_inserted").over(Window.partitionBy("service").orderBy("file_month"))
-    return (read.join(inserted, "file_month", "left").na.fill(0).withColumn("service", F.lit(service))
-            .select("service", "file_month", "rows_read", "rows_inserted",
-                    (F.col("rows_read") - F.col("rows_inserted")).alias("rows_skipped"), (so_far + rows_before).alias("table_rows")))
+    outcome = files.withColumn("service", F.lit(service)).select(
+        "service", "file_month", "rows_read", "rows_inserted",
+        (F.col("rows_read") - F.col("rows_inserted")).alias("rows_skipped"), (so_far + rows_before).alias("table_rows"))
+    # Stored, because the next load changes both tables that it is counted from.
+    return append_table(outcome, f"{run_folder(spark, 'load_outcome')}/{service}")
 
 
 def load_service_months(spark: SparkSession, trips: dict[str, DataFrame], start: str, end: str, tables: dict[str, str],

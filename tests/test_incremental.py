@@ -143,6 +143,40 @@ def test_bucketed_insert_only_merge(spark, scratch):
     spark.sql(f"DROP TABLE {table}")
 
 
+def test_bucketed_merge_of_periods_equals_one_at_a_time(spark, scratch):
+    batch = rows(spark, [("a", "2024-01-01", 1), ("a", "2024-01-01", 2), ("a", "2024-02-01", 3), ("b", "2024-02-01", 4),
+                         (None, "2024-01-01", 5), (None, "2024-02-01", 6), ("old", "2024-02-01", 7)]).withColumn("month", F.month("d"))
+    got = []
+    for name, ranges, tasks in (("single", [[1], [2]], 1), ("range", [[1, 2]], 1), ("wide", [[1, 2]], 2)):
+        table = f"farebox_periods_{name}"
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        I.merge_insert_new_bucketed(spark, table, rows(spark, [("old", "2023-12-01", 0)]), "k", f"{scratch}/{name}", 4)
+        for months in ranges:
+            out = I.merge_insert_new_bucketed(spark, table, batch.where(F.col("month").isin(months)), "k", f"{scratch}/{name}", 4,
+                                              tasks, period="month")
+        got.append(sorted(r.v for r in out.collect()))
+        spark.sql(f"DROP TABLE {table}")
+    assert got == [[0, 1, 2, 4, 5, 6]] * 3
+
+
+def test_bucketed_merge_shuffles_rows_once(spark, scratch):
+    table, setting = "farebox_one_shuffle", "spark.sql.autoBroadcastJoinThreshold"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    rows(spark, [("a", "2024-01-01", 1), ("b", "2024-02-01", 2)]).withColumn("month", F.month("d")).write.parquet(f"{scratch}/batch")
+    batch = spark.read.parquet(f"{scratch}/batch")
+    I.merge_insert_new_bucketed(spark, table, batch.drop("month").where("k = 'a'"), "k", f"{scratch}/t", 4)
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # tables too large to broadcast
+    try:
+        for period in (None, "month"):
+            new = I.new_rows_in_buckets(spark, table, batch, "k", 4, period)
+            assert new._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+            assert [r.k for r in new.collect()] == ["b"]
+    finally:
+        spark.conf.set(setting, before)
+    spark.sql(f"DROP TABLE {table}")
+
+
 def test_path_merges_rewrite_only_touched_partitions(spark, scratch):
     target = f"{scratch}/t"
     old = rows(spark, [("a", "2024-03-01 10:00:00", 1), ("b", "2024-03-01 11:00:00", 2),
