@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import file_month, row_fingerprint
-from farebox.operators.incremental import first_delivery, merge_insert_new_bucketed
+from farebox.operators.incremental import merge_insert_new_bucketed
 from farebox.operators.tables import (
     append_table, create_if_absent, path_exists, replace_table, truncate_insert, write_date_partitioned,
     write_repartitioned,
@@ -106,9 +106,8 @@ def backfill_months(spark: SparkSession, rows: DataFrame, columns: list[tuple[st
     typed = declared(rows, columns, keep=["source_file"])
     staged = stamp(typed, fingerprint, F.col("source_file")).drop("source_file") \
         .withColumn("_month", file_month("filename"))
-    kept = first_delivery(staged, "unique_row_id", "_month").drop("_month")
-    return merge_insert_new_bucketed(spark, table, kept, "unique_row_id", location, TRIP_TABLE_BUCKETS,
-                                     tasks_per_bucket(spark, TRIP_TABLE_BUCKETS))
+    return merge_insert_new_bucketed(spark, table, staged, "unique_row_id", location, TRIP_TABLE_BUCKETS,
+                                     tasks_per_bucket(spark, TRIP_TABLE_BUCKETS), period="_month")
 
 
 def backfill_yellow_year(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:

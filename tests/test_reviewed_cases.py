@@ -11,8 +11,9 @@ from farebox.operators import quality as Q
 from farebox.operators.incremental import delete_insert, merge_insert_new_bucketed
 from farebox.operators.reshape import date_spine, union_by_pattern
 from farebox.operators.tables import read_range, replace_table, write_range_partitioned
-from farebox.plans import stream_jobs
+from farebox.plans import loading, stream_jobs
 from farebox.plans.staging import refresh_window_table
+from farebox.schemas import YELLOW_COLUMNS
 from farebox.session import run_folder
 from farebox.sources.files import scan_periods
 from farebox.streaming.messages import encode_trip_message
@@ -166,3 +167,21 @@ def test_range_reads_only_its_folders(spark, scratch):
     assert "year_range" in folders and ">= 2000" in folders and "<= 2007" in folders
     assert sorted(r.year for r in read(1999, 2001).collect()) == [1999, 2000]
     assert sorted(r.year for r in read(2012, 2040).collect()) == [2012, 2031]
+
+
+def test_months_reach_the_merge_unshuffled(spark, scratch, monkeypatch):
+    trip = {"VendorID": 1, "tpep_pickup_datetime": "2024-01-31 10:00:00", "fare_amount": 9.5}
+    columns = [(name, kind) for name, kind in YELLOW_COLUMNS if name in trip]
+    files = [f"yellow_tripdata_2024-{month}.parquet" for month in ("01", "02", "02")]
+    trips = spark.createDataFrame([(*trip.values(), file) for file in files], [*trip, "source_file"])
+    plans, merge = [], loading.merge_insert_new_bucketed
+
+    def watched(session, table, source, *args, **kwargs):
+        plans.append(source._jdf.queryExecution().executedPlan().toString())
+        return merge(session, table, source, *args, **kwargs)
+
+    monkeypatch.setattr(loading, "merge_insert_new_bucketed", watched)
+    table = "months_" + run_folder(spark, "months").rsplit("-", 1)[1]
+    out = loading.backfill_months(spark, trips, columns, list(trip), table, f"{scratch}/t")
+    assert [r.filename for r in out.collect()] == files[:1]
+    assert len(plans) == 1 and "Exchange" not in plans[0]
